@@ -177,7 +177,7 @@ WITH f AS (""" + FREQUENT_ITEMSETS_SQL + """),
 n AS (SELECT count(*) AS baskets FROM (""" + BASKETS_SQL + """) AS b2),
 r AS (
   SELECT f.items, f.freq, y.item AS consequent_item,
-         list_filter(f.items, x -> x <> y.item) AS antecedent
+         list_filter(f.items, lambda x: x <> y.item) AS antecedent
   FROM f, unnest(f.items) AS y(item)
   WHERE len(f.items) >= 2)
 SELECT r.antecedent, [r.consequent_item] AS consequent,
