@@ -78,17 +78,30 @@ def top_abandoned(abandonment: DataFrame, n: int = 10) -> DataFrame:
             .limit(n))
 
 
-def conversion_funnel(events: DataFrame, as_of: Column | None = None) -> DataFrame:
+# ``as_of`` value that stamps the funnel with the latest event time of its
+# input, found in the same aggregate as the counts.
+LATEST_EVENT = "latest_event"
+
+
+def conversion_funnel(events: DataFrame, as_of: Column | str | None = None) -> DataFrame:
     """One row: views, carts, purchases and the three conversion percentages.
 
     Rates divide event counts, ignoring visitors and order, so they may pass
     100. Each is rounded half up to 2 decimals, and is 0.0 on a zero
     denominator. A global aggregate always yields one row, so empty input
-    gives zeros. ``as_of`` stamps the row; it defaults to the run time.
+    gives zeros. ``as_of`` stamps the row: a timestamp column,
+    :data:`LATEST_EVENT` for the input's latest event time (the run time
+    when the input is empty), or by default the run time.
     """
-    counts = events.agg(*[_count_of(t).alias(f"n_{t}") for t in KNOWN_EVENTS])
-    stamp = as_of if as_of is not None else F.current_timestamp()
-    return counts.select(
+    aggs = [_count_of(t).alias(f"n_{t}") for t in KNOWN_EVENTS]
+    if isinstance(as_of, str):
+        if as_of != LATEST_EVENT:
+            raise ValueError(f"as_of must be a column or {LATEST_EVENT!r}")
+        aggs.append(F.max("event_ts").alias("_latest"))
+        stamp = F.coalesce(F.col("_latest"), F.current_timestamp())
+    else:
+        stamp = as_of if as_of is not None else F.current_timestamp()
+    return events.agg(*aggs).select(
         stamp.cast("timestamp").alias("batch_ts"),
         "n_view", "n_addtocart", "n_transaction",
         percent_half_up("n_addtocart", "n_view").alias("view_to_cart_rate"),

@@ -84,8 +84,7 @@ def top_abandoned(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def conversion_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    events = archive_events(spark, tables_dir)
-    return metrics.conversion_funnel(events, as_of=data_time(events))
+    return metrics.conversion_funnel(archive_events(spark, tables_dir), as_of=metrics.LATEST_EVENT)
 
 
 def top_items(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,9 +8,10 @@ Two write patterns cover every view:
   moving the view's catalog table to the new folder in one ``ALTER TABLE``.
   Readers see the old or the new content, never a mix, and a failed write
   leaves the old content in place.
-* **Per-batch log** (streaming views). Each micro-batch writes its rows to
-  ``_log/batch_id=N``, overwriting that folder, so a retried batch replaces
-  its own earlier attempt instead of adding rows. Upsert views are resolved
+* **Per-batch log** (streaming views). Each micro-batch writes its rows,
+  stamped with its batch id, to its own folder below ``_log``, overwriting
+  that folder, so a retried batch replaces its own earlier attempt instead
+  of adding rows. Upsert views are resolved
   on read: per key, the row of the highest batch id wins. Snapshot views
   read the whole log.
 
@@ -148,16 +149,21 @@ class ViewStore:
 
     def write_batch(self, view: str, rows: DataFrame, batch_id: int) -> None:
         """Write one micro-batch's rows; writing the same batch id again replaces it."""
-        (conform(rows, VIEWS[view]).write.mode("overwrite")
-         .parquet(f"{self._log_dir(view)}/batch_id={int(batch_id)}"))
+        logged = conform(rows, VIEWS[view]).withColumn("batch_id", F.lit(int(batch_id)))
+        logged.write.mode("overwrite").parquet(f"{self._log_dir(view)}/batch-{int(batch_id):020d}")
 
     def import_log(self, view: str, rows: DataFrame, batch_col: str = "batch_id") -> None:
-        """Load many batches at once; each batch id present is replaced whole."""
+        """Load an existing upsert log (rows with a batch id column) in one job.
+
+        Rows land in one new folder, whatever the number of batches, so a
+        long log does not turn into thousands of tiny folders. Importing the
+        same batch again only adds identical rows, which resolution ignores.
+        """
         contract = VIEWS[view]
         logged = rows.select(*[F.col(f.name).cast(f.dataType) for f in contract.schema.fields],
                              F.col(batch_col).cast("long").alias("batch_id"))
-        (logged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(self._log_dir(view)))
+        logged.write.mode("errorifexists").parquet(
+            f"{self._log_dir(view)}/import-{uuid.uuid4().hex[:12]}")
 
     def log(self, view: str) -> DataFrame:
         """Every logged row with its ``batch_id``."""
@@ -165,7 +171,8 @@ class ViewStore:
         path = self._log_dir(view)
         if not fs.exists(self.spark, path):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(path)
+        return (self.spark.read.schema(schema).option("recursiveFileLookup", "true")
+                .parquet(path))
 
     def resolve(self, view: str) -> DataFrame:
         """Current rows of an upsert view: per key, the row of the latest batch.
