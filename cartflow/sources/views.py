@@ -152,6 +152,15 @@ class ViewStore:
         logged = conform(rows, VIEWS[view]).withColumn("batch_id", F.lit(int(batch_id)))
         logged.write.mode("overwrite").parquet(f"{self._log_dir(view)}/batch-{int(batch_id):020d}")
 
+    def previous_batch(self, view: str, batch_id: int) -> DataFrame | None:
+        """The rows logged by the latest micro-batch before ``batch_id``, if any."""
+        earlier = [n for n in fs.list_dirs(self.spark, self._log_dir(view))
+                   if n.startswith("batch-") and int(n[len("batch-"):]) < int(batch_id)]
+        if not earlier:
+            return None
+        schema = StructType(VIEWS[view].schema.fields + [StructField("batch_id", LongType())])
+        return self.spark.read.schema(schema).parquet(f"{self._log_dir(view)}/{max(earlier)}")
+
     def import_log(self, view: str, rows: DataFrame, batch_col: str = "batch_id") -> None:
         """Load an existing upsert log (rows with a batch id column) in one job.
 

@@ -10,7 +10,7 @@ so a window split over micro-batches is updated in state, never summed twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cartflow.functions.columns import stable_uuid
@@ -81,11 +81,25 @@ def snapshot_rows(totals: DataFrame, batch_id: int,
         F.current_timestamp().alias("snapshot_ts"))
 
 
+def _same_rows(a: DataFrame, b: DataFrame) -> bool:
+    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
 def start_snapshot_sink(totals: DataFrame, store: ViewStore, checkpoint: str,
                         trigger: str | None, view: str = "event_total_snapshots",
                         name: str | None = None) -> StreamingQuery:
-    """Append each micro-batch's complete totals to the snapshot view."""
+    """Append each micro-batch's complete totals to the snapshot view.
+
+    A batch whose totals equal the previous snapshot's (such as the no-data
+    batch Spark runs to advance the watermark) appends nothing, so each
+    snapshot records a change. The comparison runs in Spark on the two
+    small totals tables.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
+        current = batch.select("event", F.col("event_count").cast("long"))
+        previous = store.previous_batch(view, batch_id)
+        if previous is not None and _same_rows(previous.select("event", "event_count"), current):
+            return
         store.write_batch(view, snapshot_rows(batch, batch_id, view), batch_id)
 
     writer = (totals.writeStream.outputMode("complete").foreachBatch(write)
