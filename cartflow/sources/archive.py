@@ -39,6 +39,17 @@ def legacy_events(rows: DataFrame) -> DataFrame:
         F.col("timestamp").alias("event_ts"))
 
 
+def as_events(rows: DataFrame) -> DataFrame:
+    """Archive rows in either layout -> the operators' event columns.
+
+    The streaming archive already uses the event names; the legacy layout
+    uses the wire names and is renamed by :func:`legacy_events`.
+    """
+    if "visitorid" in rows.columns:
+        return legacy_events(rows)
+    return rows.select("visitor_id", "item_id", "event", "transaction_id", "event_ts")
+
+
 def with_event_date(rows: DataFrame, ts_col: str) -> DataFrame:
     """Add ``event_date``, the UTC date of ``ts_col`` (null when it is null)."""
     return rows.withColumn(PARTITION_COLUMN, utc_date(ts_col))
@@ -92,48 +103,75 @@ def _partition_spec(value) -> str:
     return f"{PARTITION_COLUMN}='{value.isoformat()}'"
 
 
-def compact_archive(spark: SparkSession, table: str, rewrite_root: str,
-                    target_rows_per_file: int = 5_000_000) -> list:
-    """Rewrite each date partition of ``table`` into fewer, larger files.
+def _registered_partitions(spark: SparkSession, table: str) -> set:
+    values = set()
+    for (spec,) in spark.sql(f"SHOW PARTITIONS {table}").collect():
+        text = spec.split("=", 1)[1]
+        values.add(None if text == "__HIVE_DEFAULT_PARTITION__" else dt.date.fromisoformat(text))
+    return values
+
 
-    One Spark job rewrites every partition: each date gets
-    ``ceil(rows / target_rows_per_file)`` output files, so a hot date is split
-    over many tasks instead of landing in one. The new files go to a fresh
-    folder below ``rewrite_root``; then each partition's catalog location is
-    moved to its new folder in one ``ALTER TABLE`` statement, so a reader of
-    the table sees either all old or all new files of a partition. Old files
-    stay where they are for readers that are still running.
+def compact_archive(spark: SparkSession, table: str, rewrite_root: str,
+                    target_rows_per_file: int = 5_000_000,
+                    source: DataFrame | None = None, dates: list | None = None) -> list:
+    """Rewrite date partitions into fewer, larger files and publish them in ``table``.
+
+    ``source`` holds the archive rows with ``event_date`` (default: the table
+    itself); read a streaming archive by its path, so only files its sink log
+    committed are used. ``dates`` limits the rewrite, for example to closed
+    days. One Spark job rewrites every chosen partition: each date gets
+    ``ceil(rows / target_rows_per_file)`` output files, so a hot date is
+    split over many tasks instead of landing in one. The new files go to a
+    fresh folder below ``rewrite_root``; then each partition's catalog
+    location is set to its new folder in one ``ALTER TABLE`` statement, so a
+    reader of the table sees either all old or all new files of a partition.
+    Old files stay where they are for readers that are still running.
 
     Returns the rewritten partition values (``None`` for the null date).
     """
-    archive = spark.table(table)
-    data_cols = [c for c in archive.columns if c != PARTITION_COLUMN]
-    rows_per_date = archive.groupBy(PARTITION_COLUMN).count()
-    plan = rows_per_date.select(
-        F.col(PARTITION_COLUMN).alias("_date"),
-        F.greatest(F.lit(1), F.ceil(F.col("count") / F.lit(target_rows_per_file)))
-        .cast("int").alias("_files")).persist()
-    dates = [r["_date"] for r in plan.select("_date").collect()] \
-        if plan.count() <= _MAX_BROADCAST_PARTITIONS else None
-    if dates is None:
-        plan.unpersist()
-        raise ValueError(f"{table} has more than {_MAX_BROADCAST_PARTITIONS} partitions; "
-                         "compact it in date ranges")
-    if not dates:
+    rows = source if source is not None else spark.table(table)
+    if dates is not None:
+        wanted = [d for d in dates if d is not None]
+        keep = F.col(PARTITION_COLUMN).isin(wanted)
+        if None in dates:
+            keep = keep | F.col(PARTITION_COLUMN).isNull()
+        rows = rows.where(keep)
+    data_cols = [c for c in rows.columns if c != PARTITION_COLUMN]
+    plan = (rows.groupBy(PARTITION_COLUMN).count()
+            .select(F.col(PARTITION_COLUMN).alias("_date"),
+                    F.greatest(F.lit(1), F.ceil(F.col("count") / F.lit(target_rows_per_file)))
+                    .cast("int").alias("_files"))
+            .persist())
+    try:
+        n_dates = plan.count()
+        if n_dates > _MAX_BROADCAST_PARTITIONS:
+            raise ValueError(f"more than {_MAX_BROADCAST_PARTITIONS} date partitions; "
+                             "compact in date ranges")
+        if n_dates == 0:
+            return []
+        found = [r["_date"] for r in plan.select("_date").collect()]
+        total_files = plan.agg(F.sum("_files")).first()[0]
+        bucketed = (rows.join(F.broadcast(plan), rows[PARTITION_COLUMN].eqNullSafe(plan["_date"]))
+                    .withColumn("_bucket", F.pmod(F.xxhash64(*data_cols), F.col("_files")))
+                    .repartition(int(total_files), PARTITION_COLUMN, "_bucket")
+                    .select(*data_cols, PARTITION_COLUMN))
+        target = f"{rewrite_root.rstrip('/')}/{uuid.uuid4().hex[:12]}"
+        bucketed.write.mode("errorifexists").partitionBy(PARTITION_COLUMN).parquet(target)
+    finally:
         plan.unpersist()
-        return []
-    total_files = plan.agg(F.sum("_files")).first()[0]
-    bucketed = (archive.join(F.broadcast(plan),
-                             archive[PARTITION_COLUMN].eqNullSafe(plan["_date"]))
-                .withColumn("_bucket", F.pmod(F.xxhash64(*data_cols), F.col("_files")))
-                .repartition(int(total_files), PARTITION_COLUMN, "_bucket")
-                .select(*data_cols, PARTITION_COLUMN))
-    target = f"{rewrite_root.rstrip('/')}/{uuid.uuid4().hex[:12]}"
-    bucketed.write.mode("errorifexists").partitionBy(PARTITION_COLUMN).parquet(target)
-    plan.unpersist()
-    for value in dates:
+    if not spark.catalog.tableExists(table):
+        schema = spark.read.parquet(target).schema
+        spark.sql(f"CREATE TABLE {table} ({_ddl(schema)}) USING parquet "
+                  f"PARTITIONED BY ({PARTITION_COLUMN}) LOCATION '{target}'")
+    registered = _registered_partitions(spark, table)
+    for value in found:
         folder = "__HIVE_DEFAULT_PARTITION__" if value is None else value.isoformat()
-        spark.sql(f"ALTER TABLE {table} PARTITION ({_partition_spec(value)}) "
-                  f"SET LOCATION '{target}/{PARTITION_COLUMN}={folder}'")
+        location = f"{target}/{PARTITION_COLUMN}={folder}"
+        if value in registered:
+            spark.sql(f"ALTER TABLE {table} PARTITION ({_partition_spec(value)}) "
+                      f"SET LOCATION '{location}'")
+        else:
+            spark.sql(f"ALTER TABLE {table} ADD PARTITION ({_partition_spec(value)}) "
+                      f"LOCATION '{location}'")
     spark.sql(f"REFRESH TABLE {table}")
-    return dates
+    return found
