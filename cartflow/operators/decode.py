@@ -26,6 +26,10 @@ _TEXT_SCHEMA = StructType([StructField(f, StringType()) for f in WIRE_FIELDS]
 EVENT_COLUMNS = ("visitor_id", "item_id", "event", "transaction_id", "event_ts")
 POSITION_COLUMNS = ("topic", "partition", "offset")
 
+# The parser stops after the first complete value; a payload must also be
+# wrapped in braces, so trailing text after the object is rejected.
+_ONE_OBJECT = r"(?s)^\s*\{.*\}\s*$"
+
 # Default lateness allowance of the pipeline, in milliseconds.
 LATENESS_MS = 20_000
 
@@ -44,7 +48,8 @@ def _error(ts: F.Column) -> F.Column:
     return (F.when(text.isNull(), F.lit("null payload"))
             .when(~F.is_valid_utf8(text), F.lit("payload is not UTF-8"))
             .when(F.trim(text) == "", F.lit("empty payload"))
-            .when(j.isNull() | j[_MALFORMED].isNotNull(), F.lit("not a JSON object"))
+            .when(j.isNull() | j[_MALFORMED].isNotNull() | ~text.rlike(_ONE_OBJECT),
+                  F.lit("not a JSON object"))
             .when(j["visitorid"].isNull(), F.lit("missing visitorid"))
             .when(j["itemid"].isNull(), F.lit("missing itemid"))
             .when(j["event"].isNull(), F.lit("missing event"))
