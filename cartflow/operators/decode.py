@@ -34,12 +34,20 @@ _ONE_OBJECT = r"(?s)^\s*\{.*\}\s*$"
 LATENESS_MS = 20_000
 
 
-def _parse(records: DataFrame, value_col: str) -> DataFrame:
+def _parse(records: DataFrame, value_col: str, keep: tuple[str, ...]) -> DataFrame:
+    """``keep`` columns plus the payload text and its parsed fields.
+
+    The parse sits inside a one-element ``inline``. Catalyst pushes filters
+    on derived columns (validity, lag) below projections by substituting
+    their expressions, which would run the JSON parser again inside every
+    filter; it does not push them below a generator, so each payload is
+    parsed exactly once.
+    """
     text = F.col(value_col).cast("string")
-    return records.withColumns({
-        "_text": text,
-        "_json": F.from_json(text, _TEXT_SCHEMA, {"columnNameOfCorruptRecord": _MALFORMED}),
-    })
+    parsed = F.struct(
+        text.alias("_text"),
+        F.from_json(text, _TEXT_SCHEMA, {"columnNameOfCorruptRecord": _MALFORMED}).alias("_json"))
+    return records.select(*keep, F.inline(F.array(parsed)))
 
 
 def _error(ts: F.Column) -> F.Column:
@@ -64,7 +72,7 @@ def decode_messages(records: DataFrame, value_col: str = "value",
     Rejected records keep their position, have all event columns null, and
     carry a reason in ``error``; accepted ones have ``error`` null.
     """
-    parsed = _parse(records, value_col)
+    parsed = _parse(records, value_col, keep)
     j = F.col("_json")
     ts = epoch_ms_text_to_ts(j["timestamp"])
     parsed = parsed.withColumn("_error", _error(ts))
@@ -88,7 +96,7 @@ def valid_events(decoded: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 def quarantine(records: DataFrame, value_col: str = "value",
                keep: tuple[str, ...] = POSITION_COLUMNS) -> DataFrame:
     """Records that cannot become valid events, with their payload as text."""
-    parsed = _parse(records, value_col)
+    parsed = _parse(records, value_col, keep)
     ts = epoch_ms_text_to_ts(F.col("_json")["timestamp"])
     return (parsed.withColumn("error", _error(ts))
             .where(F.col("error").isNotNull())

@@ -20,7 +20,7 @@ from cartflow.plans.batch_refresh import refresh_batch_views
 from cartflow.schema import LEGACY_ARCHIVE_PARTITIONED, LEGACY_ARCHIVE_ROW, SEED_EVENT, TOPIC_RECORD
 from cartflow.session import new_run_dir
 from cartflow.sources import archive, topic
-from cartflow.sources.tables import read_table, stream_table
+from cartflow.sources.tables import read_table, spread, stream_table, table_path
 from cartflow.sources.views import ViewStore, latest_by_batch
 from cartflow.streaming import jobs, pipelines
 
@@ -39,11 +39,14 @@ def archive_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, EVENT_MESSAGES, TOPIC_RECORD)
+    """The exported topic, spread over the cluster before decoding."""
+    return spread(read_table(spark, tables_dir, EVENT_MESSAGES, TOPIC_RECORD))
 
 
 def topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stream_table(spark, tables_dir, EVENT_MESSAGES, TOPIC_RECORD)
+    """The exported topic as a stream, each micro-batch spread before decoding."""
+    return topic.file_records_stream(spark, table_path(tables_dir, EVENT_MESSAGES),
+                                     spread_to=spark.sparkContext.defaultParallelism)
 
 
 def data_time(events: DataFrame) -> Column:

@@ -25,6 +25,22 @@ def read_table(spark: SparkSession, tables_dir: str, name: str,
     return reader.parquet(table_path(tables_dir, name))
 
 
+def spread(rows: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a batch input over at least ``min_partitions`` tasks.
+
+    A table stored as one large row group is read by a single task, which
+    then does all the parsing alone. When the scan yields fewer partitions
+    than the cluster's default parallelism (or ``min_partitions``), the rows
+    are dealt round-robin before the expensive work; a well-split input is
+    returned unchanged, so at scale this adds no shuffle.
+    """
+    spark = rows.sparkSession
+    wanted = min_partitions or spark.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() >= wanted:
+        return rows
+    return rows.repartition(wanted)
+
+
 def stream_parquet(spark: SparkSession, path: str, schema: StructType,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Parquet files under ``path`` as a stream; new files become new rows.

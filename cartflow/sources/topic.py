@@ -34,9 +34,16 @@ def kafka_stream(spark: SparkSession, servers: str, topic: str = DEFAULT_TOPIC,
 
 
 def file_records_stream(spark: SparkSession, path: str,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Exported topic records under ``path`` as a stream (earliest first)."""
-    return stream_parquet(spark, path, TOPIC_RECORD, max_files_per_trigger)
+                        max_files_per_trigger: int | None = None,
+                        spread_to: int | None = None) -> DataFrame:
+    """Exported topic records under ``path`` as a stream (earliest first).
+
+    ``spread_to`` deals each micro-batch round-robin over that many tasks
+    before decoding, for exports written as a few large files; Kafka's
+    ``minPartitions`` option plays the same role for the Kafka source.
+    """
+    records = stream_parquet(spark, path, TOPIC_RECORD, max_files_per_trigger)
+    return records.repartition(spread_to) if spread_to else records
 
 
 def file_records(spark: SparkSession, path: str) -> DataFrame:
