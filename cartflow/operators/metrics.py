@@ -109,6 +109,40 @@ def conversion_funnel(events: DataFrame, as_of: Column | str | None = None) -> D
         percent_half_up("n_transaction", "n_view").alias("view_to_transaction_rate"))
 
 
+def visitor_funnel(events: DataFrame) -> DataFrame:
+    """One row: the funnel counted in visitors instead of events.
+
+    A visitor is a viewer, carter or buyer when it has at least one event of
+    that exact type. Rates are matched per visitor, so they never pass 100:
+    ``view_to_cart_rate`` is the share of viewers who also carted,
+    ``cart_to_transaction_rate`` the share of carters who also bought, and
+    ``view_to_transaction_rate`` the share of viewers who also bought; each
+    is rounded half up to 2 decimals and 0.0 without viewers or carters.
+
+    Plan: one hash aggregate per visitor with a map-side partial step (a
+    crawler with millions of views collapses inside each task), then a
+    global count over one row per visitor.
+    """
+    flags = (events.where(F.col("visitor_id").isNotNull())
+             .groupBy("visitor_id")
+             .agg(*[F.max((F.col("event") == F.lit(t)).cast("int")).alias(t)
+                    for t in KNOWN_EVENTS]))
+    has = {t: F.coalesce(F.col(t), F.lit(0)) == 1 for t in KNOWN_EVENTS}
+    counts = flags.agg(
+        F.count(F.lit(1)).alias("n_visitors"),
+        F.count_if(has["view"]).alias("n_viewers"),
+        F.count_if(has["addtocart"]).alias("n_carters"),
+        F.count_if(has["transaction"]).alias("n_buyers"),
+        F.count_if(has["view"] & has["addtocart"]).alias("_viewed_carted"),
+        F.count_if(has["addtocart"] & has["transaction"]).alias("_carted_bought"),
+        F.count_if(has["view"] & has["transaction"]).alias("_viewed_bought"))
+    return counts.select(
+        "n_visitors", "n_viewers", "n_carters", "n_buyers",
+        percent_half_up("_viewed_carted", "n_viewers").alias("view_to_cart_rate"),
+        percent_half_up("_carted_bought", "n_carters").alias("cart_to_transaction_rate"),
+        percent_half_up("_viewed_bought", "n_viewers").alias("view_to_transaction_rate"))
+
+
 def rank_items(counts: DataFrame, n: int = 10) -> DataFrame:
     """Number the items of each type 1, 2, ... by count, keeping the first ``n``.
 
@@ -315,3 +349,31 @@ FROM shop_events
 WHERE "timestamp" IS NOT NULL
 GROUP BY 1, 2
 """
+
+VISITOR_FUNNEL_SQL = """
+WITH v AS (
+  SELECT visitorid,
+         bool_or(event = 'view') AS viewed,
+         bool_or(event = 'addtocart') AS carted,
+         bool_or(event = 'transaction') AS bought
+  FROM shop_events
+  WHERE visitorid IS NOT NULL
+  GROUP BY visitorid),
+c AS (
+  SELECT count(*) AS n_visitors,
+         count(*) FILTER (WHERE viewed) AS n_viewers,
+         count(*) FILTER (WHERE carted) AS n_carters,
+         count(*) FILTER (WHERE bought) AS n_buyers,
+         count(*) FILTER (WHERE viewed AND carted) AS vc,
+         count(*) FILTER (WHERE carted AND bought) AS cb,
+         count(*) FILTER (WHERE viewed AND bought) AS vb
+  FROM v)
+SELECT n_visitors, n_viewers, n_carters, n_buyers,
+       CASE WHEN n_viewers > 0 THEN ((20000 * vc + n_viewers) // (2 * n_viewers)) / 100.0 ELSE 0.0 END
+         AS view_to_cart_rate,
+       CASE WHEN n_carters > 0 THEN ((20000 * cb + n_carters) // (2 * n_carters)) / 100.0 ELSE 0.0 END
+         AS cart_to_transaction_rate,
+       CASE WHEN n_viewers > 0 THEN ((20000 * vb + n_viewers) // (2 * n_viewers)) / 100.0 ELSE 0.0 END
+         AS view_to_transaction_rate
+FROM c
+"""

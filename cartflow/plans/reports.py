@@ -90,6 +90,10 @@ def conversion_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.conversion_funnel(archive_events(spark, tables_dir), as_of=metrics.LATEST_EVENT)
 
 
+def visitor_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.visitor_funnel(archive_events(spark, tables_dir))
+
+
 def top_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.top_items(archive_events(spark, tables_dir))
 

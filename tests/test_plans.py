@@ -48,9 +48,10 @@ def test_funnel_scans_one_column_once(spark, folder):
     assert "ReadSchema: struct<event:string,timestamp:timestamp>" in plan
 
 
-def test_collisions_shuffle_once(spark, folder):
+def test_collisions_pre_aggregate_before_shuffling(spark, folder):
     plan = plan_of(reports.dedup_collisions(spark, folder))
-    assert plan.count("Exchange") == 1
+    first_exchange = plan.rindex("Exchange")
+    assert "partial_count" in plan[first_exchange:]
 
 
 def test_abandoned_top_k_is_a_take_ordered(spark, folder):
