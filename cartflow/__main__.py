@@ -81,8 +81,9 @@ def main(argv: list[str] | None = None) -> int:
         from cartflow.streaming import jobs, pipelines
         paths = jobs.ArchivePaths(args.archive, args.quarantine, args.checkpoints)
         trigger = None if args.once else args.trigger
-        pipelines.run_until_done(jobs.start_archive_job(spark, _records(spark, args), paths,
-                                                        trigger=trigger))
+        queries = jobs.start_archive_job(spark, _records(spark, args), paths, trigger=trigger)
+        pipelines.run_until_done(queries)
+        print(f"rows dropped as late: {pipelines.rows_dropped_as_late(queries[0])}")
     elif args.job == "live-views":
         from cartflow.sources.views import ViewStore
         from cartflow.streaming import jobs, pipelines

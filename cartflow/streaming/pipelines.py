@@ -125,3 +125,16 @@ def run_until_done(queries: list[StreamingQuery], poll_seconds: int = 5) -> None
             if q.isActive:
                 q.stop()
         raise
+
+
+def rows_dropped_as_late(query: StreamingQuery) -> int:
+    """Rows the query's stateful operators dropped as late, over its recent batches.
+
+    Spark drops rows at or before the watermark silently; this surfaces the
+    count from the query's progress reports so a job can log or alert on it.
+    """
+    total = 0
+    for progress in query.recentProgress:
+        for op in progress.stateOperators or []:
+            total += int(op.numRowsDroppedByWatermark or 0)
+    return total

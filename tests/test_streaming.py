@@ -70,6 +70,8 @@ def test_split_window_is_counted_once_and_late_rows_drop(spark, run):
     got = {int(r.window_start.replace(tzinfo=dt.timezone.utc).timestamp()): r.n_view
            for r in store.resolve("event_rate").collect()}
     assert got == {100: 3, 180: 1, 200: 1, 300: 1}
+    # e@102 and g@180 (exactly on the watermark) are dropped by dedup.
+    assert pipelines.rows_dropped_as_late(q) >= 2
 
 
 def _totals(spark, run, batches_per_run):
