@@ -125,7 +125,6 @@ class ViewStore:
         rows hold a null or repeated key.
         """
         contract = VIEWS[view]
-        self.ensure(view)
         version = self._new_version_dir(view)
         conform(rows, contract).write.mode("errorifexists").parquet(version)
         written = self.spark.read.schema(contract.schema).parquet(version)
@@ -133,8 +132,11 @@ class ViewStore:
         if nulls or dups:
             raise ViewKeyError(f"view {view}: {nulls} rows with a null key and {dups} "
                                f"repeated keys in {contract.key}; view left unchanged")
-        self.spark.sql(f"ALTER TABLE {self.table(view)} SET LOCATION '{version}'")
-        self.spark.sql(f"REFRESH TABLE {self.table(view)}")
+        if self.spark.catalog.tableExists(self.table(view)):
+            self.spark.sql(f"ALTER TABLE {self.table(view)} SET LOCATION '{version}'")
+            self.spark.sql(f"REFRESH TABLE {self.table(view)}")
+        else:
+            self._register(contract, version)
         fs.touch(self.spark, f"{version}/{_PUBLISHED}")
         return n
 
