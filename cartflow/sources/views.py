@@ -83,7 +83,8 @@ class ViewStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} "
+                  f"LOCATION '{self.root}/_catalog/{database}.db'")
 
     # -- replace ---------------------------------------------------------
 
