@@ -15,7 +15,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from cartflow.operators import decode, dedup, metrics, mining, serving
+from cartflow.operators import decode, dedup, metrics, mining, serving, sessions
 from cartflow.plans.batch_refresh import refresh_batch_views
 from cartflow.schema import LEGACY_ARCHIVE_PARTITIONED, LEGACY_ARCHIVE_ROW, SEED_EVENT, TOPIC_RECORD
 from cartflow.session import new_run_dir
@@ -94,6 +94,10 @@ def visitor_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.visitor_funnel(archive_events(spark, tables_dir))
 
 
+def visitor_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sessions.visitor_sessions(archive_events(spark, tables_dir))
+
+
 def top_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.top_items(archive_events(spark, tables_dir))
 
