@@ -1,11 +1,11 @@
-"""Record schemas and the declared contracts of the serving views."""
+"""Record schemas and the declared schema and key of every serving view."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
 from pyspark.sql.types import (
-    ArrayType, BinaryType, BooleanType, DateType, DoubleType, IntegerType,
+    BinaryType, DateType, DoubleType, IntegerType,
     LongType, StringType, StructField, StructType, TimestampType,
 )
 
@@ -58,14 +58,8 @@ SEED_EVENT = StructType([
     StructField("transactionid", DoubleType()),
 ])
 
-BASKET = StructType([
-    StructField("visitor_id", StringType()),
-    StructField("items", ArrayType(StringType())),
-])
-
-
 @dataclass(frozen=True)
-class ViewContract:
+class ViewSpec:
     """A serving view: its declared columns and the key a reader looks up."""
 
     name: str
@@ -79,46 +73,44 @@ def _fields(*pairs) -> StructType:
 
 VIEWS = {
     v.name: v for v in [
-        ViewContract("top_items", _fields(
+        ViewSpec("top_items", _fields(
             ("event", StringType()), ("item_rank", IntegerType()),
             ("item_id", StringType()), ("total_count", LongType())),
             ("event", "item_rank")),
-        ViewContract("top_abandoned", _fields(
+        ViewSpec("top_abandoned", _fields(
             ("item_id", StringType()), ("n_addtocart", LongType()),
             ("n_transaction", LongType()), ("abandoned_count", LongType()),
             ("abandon_rate", DoubleType())),
             ("item_id",)),
-        ViewContract("funnel", _fields(
+        ViewSpec("funnel", _fields(
             ("batch_ts", TimestampType()), ("n_view", LongType()),
             ("n_addtocart", LongType()), ("n_transaction", LongType()),
             ("view_to_cart_rate", DoubleType()),
             ("cart_to_transaction_rate", DoubleType()),
             ("view_to_transaction_rate", DoubleType())),
             ("batch_ts",)),
-        ViewContract("itemsets", _fields(
+        ViewSpec("itemsets", _fields(
             ("items", StringType()), ("freq", LongType())),
             ("items",)),
-        ViewContract("rules", _fields(
+        ViewSpec("rules", _fields(
             ("antecedent", StringType()), ("consequent", StringType()),
             ("confidence", DoubleType()), ("lift", DoubleType())),
             ("antecedent", "consequent")),
-        ViewContract("window_counts", _fields(
+        ViewSpec("window_counts", _fields(
             ("event", StringType()), ("window_start", TimestampType()),
             ("window_end", TimestampType()), ("event_count", LongType())),
             ("event", "window_start")),
-        ViewContract("event_rate", _fields(
+        ViewSpec("event_rate", _fields(
             ("window_start", TimestampType()), ("window_end", TimestampType()),
             ("n_view", LongType()), ("n_addtocart", LongType()),
             ("n_transaction", LongType())),
             ("window_start",)),
-        ViewContract("event_totals", _fields(
+        ViewSpec("event_totals", _fields(
             ("event", StringType()), ("event_count", LongType())),
             ("event",)),
-        ViewContract("event_total_snapshots", _fields(
+        ViewSpec("event_total_snapshots", _fields(
             ("id", StringType()), ("event", StringType()),
             ("event_count", LongType()), ("snapshot_ts", TimestampType())),
             ("id",)),
     ]
 }
-
-DECODED_FLAGS = _fields(("valid", BooleanType()), ("error", StringType()))

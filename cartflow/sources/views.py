@@ -27,7 +27,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from cartflow.schema import VIEWS, ViewContract
+from cartflow.schema import VIEWS, ViewSpec
 from cartflow.sources import fs
 
 _PUBLISHED = "_PUBLISHED"
@@ -38,9 +38,9 @@ class ViewKeyError(ValueError):
     """A write would give a view null or repeated keys."""
 
 
-def conform(rows: DataFrame, contract: ViewContract) -> DataFrame:
+def conform(rows: DataFrame, spec: ViewSpec) -> DataFrame:
     """Reorder, cast and project ``rows`` to the view's declared schema."""
-    return rows.to(contract.schema)
+    return rows.to(spec.schema)
 
 
 def key_problems(rows: DataFrame, key: tuple[str, ...]) -> tuple[int, int, int]:
@@ -101,9 +101,9 @@ class ViewStore:
                 return f"{base}/{name}"
         return None
 
-    def _register(self, contract: ViewContract, location: str) -> None:
-        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in contract.schema.fields)
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.table(contract.name)} ({ddl}) "
+    def _register(self, spec: ViewSpec, location: str) -> None:
+        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spec.schema.fields)
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.table(spec.name)} ({ddl}) "
                        f"USING parquet LOCATION '{location}'")
 
     def ensure(self, view: str) -> None:
@@ -111,13 +111,13 @@ class ViewStore:
         or publish an empty one."""
         if self.spark.catalog.tableExists(self.table(view)):
             return
-        contract = VIEWS[view]
+        spec = VIEWS[view]
         latest = self._latest_published(view)
         if latest is None:
             latest = self._new_version_dir(view)
-            self.spark.createDataFrame([], contract.schema).write.parquet(latest)
+            self.spark.createDataFrame([], spec.schema).write.parquet(latest)
             fs.touch(self.spark, f"{latest}/{_PUBLISHED}")
-        self._register(contract, latest)
+        self._register(spec, latest)
 
     def replace(self, view: str, rows: DataFrame) -> int:
         """Replace the whole view with ``rows``; returns the row count.
@@ -125,19 +125,19 @@ class ViewStore:
         Raises :class:`ViewKeyError`, leaving the view unchanged, when the
         rows hold a null or repeated key.
         """
-        contract = VIEWS[view]
+        spec = VIEWS[view]
         version = self._new_version_dir(view)
-        conform(rows, contract).write.mode("errorifexists").parquet(version)
-        written = self.spark.read.schema(contract.schema).parquet(version)
-        n, nulls, dups = key_problems(written, contract.key)
+        conform(rows, spec).write.mode("errorifexists").parquet(version)
+        written = self.spark.read.schema(spec.schema).parquet(version)
+        n, nulls, dups = key_problems(written, spec.key)
         if nulls or dups:
             raise ViewKeyError(f"view {view}: {nulls} rows with a null key and {dups} "
-                               f"repeated keys in {contract.key}; view left unchanged")
+                               f"repeated keys in {spec.key}; view left unchanged")
         if self.spark.catalog.tableExists(self.table(view)):
             self.spark.sql(f"ALTER TABLE {self.table(view)} SET LOCATION '{version}'")
             self.spark.sql(f"REFRESH TABLE {self.table(view)}")
         else:
-            self._register(contract, version)
+            self._register(spec, version)
         fs.touch(self.spark, f"{version}/{_PUBLISHED}")
         return n
 
@@ -171,8 +171,8 @@ class ViewStore:
         long log does not turn into thousands of tiny folders. Importing the
         same batch again only adds identical rows, which resolution ignores.
         """
-        contract = VIEWS[view]
-        logged = rows.select(*[F.col(f.name).cast(f.dataType) for f in contract.schema.fields],
+        spec = VIEWS[view]
+        logged = rows.select(*[F.col(f.name).cast(f.dataType) for f in spec.schema.fields],
                              F.col(batch_col).cast("long").alias("batch_id"))
         logged.write.mode("errorifexists").parquet(
             f"{self._log_dir(view)}/import-{uuid.uuid4().hex[:12]}")
@@ -192,8 +192,8 @@ class ViewStore:
         Rows a retried batch wrote twice are identical, so any of them may
         win. Plan: one hash aggregate on the key with a partial step.
         """
-        contract = VIEWS[view]
-        return latest_by_batch(self.log(view), contract.key, contract.schema.names)
+        spec = VIEWS[view]
+        return latest_by_batch(self.log(view), spec.key, spec.schema.names)
 
     def compact(self, view: str) -> int:
         """Publish the resolved log as the view's replace-version."""
