@@ -143,6 +143,35 @@ def visitor_funnel(events: DataFrame) -> DataFrame:
         percent_half_up("_viewed_bought", "n_viewers").alias("view_to_transaction_rate"))
 
 
+def item_conversion(events: DataFrame) -> DataFrame:
+    """Per item: distinct visitors who viewed, carted and bought it, and the
+    share of its viewers who went on to buy it.
+
+    Unlike :func:`cart_abandonment`, visitors are matched: a visitor counts
+    once per item and type however many events it sent. ``view_to_buy_rate``
+    is ``100 * viewers who also bought / viewers``, rounded half up to 2
+    decimals, 0.0 without viewers.
+
+    Plan: a hash aggregate per (item, visitor) with a map-side partial step
+    (a crawler's repeated views collapse in each task), then one per item,
+    also pre-aggregated, so a hot item is counted in parts before its final
+    merge.
+    """
+    flags = (events.where(F.col("item_id").isNotNull() & F.col("visitor_id").isNotNull())
+             .groupBy("item_id", "visitor_id")
+             .agg(*[F.max((F.col("event") == F.lit(t)).cast("int")).alias(t)
+                    for t in KNOWN_EVENTS]))
+    has = {t: F.coalesce(F.col(t), F.lit(0)) == 1 for t in KNOWN_EVENTS}
+    per_item = flags.groupBy("item_id").agg(
+        F.count_if(has["view"]).alias("n_viewers"),
+        F.count_if(has["addtocart"]).alias("n_carters"),
+        F.count_if(has["transaction"]).alias("n_buyers"),
+        F.count_if(has["view"] & has["transaction"]).alias("_viewed_bought"))
+    return per_item.select(
+        "item_id", "n_viewers", "n_carters", "n_buyers",
+        percent_half_up("_viewed_bought", "n_viewers").alias("view_to_buy_rate"))
+
+
 def rank_items(counts: DataFrame, n: int = 10) -> DataFrame:
     """Number the items of each type 1, 2, ... by count, keeping the first ``n``.
 
@@ -377,3 +406,26 @@ SELECT n_visitors, n_viewers, n_carters, n_buyers,
          AS view_to_transaction_rate
 FROM c
 """
+
+ITEM_CONVERSION_SQL = """
+WITH f AS (
+  SELECT itemid, visitorid,
+         bool_or(event = 'view') AS viewed,
+         bool_or(event = 'addtocart') AS carted,
+         bool_or(event = 'transaction') AS bought
+  FROM shop_events
+  WHERE itemid IS NOT NULL AND visitorid IS NOT NULL
+  GROUP BY itemid, visitorid),
+c AS (
+  SELECT itemid,
+         count(*) FILTER (WHERE viewed) AS n_viewers,
+         count(*) FILTER (WHERE carted) AS n_carters,
+         count(*) FILTER (WHERE bought) AS n_buyers,
+         count(*) FILTER (WHERE viewed AND bought) AS vb
+  FROM f
+  GROUP BY itemid)
+SELECT itemid AS item_id, n_viewers, n_carters, n_buyers,
+       CASE WHEN n_viewers > 0 THEN ((20000 * vb + n_viewers) // (2 * n_viewers)) / 100.0 ELSE 0.0 END
+         AS view_to_buy_rate
+FROM c
+"""
