@@ -154,6 +154,18 @@ WHERE event = 'transaction' AND visitorid IS NOT NULL AND itemid IS NOT NULL
 GROUP BY visitorid
 """
 
+CAPPED_BASKETS_SQL = """
+WITH first_rows AS (
+  SELECT visitorid, itemid
+  FROM shop_events
+  WHERE event = 'transaction' AND visitorid IS NOT NULL AND itemid IS NOT NULL
+  ORDER BY "timestamp" ASC NULLS FIRST, visitorid, itemid, transactionid ASC NULLS FIRST
+  LIMIT 100)
+SELECT visitorid AS visitor_id, list_sort(list(DISTINCT itemid)) AS items
+FROM first_rows
+GROUP BY visitorid
+"""
+
 # Every subset of every basket, grown one larger item at a time, then kept
 # when enough baskets hold it. Baskets here are small, so listing subsets is
 # a fair oracle.

@@ -129,3 +129,50 @@ RATE_SERIES_SQL = """
 SELECT window_start, n_view, n_addtocart, n_transaction
 FROM (""" + RESOLVED_RATE_VIEW_SQL + """) AS v
 """
+
+# Dashboard panels over views built from the archive table ``shop_events``.
+LEADERBOARD_VIEW_SQL = """
+SELECT item_rank, item_id, total_count FROM (
+  SELECT event, itemid AS item_id, count(*) AS total_count,
+         CAST(row_number() OVER (PARTITION BY event ORDER BY count(*) DESC, itemid ASC) AS INTEGER)
+           AS item_rank
+  FROM shop_events
+  WHERE itemid IS NOT NULL AND event IS NOT NULL
+  GROUP BY event, itemid) AS r
+WHERE item_rank <= 10 AND event = 'view'
+"""
+
+FUNNEL_TOTALS_SQL = """
+SELECT count(*) FILTER (WHERE event = 'view') AS n_view,
+       count(*) FILTER (WHERE event = 'addtocart') AS n_addtocart,
+       count(*) FILTER (WHERE event = 'transaction') AS n_transaction
+FROM shop_events
+"""
+
+FUNNEL_RATES_SQL = """
+WITH c AS (""" + FUNNEL_TOTALS_SQL + """)
+SELECT CASE WHEN n_view > 0 THEN ((20000 * n_addtocart + n_view) // (2 * n_view)) / 100.0 ELSE 0.0 END
+         AS view_to_cart_rate,
+       CASE WHEN n_addtocart > 0 THEN ((20000 * n_transaction + n_addtocart) // (2 * n_addtocart)) / 100.0
+            ELSE 0.0 END AS cart_to_transaction_rate,
+       CASE WHEN n_view > 0 THEN ((20000 * n_transaction + n_view) // (2 * n_view)) / 100.0 ELSE 0.0 END
+         AS view_to_transaction_rate
+FROM c
+"""
+
+ABANDONED_DISPLAY_SQL = """
+WITH m AS (
+  SELECT itemid AS item_id,
+         count(*) FILTER (WHERE event = 'addtocart') AS n_addtocart,
+         count(*) FILTER (WHERE event = 'transaction') AS n_transaction
+  FROM shop_events WHERE itemid IS NOT NULL GROUP BY itemid),
+t AS (
+  SELECT item_id, n_addtocart, n_transaction, n_addtocart - n_transaction AS abandoned_count,
+         CAST(n_addtocart - n_transaction AS DOUBLE) / n_addtocart AS abandon_rate
+  FROM m WHERE n_addtocart > 0
+  ORDER BY abandon_rate DESC, abandoned_count DESC, item_id ASC
+  LIMIT 10)
+SELECT *, CAST(row_number() OVER (ORDER BY abandoned_count DESC, item_id ASC) AS INTEGER)
+         AS display_rank
+FROM t
+"""
