@@ -123,3 +123,81 @@ def record_text(records: DataFrame, value_col: str = "value") -> DataFrame:
     """Each record's payload as UTF-8 text, with its position and broker time."""
     return records.select(*POSITION_COLUMNS, F.col(value_col).cast("string").alias("value"),
                           F.col("timestamp").alias("broker_ts"))
+
+
+# --- Reference SQL (DuckDB, over the topic table ``event_messages``) --------
+
+# The same decoding with DuckDB's JSON functions. NaN and Infinity, which
+# Spark's parser accepts as numbers, become null first, since DuckDB's JSON
+# is strict.
+DECODED_MESSAGES_SQL = """
+WITH r AS (
+  SELECT topic, "partition", "offset", "timestamp" AS broker_ts, try(decode(value)) AS txt
+  FROM event_messages),
+p AS (
+  SELECT *, regexp_replace(txt, '(:[ \t\r\n]*)-?(NaN|Infinity)', '\\1null', 'g') AS clean
+  FROM r),
+q AS (
+  SELECT *, coalesce(json_valid(clean), false) AS parsed FROM p),
+f AS (
+  SELECT *,
+         parsed AND CASE WHEN parsed THEN json_type(clean) = 'OBJECT' END
+           AND regexp_full_match(txt, '\\s*\\{.*\\}\\s*', 's') AS is_object,
+         CASE WHEN parsed THEN json_extract_string(clean, '$.visitorid') END AS v,
+         CASE WHEN parsed THEN json_extract_string(clean, '$.itemid') END AS i,
+         CASE WHEN parsed THEN json_extract_string(clean, '$.event') END AS e,
+         CASE WHEN parsed THEN json_extract_string(clean, '$.transactionid') END AS t,
+         CASE WHEN parsed THEN json_extract_string(clean, '$.timestamp') END AS ts_text
+  FROM q),
+g AS (
+  SELECT *,
+         CASE WHEN regexp_full_match(ts_text, '[0-9]{1,15}')
+                   AND CAST(ts_text AS BIGINT) <= 253402300799999
+              THEN CAST(ts_text AS BIGINT) END AS ms,
+         TRY_CAST(t AS DECIMAL(38,18)) AS t_dec
+  FROM f),
+h AS (
+  SELECT *,
+         CASE WHEN txt IS NULL THEN 'null payload'
+              WHEN trim(txt) = '' THEN 'empty payload'
+              WHEN NOT is_object THEN 'not a JSON object'
+              WHEN v IS NULL THEN 'missing visitorid'
+              WHEN i IS NULL THEN 'missing itemid'
+              WHEN e IS NULL THEN 'missing event'
+              WHEN ts_text IS NULL THEN 'missing timestamp'
+              WHEN ms IS NULL THEN 'timestamp is not epoch milliseconds in range'
+         END AS error
+  FROM g)
+SELECT topic, "partition", "offset",
+       CASE WHEN error IS NULL THEN v END AS visitor_id,
+       CASE WHEN error IS NULL THEN i END AS item_id,
+       CASE WHEN error IS NULL THEN e END AS event,
+       CASE WHEN error IS NULL AND t_dec = floor(t_dec) THEN TRY_CAST(t_dec AS BIGINT) END
+         AS transaction_id,
+       CASE WHEN error IS NULL
+            THEN to_timestamp(ms // 1000) + (ms % 1000) * INTERVAL 1 MILLISECOND END AS event_ts,
+       error IS NULL AS valid,
+       error,
+       txt AS payload,
+       broker_ts
+FROM h
+"""
+
+DECODE_EVENTS_SQL = """
+SELECT topic, "partition", "offset", visitor_id, item_id, event, transaction_id, event_ts,
+       valid, error
+FROM (""" + DECODED_MESSAGES_SQL + """) AS d
+"""
+
+QUARANTINE_MESSAGES_SQL = """
+SELECT topic, "partition", "offset", payload, error
+FROM (""" + DECODED_MESSAGES_SQL + """) AS d
+WHERE NOT valid
+"""
+
+LATE_MESSAGES_SQL = """
+SELECT topic, "partition", "offset", visitor_id, item_id, event, event_ts, broker_ts,
+       epoch_ms(broker_ts) - epoch_ms(event_ts) AS lag_ms
+FROM (""" + DECODED_MESSAGES_SQL + """) AS d
+WHERE valid AND epoch_ms(broker_ts) - epoch_ms(event_ts) > 20000
+"""
