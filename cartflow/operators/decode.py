@@ -201,3 +201,14 @@ SELECT topic, "partition", "offset", visitor_id, item_id, event, event_ts, broke
 FROM (""" + DECODED_MESSAGES_SQL + """) AS d
 WHERE valid AND epoch_ms(broker_ts) - epoch_ms(event_ts) > 20000
 """
+
+RECORD_TEXT_SQL = """
+SELECT topic, "partition", "offset", try(decode(value)) AS value, "timestamp" AS broker_ts
+FROM event_messages
+"""
+
+VALID_EVENTS_WITH_POSITION_SQL = """
+SELECT topic, "partition", "offset", visitor_id, item_id, event, transaction_id, event_ts
+FROM (""" + DECODED_MESSAGES_SQL + """) AS d
+WHERE valid
+"""

@@ -12,10 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 
 from cartflow.operators.metrics import (
-    abandonment_from_counts, event_counts, funnel_from_counts, top_abandoned,
-    top_items_from_counts,
+    TOP_ABANDONED_SQL, TOP_ITEMS_SQL, abandonment_from_counts, event_counts,
+    funnel_from_counts, top_abandoned, top_items_from_counts,
+)
+from cartflow.operators.mining import (
+    TOP_ITEMSETS_SQL, TOP_RULES_SQL, BasketMiner, baskets, top_itemsets_text, top_rules_text,
 )
-from cartflow.operators.mining import BasketMiner, baskets, top_itemsets_text, top_rules_text
 from cartflow.sources.views import ViewStore
 
 BATCH_VIEWS = ("top_items", "top_abandoned", "funnel", "itemsets", "rules")
@@ -46,3 +48,12 @@ def refresh_batch_views(events: DataFrame, store: ViewStore, as_of: Column | Non
         miner.close()
     return spark.createDataFrame([(v, int(written[v])) for v in BATCH_VIEWS],
                                  "view string, row_count bigint")
+
+
+# Reference SQL (DuckDB): the manifest of a refresh over ``shop_events``.
+BATCH_VIEWS_MANIFEST_SQL = (
+    "SELECT 'top_items' AS view, count(*) AS row_count FROM (" + TOP_ITEMS_SQL + ") AS a "
+    "UNION ALL SELECT 'top_abandoned', count(*) FROM (" + TOP_ABANDONED_SQL + ") AS b "
+    "UNION ALL SELECT 'funnel', 1 "
+    "UNION ALL SELECT 'itemsets', count(*) FROM (" + TOP_ITEMSETS_SQL + ") AS c "
+    "UNION ALL SELECT 'rules', count(*) FROM (" + TOP_RULES_SQL + ") AS d")

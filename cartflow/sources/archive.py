@@ -97,6 +97,14 @@ def scan_day(archive: DataFrame, day: dt.date, ts_col: str = "timestamp") -> Dat
             .drop(PARTITION_COLUMN))
 
 
+# Reference SQL (DuckDB): the archive rows with their UTC event date.
+ARCHIVE_ROWS_SQL = """
+SELECT itemid, visitorid, event, transactionid, "timestamp",
+       CAST(timezone('UTC', "timestamp") AS DATE) AS event_date
+FROM shop_events
+"""
+
+
 def _partition_spec(value) -> str:
     if value is None:
         return f"{PARTITION_COLUMN}=NULL"

@@ -82,3 +82,17 @@ def publish_to_kafka(messages: DataFrame, servers: str, topic: str = DEFAULT_TOP
 def publish_to_folder(messages: DataFrame, path: str) -> None:
     """Write messages as UTF-8 text files, one message per line."""
     messages.select("value").write.mode("errorifexists").text(path)
+
+
+# Reference SQL (DuckDB): the message each producer input row becomes, in the
+# field order and compact form ``encode_messages`` writes.
+PUBLISHED_MESSAGES_SQL = """
+SELECT '{"itemid":' || coalesce(CAST(itemid AS VARCHAR), 'null')
+       || ',"visitorid":' || coalesce(CAST(visitorid AS VARCHAR), 'null')
+       || ',"event":' || coalesce(CAST(to_json(event) AS VARCHAR), 'null')
+       || ',"transactionid":' || coalesce(CAST(CASE WHEN isnan(transactionid) THEN NULL
+                                                   ELSE CAST(transactionid AS BIGINT) END AS VARCHAR),
+                                          'null')
+       || ',"timestamp":' || coalesce(CAST("timestamp" AS VARCHAR), 'null') || '}' AS value
+FROM seed_events
+"""
