@@ -9,9 +9,10 @@ Two write patterns cover every view:
   Readers see the old or the new content, never a mix, and a failed write
   leaves the old content in place.
 * **Per-batch log** (streaming views). Each micro-batch writes its rows,
-  stamped with its batch id, to its own folder below ``_log``, overwriting
-  that folder, so a retried batch replaces its own earlier attempt instead
-  of adding rows. Upsert views are resolved
+  stamped with its batch id and an attempt stamp, to a new folder below
+  ``_log``. Readers keep the latest attempt of each batch id, so a retried
+  batch replaces its earlier attempt instead of adding rows, and nothing is
+  ever deleted. Upsert views are resolved
   on read: per key, the row of the highest batch id wins. Snapshot views
   read the whole log.
 
@@ -24,8 +25,8 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from cartflow.schema import VIEWS, ViewSpec
 from cartflow.sources import fs
@@ -150,41 +151,67 @@ class ViewStore:
     def _log_dir(self, view: str) -> str:
         return f"{self.root}/{view}/{_LOG}"
 
+    def _attempt(self) -> str:
+        """A stamp that sorts later attempts after earlier ones."""
+        return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+
+    def _log_schema(self, view: str) -> StructType:
+        return StructType(VIEWS[view].schema.fields + [StructField("batch_id", LongType()),
+                                                      StructField("attempt", StringType())])
+
     def write_batch(self, view: str, rows: DataFrame, batch_id: int) -> None:
-        """Write one micro-batch's rows; writing the same batch id again replaces it."""
-        logged = conform(rows, VIEWS[view]).withColumn("batch_id", F.lit(int(batch_id)))
-        logged.write.mode("overwrite").parquet(f"{self._log_dir(view)}/batch-{int(batch_id):020d}")
+        """Log one micro-batch's rows in a folder of their own.
+
+        A retried batch writes a new attempt instead of replacing the old
+        one; readers keep only the latest attempt of each batch id, so a
+        retry adds no rows and nothing written earlier is deleted.
+        """
+        attempt = self._attempt()
+        logged = conform(rows, VIEWS[view]).withColumns(
+            {"batch_id": F.lit(int(batch_id)).cast("long"), "attempt": F.lit(attempt)})
+        logged.write.mode("errorifexists").parquet(
+            f"{self._log_dir(view)}/batch-{int(batch_id):020d}-{attempt}")
 
     def previous_batch(self, view: str, batch_id: int) -> DataFrame | None:
-        """The rows logged by the latest micro-batch before ``batch_id``, if any."""
+        """The rows of the latest attempt of the latest batch before ``batch_id``."""
         earlier = [n for n in fs.list_dirs(self.spark, self._log_dir(view))
-                   if n.startswith("batch-") and int(n[len("batch-"):]) < int(batch_id)]
+                   if n.startswith("batch-") and int(n.split("-")[1]) < int(batch_id)]
         if not earlier:
             return None
-        schema = StructType(VIEWS[view].schema.fields + [StructField("batch_id", LongType())])
-        return self.spark.read.schema(schema).parquet(f"{self._log_dir(view)}/{max(earlier)}")
+        return self.spark.read.schema(self._log_schema(view)).parquet(
+            f"{self._log_dir(view)}/{max(earlier)}")
 
     def import_log(self, view: str, rows: DataFrame, batch_col: str = "batch_id") -> None:
         """Load an existing upsert log (rows with a batch id column) in one job.
 
         Rows land in one new folder, whatever the number of batches, so a
         long log does not turn into thousands of tiny folders. Importing the
-        same batch again only adds identical rows, which resolution ignores.
+        same batches again adds a newer attempt of each, which replaces the
+        older one on read.
         """
         spec = VIEWS[view]
+        attempt = self._attempt()
         logged = rows.select(*[F.col(f.name).cast(f.dataType) for f in spec.schema.fields],
-                             F.col(batch_col).cast("long").alias("batch_id"))
-        logged.write.mode("errorifexists").parquet(
-            f"{self._log_dir(view)}/import-{uuid.uuid4().hex[:12]}")
+                             F.col(batch_col).cast("long").alias("batch_id"),
+                             F.lit(attempt).alias("attempt"))
+        logged.write.mode("errorifexists").parquet(f"{self._log_dir(view)}/import-{attempt}")
 
     def log(self, view: str) -> DataFrame:
-        """Every logged row with its ``batch_id``."""
-        schema = StructType(VIEWS[view].schema.fields + [StructField("batch_id", LongType())])
+        """Every logged row with its ``batch_id``, from the latest attempt of each batch.
+
+        Plan: a window per batch id over the log; a batch holds one
+        micro-batch's output, so no window partition grows with the log.
+        """
+        schema = self._log_schema(view)
         path = self._log_dir(view)
         if not fs.exists(self.spark, path):
-            return self.spark.createDataFrame([], schema)
-        return (self.spark.read.schema(schema).option("recursiveFileLookup", "true")
+            return self.spark.createDataFrame([], schema).drop("attempt")
+        rows = (self.spark.read.schema(schema).option("recursiveFileLookup", "true")
                 .parquet(path))
+        latest = F.max("attempt").over(Window.partitionBy("batch_id"))
+        return (rows.withColumn("_latest", latest)
+                .where(F.col("attempt") == F.col("_latest"))
+                .drop("attempt", "_latest"))
 
     def resolve(self, view: str) -> DataFrame:
         """Current rows of an upsert view: per key, the row of the latest batch.
