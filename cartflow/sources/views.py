@@ -12,7 +12,9 @@ Two write patterns cover every view:
   stamped with its batch id and an attempt stamp, to a new folder below
   ``_log``. Readers keep the latest attempt of each batch id, so a retried
   batch replaces its earlier attempt instead of adding rows, and nothing is
-  ever deleted. Upsert views are resolved
+  ever deleted. ``compact`` folds the log into a published version and
+  records the last folded batch id as a table property, so later reads
+  combine that version with the newer batch folders only. Upsert views are resolved
   on read: per key, the row of the highest batch id wins. Snapshot views
   read the whole log.
 
@@ -32,6 +34,7 @@ from cartflow.schema import VIEWS, ViewSpec
 from cartflow.sources import fs
 
 _PUBLISHED = "_PUBLISHED"
+_HIGH_WATER = "cartflow.high_water_batch"
 _LOG = "_log"
 
 
@@ -196,35 +199,76 @@ class ViewStore:
                              F.lit(attempt).alias("attempt"))
         logged.write.mode("errorifexists").parquet(f"{self._log_dir(view)}/import-{attempt}")
 
-    def log(self, view: str) -> DataFrame:
-        """Every logged row with its ``batch_id``, from the latest attempt of each batch.
+    def log(self, view: str, after: int | None = None) -> DataFrame:
+        """Logged rows with their ``batch_id``, from the latest attempt of each batch.
 
-        Plan: a window per batch id over the log; a batch holds one
-        micro-batch's output, so no window partition grows with the log.
+        With ``after``, only batches with a higher id are read; per-batch
+        folders are picked by name, so older ones are not even listed for
+        files. Plan: a window per batch id; a batch holds one micro-batch's
+        output, so no window partition grows with the log.
         """
         schema = self._log_schema(view)
-        path = self._log_dir(view)
-        if not fs.exists(self.spark, path):
+        base = self._log_dir(view)
+        folders = [n for n in fs.list_dirs(self.spark, base)
+                   if after is None or not n.startswith("batch-")
+                   or int(n.split("-")[1]) > after]
+        if not folders:
             return self.spark.createDataFrame([], schema).drop("attempt")
-        rows = (self.spark.read.schema(schema).option("recursiveFileLookup", "true")
-                .parquet(path))
+        rows = self.spark.read.schema(schema).parquet(*[f"{base}/{n}" for n in folders])
+        if after is not None:
+            rows = rows.where(F.col("batch_id") > F.lit(after))
         latest = F.max("attempt").over(Window.partitionBy("batch_id"))
         return (rows.withColumn("_latest", latest)
                 .where(F.col("attempt") == F.col("_latest"))
                 .drop("attempt", "_latest"))
 
+    def high_water(self, view: str) -> int | None:
+        """The last batch id folded into the view's published version, if any."""
+        if not self.spark.catalog.tableExists(self.table(view)):
+            return None
+        props = {r["key"]: r["value"]
+                 for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.table(view)}").collect()}
+        value = props.get(_HIGH_WATER)
+        return int(value) if value is not None else None
+
+    def _current_rows(self, view: str) -> tuple[DataFrame, DataFrame]:
+        """(published rows stamped with the high-water batch id, newer log rows)."""
+        spec = VIEWS[view]
+        hw = self.high_water(view)
+        newer = self.log(view, after=hw)
+        if hw is None:
+            return newer.limit(0), newer
+        published = self.read(view).withColumn("batch_id", F.lit(hw).cast("long"))
+        return published.select(*spec.schema.names, "batch_id"), newer
+
     def resolve(self, view: str) -> DataFrame:
         """Current rows of an upsert view: per key, the row of the latest batch.
 
-        Rows a retried batch wrote twice are identical, so any of them may
-        win. Plan: one hash aggregate on the key with a partial step.
+        The published version stands for every batch up to its high-water
+        mark, so only newer log folders are read. Rows a retried batch wrote
+        again are identical, so any of them may win. Plan: one aggregate on
+        the key with a partial step.
         """
         spec = VIEWS[view]
-        return latest_by_batch(self.log(view), spec.key, spec.schema.names)
+        published, newer = self._current_rows(view)
+        return latest_by_batch(published.unionByName(newer), spec.key, spec.schema.names)
 
     def compact(self, view: str) -> int:
-        """Publish the resolved log as the view's replace-version."""
-        return self.replace(view, self.resolve(view))
+        """Fold the log into a new published version and move the high-water mark.
+
+        The mark and the folded rows come from one listing of the log, so a
+        batch that lands meanwhile is either folded in or read from the log
+        later; reading a folded batch again changes nothing.
+        """
+        spec = VIEWS[view]
+        published, newer = self._current_rows(view)
+        top = newer.agg(F.max("batch_id")).first()[0]
+        n = self.replace(view, latest_by_batch(published.unionByName(newer), spec.key,
+                                               spec.schema.names))
+        if top is not None:
+            self.spark.sql(f"ALTER TABLE {self.table(view)} SET TBLPROPERTIES "
+                           f"('{_HIGH_WATER}' = '{int(top)}')")
+        return n
 
 
 def batch_writer(store: ViewStore, view: str):

@@ -11,7 +11,7 @@ from cartflow.plans import reports
 from cartflow.schema import LEGACY_ARCHIVE_PARTITIONED, LEGACY_ARCHIVE_ROW
 from cartflow.session import new_run_dir
 from cartflow.sources import archive, fs
-from cartflow.sources.views import ViewKeyError, ViewStore
+from cartflow.sources.views import ViewKeyError, ViewStore, latest_by_batch
 from tests.conftest import rows_of
 
 
@@ -128,3 +128,28 @@ def test_compaction_keeps_rows_and_cuts_files(spark, odd_archive):
     assert len(dates) == after.select("event_date").distinct().count()
     locations = {r[0] for r in spark.sql(f"SELECT input_file_name() FROM {table}").collect()}
     assert all("/compacted/" in loc for loc in locations)
+
+
+def test_compaction_high_water_limits_log_reads(spark, store):
+    w0, w1 = dt.datetime(2024, 5, 1, 0, 0, 0), dt.datetime(2024, 5, 1, 0, 0, 10)
+    schema = ("window_start timestamp, window_end timestamp, n_view long, "
+              "n_addtocart long, n_transaction long")
+
+    def rows(*counts):
+        return spark.createDataFrame([(w, w, c, 0, 0) for w, c in counts], schema)
+
+    store.write_batch("event_rate", rows((w0, 1)), 0)
+    store.write_batch("event_rate", rows((w0, 2), (w1, 1)), 1)
+    assert store.compact("event_rate") == 2
+    assert store.high_water("event_rate") == 1
+    store.write_batch("event_rate", rows((w1, 5)), 2)
+    newer = store.log("event_rate", after=store.high_water("event_rate"))
+    assert {r.batch_id for r in newer.collect()} == {2}
+    assert all("batch-00000000000000000002" in f for f in newer.inputFiles())
+    got = {r.window_start: r.n_view for r in store.resolve("event_rate").collect()}
+    assert got == {w0: 2, w1: 5}
+    full = {r.window_start: r.n_view for r in
+            latest_by_batch(store.log("event_rate"), ("window_start",),
+                            ["window_start", "window_end", "n_view", "n_addtocart",
+                             "n_transaction"]).collect()}
+    assert got == full
