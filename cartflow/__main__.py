@@ -6,6 +6,7 @@ Jobs:
   batch-views    refresh the five batch serving views from the archive
   compact        rewrite an archive table's date partitions into fewer files
   backfill-rate  rebuild the event-rate view from the archive, then stop
+  compact-view   fold a streaming view's per-batch log into its published version
 
 Topic input comes from Kafka (``--kafka-servers``) or from a folder of
 exported topic records (``--records``). Checkpoints and views must live on
@@ -73,6 +74,11 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--database", default="serving")
     p.add_argument("--checkpoint", required=True)
 
+    p = jobs_.add_parser("compact-view")
+    p.add_argument("--views", required=True)
+    p.add_argument("--database", default="serving")
+    p.add_argument("--view", default="event_rate")
+
     args = parser.parse_args(argv)
     spark = build_session(f"cartflow-{args.job}", streaming=args.job in
                           ("archive", "live-views", "backfill-rate"))
@@ -113,6 +119,10 @@ def main(argv: list[str] | None = None) -> int:
         store = ViewStore(spark, args.views, args.database)
         staging = ViewStore(spark, f"{args.views}/_backfill", args.database + "_backfill")
         jobs.backfill_rate_view(spark, stream, store, staging, args.checkpoint)
+    elif args.job == "compact-view":
+        from cartflow.sources.views import ViewStore
+        rows = ViewStore(spark, args.views, args.database).compact(args.view)
+        print(f"{args.view}: {rows} rows published")
     return 0
 
 
