@@ -7,6 +7,7 @@ Jobs:
   compact        rewrite an archive table's date partitions into fewer files
   backfill-rate  rebuild the event-rate view from the archive, then stop
   compact-view   fold a streaming view's per-batch log into its published version
+  publish        turn producer input (JSON array files or Parquet) into topic messages
 
 Topic input comes from Kafka (``--kafka-servers``) or from a folder of
 exported topic records (``--records``). Checkpoints and views must live on
@@ -79,6 +80,14 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--database", default="serving")
     p.add_argument("--view", default="event_rate")
 
+    p = jobs_.add_parser("publish")
+    p.add_argument("--seed", required=True, help="producer input: JSON array files or Parquet")
+    p.add_argument("--format", choices=("json", "parquet"), default="json")
+    target = p.add_mutually_exclusive_group(required=True)
+    target.add_argument("--kafka-servers")
+    target.add_argument("--out", help="folder for the messages as text, one per line")
+    p.add_argument("--topic", default="event_message")
+
     args = parser.parse_args(argv)
     spark = build_session(f"cartflow-{args.job}", streaming=args.job in
                           ("archive", "live-views", "backfill-rate"))
@@ -123,6 +132,18 @@ def main(argv: list[str] | None = None) -> int:
         from cartflow.sources.views import ViewStore
         rows = ViewStore(spark, args.views, args.database).compact(args.view)
         print(f"{args.view}: {rows} rows published")
+    elif args.job == "publish":
+        from cartflow.schema import SEED_EVENT
+        from cartflow.sources import jsonfile, topic
+        if args.format == "parquet":
+            seed = spark.read.schema(SEED_EVENT).parquet(args.seed)
+        else:
+            seed = jsonfile.read_seed_files(spark, args.seed)
+        messages = topic.encode_messages(seed)
+        if args.kafka_servers:
+            topic.publish_to_kafka(messages, args.kafka_servers, args.topic)
+        else:
+            topic.publish_to_folder(messages, args.out)
     return 0
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from cartflow.operators import decode, dedup, metrics, mining, serving, sessions
 from cartflow.plans.batch_refresh import refresh_batch_views
-from cartflow.schema import LEGACY_ARCHIVE_PARTITIONED, LEGACY_ARCHIVE_ROW, SEED_EVENT, TOPIC_RECORD
+from cartflow.schema import LEGACY_ARCHIVE_PARTITIONED, LEGACY_ARCHIVE_ROW, SEED_EVENT
 from cartflow.session import new_run_dir
 from cartflow.sources import archive, topic
 from cartflow.sources.tables import read_table, spread, stream_table, table_path
@@ -40,7 +40,7 @@ def archive_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The exported topic, spread over the cluster before decoding."""
-    return spread(read_table(spark, tables_dir, EVENT_MESSAGES, TOPIC_RECORD))
+    return spread(topic.file_records(spark, table_path(tables_dir, EVENT_MESSAGES)))
 
 
 def topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,11 +12,11 @@ Two write patterns cover every view:
   stamped with its batch id and an attempt stamp, to a new folder below
   ``_log``. Readers keep the latest attempt of each batch id, so a retried
   batch replaces its earlier attempt instead of adding rows, and nothing is
-  ever deleted. ``compact`` folds the log into a published version and
-  records the last folded batch id as a table property, so later reads
-  combine that version with the newer batch folders only. Upsert views are resolved
-  on read: per key, the row of the highest batch id wins. Snapshot views
-  read the whole log.
+  ever deleted. Upsert views are resolved on read: per key, the row of the
+  highest batch id wins. Snapshot views read the whole log. ``compact``
+  folds an upsert log into a published version and records the last folded
+  batch id as a table property, so later reads combine that version with
+  the newer batch folders only.
 
 Version and log folders sit below ``root``; old versions are left for
 readers that are still running.
@@ -269,10 +269,3 @@ class ViewStore:
             self.spark.sql(f"ALTER TABLE {self.table(view)} SET TBLPROPERTIES "
                            f"('{_HIGH_WATER}' = '{int(top)}')")
         return n
-
-
-def batch_writer(store: ViewStore, view: str):
-    """A ``foreachBatch`` function that logs each micro-batch into ``view``."""
-    def write(rows: DataFrame, batch_id: int) -> None:
-        store.write_batch(view, rows, batch_id)
-    return write
