@@ -162,8 +162,8 @@ class ViewStore:
         return StructType(VIEWS[view].schema.fields + [StructField("batch_id", LongType()),
                                                       StructField("attempt", StringType())])
 
-    def write_batch(self, view: str, rows: DataFrame, batch_id: int) -> None:
-        """Log one micro-batch's rows in a folder of their own.
+    def write_batch(self, view: str, rows: DataFrame, batch_id: int) -> str:
+        """Log one micro-batch's rows in a folder of their own; returns the folder.
 
         A retried batch writes a new attempt instead of replacing the old
         one; readers keep only the latest attempt of each batch id, so a
@@ -172,8 +172,13 @@ class ViewStore:
         attempt = self._attempt()
         logged = conform(rows, VIEWS[view]).withColumns(
             {"batch_id": F.lit(int(batch_id)).cast("long"), "attempt": F.lit(attempt)})
-        logged.write.mode("errorifexists").parquet(
-            f"{self._log_dir(view)}/batch-{int(batch_id):020d}-{attempt}")
+        folder = f"{self._log_dir(view)}/batch-{int(batch_id):020d}-{attempt}"
+        logged.write.mode("errorifexists").parquet(folder)
+        return folder
+
+    def logged_rows(self, view: str, folder: str) -> DataFrame:
+        """The rows of one logged folder, as :meth:`write_batch` returned it."""
+        return self.spark.read.schema(self._log_schema(view)).parquet(folder)
 
     def previous_batch(self, view: str, batch_id: int) -> DataFrame | None:
         """The rows of the latest attempt of the latest batch before ``batch_id``."""
@@ -181,8 +186,7 @@ class ViewStore:
                    if n.startswith("batch-") and int(n.split("-")[1]) < int(batch_id)]
         if not earlier:
             return None
-        return self.spark.read.schema(self._log_schema(view)).parquet(
-            f"{self._log_dir(view)}/{max(earlier)}")
+        return self.logged_rows(view, f"{self._log_dir(view)}/{max(earlier)}")
 
     def import_log(self, view: str, rows: DataFrame, batch_col: str = "batch_id") -> None:
         """Load an existing upsert log (rows with a batch id column) in one job.

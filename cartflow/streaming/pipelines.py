@@ -95,12 +95,19 @@ def start_snapshot_sink(totals: DataFrame, store: ViewStore, checkpoint: str,
     snapshot records a change. The comparison runs in Spark on the two
     small totals tables.
     """
+    last: dict[str, DataFrame] = {}
+
     def write(batch: DataFrame, batch_id: int) -> None:
         current = batch.select("event", F.col("event_count").cast("long"))
-        previous = store.previous_batch(view, batch_id)
+        # Only the first batch after a start lists the log; later ones
+        # compare with the snapshot this query wrote last.
+        previous = last.get("rows")
+        if previous is None:
+            previous = store.previous_batch(view, batch_id)
         if previous is not None and _same_rows(previous.select("event", "event_count"), current):
             return
-        store.write_batch(view, snapshot_rows(batch, batch_id, view), batch_id)
+        folder = store.write_batch(view, snapshot_rows(batch, batch_id, view), batch_id)
+        last["rows"] = store.logged_rows(view, folder)
 
     writer = (totals.writeStream.outputMode("complete").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
