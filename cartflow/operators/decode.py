@@ -14,22 +14,23 @@ an ``error``. The functions work on batch and streaming DataFrames alike.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from cartflow.functions.columns import epoch_ms_text_to_ts, integral_text_to_long
 
 WIRE_FIELDS = ("itemid", "visitorid", "event", "transactionid", "timestamp")
-_MALFORMED = "_malformed"
-_TEXT_SCHEMA = StructType([StructField(f, StringType()) for f in WIRE_FIELDS]
-                          + [StructField(_MALFORMED, StringType())])
+# Each payload is parsed as the first element of ``[payload,{"_end":"1"}]``.
+# Spark's parser stops after the first complete JSON value and ignores what
+# follows; inside the array, trailing text either breaks the array or
+# displaces the end marker, so "exactly two elements, the second being the
+# marker" holds only for a payload that is one JSON object.
+_END = "_end"
+_WRAPPED = ArrayType(StructType([StructField(f, StringType()) for f in WIRE_FIELDS]
+                                + [StructField(_END, StringType())]))
 
 EVENT_COLUMNS = ("visitor_id", "item_id", "event", "transaction_id", "event_ts")
 POSITION_COLUMNS = ("topic", "partition", "offset")
 
-# The parser stops after the first complete value; a payload must also be
-# wrapped in braces, so trailing text after the object is rejected.
-_ONE_OBJECT = r"(?s)^\s*\{.*\}\s*$"
-
 # Default lateness allowance of the pipeline, in milliseconds.
 LATENESS_MS = 20_000
 
@@ -44,10 +45,16 @@ def _parse(records: DataFrame, value_col: str, keep: tuple[str, ...]) -> DataFra
     parsed exactly once.
     """
     text = F.col(value_col).cast("string")
-    parsed = F.struct(
-        text.alias("_text"),
-        F.from_json(text, _TEXT_SCHEMA, {"columnNameOfCorruptRecord": _MALFORMED}).alias("_json"))
-    return records.select(*keep, F.inline(F.array(parsed)))
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END}":"1"}}]')), _WRAPPED)
+    parsed = F.struct(text.alias("_text"), wrapped.alias("_arr"))
+    return (records.select(*keep, F.inline(F.array(parsed)))
+            .withColumn("_json", F.col("_arr")[0]))
+
+
+def _one_object() -> F.Column:
+    arr = F.col("_arr")
+    return F.coalesce((F.size(arr) == 2) & (arr[1][_END] == "1") & arr[0].isNotNull(),
+                      F.lit(False))
 
 
 def _error(ts: F.Column) -> F.Column:
@@ -56,8 +63,7 @@ def _error(ts: F.Column) -> F.Column:
     return (F.when(text.isNull(), F.lit("null payload"))
             .when(~F.is_valid_utf8(text), F.lit("payload is not UTF-8"))
             .when(F.trim(text) == "", F.lit("empty payload"))
-            .when(j.isNull() | j[_MALFORMED].isNotNull() | ~text.rlike(_ONE_OBJECT),
-                  F.lit("not a JSON object"))
+            .when(~_one_object(), F.lit("not a JSON object"))
             .when(j["visitorid"].isNull(), F.lit("missing visitorid"))
             .when(j["itemid"].isNull(), F.lit("missing itemid"))
             .when(j["event"].isNull(), F.lit("missing event"))

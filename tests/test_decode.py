@@ -75,6 +75,7 @@ def test_text_is_kept_as_sent(spark):
     _with(timestamp=253402300800000), _with(timestamp=1.5),
     _with(visitorid=_ABSENT), _with(itemid=None), _with(event=_ABSENT),
     "{bad", "", "   ", None, "[1, 2]", "42", b"\xff\xfe{}", _with() + " trailing",
+    _with() + " }", _with() + _with(), _with() + ", {}", "{}], [{}", "null",
 ])
 def test_rejected_with_reason(spark, payload):
     r = _decode_one(spark, payload)

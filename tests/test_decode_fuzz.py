@@ -47,7 +47,7 @@ def _payload(rng: random.Random) -> bytes | None:
     elif roll < 0.15:
         text = "[" + text + "]"
     elif roll < 0.18:
-        text = text + " trailing"
+        text = text + rng.choice([" trailing", " }", text, ", {}", "]"])
     elif roll < 0.22:
         text = "  \n" + text + "\n "
     return text.encode()
