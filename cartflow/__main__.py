@@ -25,8 +25,11 @@ from cartflow.session import build_session
 def _records(spark, args):
     from cartflow.sources import topic
     if args.kafka_servers:
+        options = {"minPartitions": str(args.min_partitions)} if args.min_partitions else {}
         return topic.kafka_stream(spark, args.kafka_servers, args.topic,
-                                  starting_offsets=args.starting_offsets)
+                                  starting_offsets=args.starting_offsets,
+                                  max_offsets_per_trigger=args.max_offsets_per_trigger,
+                                  **options)
     return topic.file_records_stream(spark, args.records, args.max_files_per_trigger)
 
 
@@ -37,6 +40,10 @@ def _add_topic_args(p: argparse.ArgumentParser) -> None:
     p.add_argument("--topic", default="event_message")
     p.add_argument("--starting-offsets", default="latest")
     p.add_argument("--max-files-per-trigger", type=int, default=None)
+    p.add_argument("--max-offsets-per-trigger", type=int, default=None,
+                   help="cap on Kafka records per micro-batch")
+    p.add_argument("--min-partitions", type=int, default=None,
+                   help="spread Kafka partitions over at least this many tasks")
     p.add_argument("--once", action="store_true",
                    help="process what is available, then stop")
 
