@@ -38,6 +38,11 @@ _HIGH_WATER = "cartflow.high_water_batch"
 _LOG = "_log"
 
 
+def _written_ms(folder: str) -> int:
+    """Write time (epoch ms) of a log folder, from its attempt stamp."""
+    return int(folder.split("-")[-2])
+
+
 class ViewKeyError(ValueError):
     """A write would give a view null or repeated keys."""
 
@@ -203,19 +208,23 @@ class ViewStore:
                              F.lit(attempt).alias("attempt"))
         logged.write.mode("errorifexists").parquet(f"{self._log_dir(view)}/import-{attempt}")
 
-    def log(self, view: str, after: int | None = None) -> DataFrame:
+    def log(self, view: str, after: int | None = None,
+            written_since_ms: int | None = None) -> DataFrame:
         """Logged rows with their ``batch_id``, from the latest attempt of each batch.
 
-        With ``after``, only batches with a higher id are read; per-batch
-        folders are picked by name, so older ones are not even listed for
+        With ``after``, only batches with a higher id are read; with
+        ``written_since_ms`` (epoch milliseconds), only folders written since
+        then, such as the last five minutes of snapshots a dashboard shows.
+        Folders are picked by name, so older ones are not even listed for
         files. Plan: a window per batch id; a batch holds one micro-batch's
         output, so no window partition grows with the log.
         """
         schema = self._log_schema(view)
         base = self._log_dir(view)
         folders = [n for n in fs.list_dirs(self.spark, base)
-                   if after is None or not n.startswith("batch-")
-                   or int(n.split("-")[1]) > after]
+                   if (after is None or not n.startswith("batch-")
+                       or int(n.split("-")[1]) > after)
+                   and (written_since_ms is None or _written_ms(n) >= written_since_ms)]
         if not folders:
             return self.spark.createDataFrame([], schema).drop("attempt")
         rows = self.spark.read.schema(schema).parquet(*[f"{base}/{n}" for n in folders])
@@ -226,6 +235,37 @@ class ViewStore:
                 .where(F.col("attempt") == F.col("_latest"))
                 .drop("attempt", "_latest"))
 
+    def superseded(self, view: str) -> list[str]:
+        """Folders no reader of ``view`` uses any more, for a retention job.
+
+        Unpublished or replaced versions, and log folders that a newer
+        attempt of the same batch replaced or that compaction folded into
+        the published version. cartflow deletes nothing itself; remove these
+        once running readers have finished.
+        """
+        base = f"{self.root}/{view}"
+        current = None
+        if self.spark.catalog.tableExists(self.table(view)):
+            current = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.table(view)}") \
+                .where("col_name = 'Location'").first()["data_type"].rstrip("/")
+        old_versions = [f"{base}/{n}" for n in fs.list_dirs(self.spark, base)
+                        if n.startswith("v-") and not (current or "").endswith(n)]
+        hw = self.high_water(view)
+        latest: dict[int, str] = {}
+        stale = []
+        for n in fs.list_dirs(self.spark, self._log_dir(view)):
+            if not n.startswith("batch-"):
+                continue
+            batch = int(n.split("-")[1])
+            if hw is not None and batch <= hw:
+                stale.append(n)
+            elif batch in latest:
+                stale.append(min(n, latest[batch]))
+                latest[batch] = max(n, latest[batch])
+            else:
+                latest[batch] = n
+        return old_versions + [f"{self._log_dir(view)}/{n}" for n in sorted(stale)]
+
     def high_water(self, view: str) -> int | None:
         """The last batch id folded into the view's published version, if any."""
         if not self.spark.catalog.tableExists(self.table(view)):

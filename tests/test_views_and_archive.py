@@ -153,3 +153,24 @@ def test_compaction_high_water_limits_log_reads(spark, store):
                             ["window_start", "window_end", "n_view", "n_addtocart",
                              "n_transaction"]).collect()}
     assert got == full
+
+
+def test_recent_log_reads_and_superseded_folders(spark, store):
+    import time as _time
+    w = dt.datetime(2024, 5, 1)
+    schema = ("window_start timestamp, window_end timestamp, n_view long, "
+              "n_addtocart long, n_transaction long")
+    rows = spark.createDataFrame([(w, w, 1, 0, 0)], schema)
+    store.write_batch("event_rate", rows, 0)
+    store.write_batch("event_rate", rows, 0)
+    _time.sleep(0.05)
+    since = int(_time.time() * 1000)
+    store.write_batch("event_rate", rows, 1)
+    assert {r.batch_id for r in store.log("event_rate", written_since_ms=since).collect()} == {1}
+    stale = store.superseded("event_rate")
+    assert len(stale) == 1 and "batch-00000000000000000000-" in stale[0]
+    store.compact("event_rate")
+    store.compact("event_rate")
+    stale = store.superseded("event_rate")
+    assert sum("/v-" in p for p in stale) == 1
+    assert sum("batch-" in p for p in stale) == 3
