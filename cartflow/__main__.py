@@ -124,8 +124,10 @@ def main(argv: list[str] | None = None) -> int:
         from cartflow.schema import ARCHIVED_EVENT
         from cartflow.sources import archive
         source = archive.read_archive(spark, args.archive, ARCHIVED_EVENT)
-        archive.compact_archive(spark, args.table, args.rewrite_root, args.target_rows_per_file,
-                                source=source)
+        result = archive.compact_archive(spark, args.table, args.rewrite_root,
+                                         args.target_rows_per_file, source=source)
+        print(f"rewrote {len(result.dates)} date partitions; "
+              f"{len(result.superseded)} old partition folders are no longer read")
     elif args.job == "backfill-rate":
         from cartflow.schema import ARCHIVED_EVENT
         from cartflow.sources.tables import stream_parquet

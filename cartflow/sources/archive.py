@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
@@ -119,6 +120,22 @@ def _registered_partitions(spark: SparkSession, table: str) -> set:
     return values
 
 
+@dataclass
+class Compaction:
+    """What a compaction rewrote: the partition values (``None`` for the null
+    date) and the partition folders readers no longer use, which a retention
+    job may remove once running readers have finished."""
+
+    dates: list
+    superseded: list[str]
+
+
+def _partition_location(spark: SparkSession, table: str, spec: str) -> str:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table} PARTITION ({spec})") \
+        .where("col_name = 'Location'").collect()
+    return rows[0]["data_type"] if rows else ""
+
+
 def compact_archive(spark: SparkSession, table: str, rewrite_root: str,
                     target_rows_per_file: int = 5_000_000,
                     source: DataFrame | None = None, dates: list | None = None) -> list:
@@ -135,7 +152,8 @@ def compact_archive(spark: SparkSession, table: str, rewrite_root: str,
     reader of the table sees either all old or all new files of a partition.
     Old files stay where they are for readers that are still running.
 
-    Returns the rewritten partition values (``None`` for the null date).
+    Returns a :class:`Compaction`: the rewritten partition values and the
+    folders they superseded.
     """
     rows = source if source is not None else spark.table(table)
     if dates is not None:
@@ -156,7 +174,7 @@ def compact_archive(spark: SparkSession, table: str, rewrite_root: str,
             raise ValueError(f"more than {_MAX_BROADCAST_PARTITIONS} date partitions; "
                              "compact in date ranges")
         if n_dates == 0:
-            return []
+            return Compaction([], [])
         found = [r["_date"] for r in plan.select("_date").collect()]
         total_files = plan.agg(F.sum("_files")).first()[0]
         bucketed = (rows.join(F.broadcast(plan), rows[PARTITION_COLUMN].eqNullSafe(plan["_date"]))
@@ -172,14 +190,15 @@ def compact_archive(spark: SparkSession, table: str, rewrite_root: str,
         spark.sql(f"CREATE TABLE {table} ({_ddl(schema)}) USING parquet "
                   f"PARTITIONED BY ({PARTITION_COLUMN}) LOCATION '{target}'")
     registered = _registered_partitions(spark, table)
+    superseded = []
     for value in found:
         folder = "__HIVE_DEFAULT_PARTITION__" if value is None else value.isoformat()
         location = f"{target}/{PARTITION_COLUMN}={folder}"
+        spec = _partition_spec(value)
         if value in registered:
-            spark.sql(f"ALTER TABLE {table} PARTITION ({_partition_spec(value)}) "
-                      f"SET LOCATION '{location}'")
+            superseded.append(_partition_location(spark, table, spec))
+            spark.sql(f"ALTER TABLE {table} PARTITION ({spec}) SET LOCATION '{location}'")
         else:
-            spark.sql(f"ALTER TABLE {table} ADD PARTITION ({_partition_spec(value)}) "
-                      f"LOCATION '{location}'")
+            spark.sql(f"ALTER TABLE {table} ADD PARTITION ({spec}) LOCATION '{location}'")
     spark.sql(f"REFRESH TABLE {table}")
-    return found
+    return Compaction(found, superseded)

@@ -121,11 +121,13 @@ def test_compaction_keeps_rows_and_cuts_files(spark, odd_archive):
     before = spark.table(table)
     before_rows = before.collect()
     files_before = fs.count_files(spark, f"{run}/archive")
-    dates = archive.compact_archive(spark, table, f"{run}/compacted")
+    result = archive.compact_archive(spark, table, f"{run}/compacted")
     after = spark.table(table)
     assert sorted(map(repr, after.collect())) == sorted(map(repr, before_rows))
     assert fs.count_files(spark, f"{run}/compacted") < files_before
-    assert len(dates) == after.select("event_date").distinct().count()
+    assert len(result.dates) == after.select("event_date").distinct().count()
+    assert len(result.superseded) == len(result.dates)
+    assert all("/archive/event_date=" in p for p in result.superseded)
     locations = {r[0] for r in spark.sql(f"SELECT input_file_name() FROM {table}").collect()}
     assert all("/compacted/" in loc for loc in locations)
 
