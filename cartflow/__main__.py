@@ -8,6 +8,7 @@ Jobs:
   backfill-rate  rebuild the event-rate view from the archive, then stop
   compact-view   fold a streaming view's per-batch log into its published version
   publish        turn producer input (JSON array files or Parquet) into topic messages
+  report         run one report of cartflow.plans.reports over a tables folder
 
 Topic input comes from Kafka (``--kafka-servers``) or from a folder of
 exported topic records (``--records``). Checkpoints and views must live on
@@ -95,6 +96,11 @@ def main(argv: list[str] | None = None) -> int:
     target.add_argument("--out", help="folder for the messages as text, one per line")
     p.add_argument("--topic", default="event_message")
 
+    p = jobs_.add_parser("report")
+    p.add_argument("--name", required=True, help="a function of cartflow.plans.reports")
+    p.add_argument("--tables", required=True, help="folder holding <table>.parquet entries")
+    p.add_argument("--out", required=True, help="new Parquet folder for the result")
+
     args = parser.parse_args(argv)
     spark = build_session(f"cartflow-{args.job}", streaming=args.job in
                           ("archive", "live-views", "backfill-rate"))
@@ -153,6 +159,12 @@ def main(argv: list[str] | None = None) -> int:
             topic.publish_to_kafka(messages, args.kafka_servers, args.topic)
         else:
             topic.publish_to_folder(messages, args.out)
+    elif args.job == "report":
+        from cartflow.plans import reports
+        run = getattr(reports, args.name, None)
+        if run is None or args.name.startswith("_") or not callable(run):
+            parser.error(f"unknown report {args.name!r}")
+        run(spark, args.tables).write.mode("errorifexists").parquet(args.out)
     return 0
 
 

@@ -43,3 +43,10 @@ def test_jobs_chain_from_topic_to_views(spark, data_dir):
                  "--database", "cli_live", "--checkpoints", f"{run}/ck-live", "--once"]) == 0
     assert main(["compact-view", "--views", f"{run}/live", "--database", "cli_live"]) == 0
     assert spark.table("cli_live.event_rate").count() > 0
+
+
+def test_report_command_writes_a_result(spark, data_dir):
+    out = f"{new_run_dir(spark, 'cli_report')}/top_items"
+    assert main(["report", "--name", "top_items", "--tables", f"{data_dir}/sf0.001",
+                 "--out", out]) == 0
+    assert spark.read.parquet(out).count() > 0
