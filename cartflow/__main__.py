@@ -162,7 +162,8 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "report":
         from cartflow.plans import reports
         run = getattr(reports, args.name, None)
-        if run is None or args.name.startswith("_") or not callable(run):
+        if (run is None or args.name.startswith("_") or not callable(run)
+                or getattr(run, "__module__", "") != reports.__name__):
             parser.error(f"unknown report {args.name!r}")
         run(spark, args.tables).write.mode("errorifexists").parquet(args.out)
     return 0
