@@ -172,6 +172,28 @@ def item_conversion(events: DataFrame) -> DataFrame:
         percent_half_up("_viewed_bought", "n_viewers").alias("view_to_buy_rate"))
 
 
+def heavy_viewers(events: DataFrame, min_share: float = 0.005) -> DataFrame:
+    """Visitors with at least ``min_share`` of all events and no cart or purchase.
+
+    Such traffic (crawlers, monitors) inflates view counts and deflates
+    conversion; this lists it so it can be excluded or watched. ``share`` is
+    the visitor's events over all events with a visitor.
+
+    Plan: one aggregate per visitor with a map-side partial step (the heavy
+    visitors collapse inside each task), the total as a scalar subquery.
+    """
+    per_visitor = (events.where(F.col("visitor_id").isNotNull())
+                   .groupBy("visitor_id")
+                   .agg(F.count(F.lit(1)).alias("n_events"),
+                        *[_count_of(t).alias(f"n_{t}") for t in KNOWN_EVENTS]))
+    total = per_visitor.agg(F.sum("n_events")).scalar()
+    return (per_visitor
+            .withColumn("share", F.col("n_events") / total)
+            .where((F.col("share") >= F.lit(min_share))
+                   & (F.col("n_addtocart") == 0) & (F.col("n_transaction") == 0))
+            .select("visitor_id", "n_events", "n_view", "share"))
+
+
 def rank_items(counts: DataFrame, n: int = 10) -> DataFrame:
     """Number the items of each type 1, 2, ... by count, keeping the first ``n``.
 
@@ -429,3 +451,18 @@ SELECT itemid AS item_id, n_viewers, n_carters, n_buyers,
          AS view_to_buy_rate
 FROM c
 """
+
+HEAVY_VIEWERS_SQL = """
+WITH v AS (
+  SELECT visitorid AS visitor_id, count(*) AS n_events,
+         count(*) FILTER (WHERE event = 'view') AS n_view,
+         count(*) FILTER (WHERE event = 'addtocart') AS n_addtocart,
+         count(*) FILTER (WHERE event = 'transaction') AS n_transaction
+  FROM shop_events
+  WHERE visitorid IS NOT NULL
+  GROUP BY visitorid)
+SELECT visitor_id, n_events, n_view, CAST(n_events AS DOUBLE) / (SELECT sum(n_events) FROM v) AS share
+FROM v
+WHERE CAST(n_events AS DOUBLE) / (SELECT sum(n_events) FROM v) >= 0.005
+  AND n_addtocart = 0 AND n_transaction = 0
+"""

@@ -94,6 +94,10 @@ def visitor_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.visitor_funnel(archive_events(spark, tables_dir))
 
 
+def heavy_viewers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.heavy_viewers(archive_events(spark, tables_dir))
+
+
 def item_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.item_conversion(archive_events(spark, tables_dir))
 
