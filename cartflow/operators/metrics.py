@@ -194,6 +194,25 @@ def heavy_viewers(events: DataFrame, min_share: float = 0.005) -> DataFrame:
             .select("visitor_id", "n_events", "n_view", "share"))
 
 
+def without_heavy_viewers(events: DataFrame, min_share: float = 0.005) -> DataFrame:
+    """Events minus those of :func:`heavy_viewers`; rows without a visitor stay.
+
+    At most ``1 / min_share`` visitors can each hold ``min_share`` of all
+    events (200 at the default), so the list has a proven size bound and is
+    broadcast to a left anti join: the events are never shuffled for it.
+    """
+    if not 0 < min_share <= 1:
+        raise ValueError("min_share must be in (0, 1]")
+    heavy = heavy_viewers(events, min_share).select("visitor_id")
+    return events.join(F.broadcast(heavy), on="visitor_id", how="left_anti")
+
+
+def clean_conversion_funnel(events: DataFrame, min_share: float = 0.005,
+                            as_of: Column | str | None = None) -> DataFrame:
+    """:func:`conversion_funnel` over the events of all but the heavy viewers."""
+    return conversion_funnel(without_heavy_viewers(events, min_share), as_of)
+
+
 def rank_items(counts: DataFrame, n: int = 10) -> DataFrame:
     """Number the items of each type 1, 2, ... by count, keeping the first ``n``.
 
@@ -466,3 +485,24 @@ FROM v
 WHERE CAST(n_events AS DOUBLE) / (SELECT sum(n_events) FROM v) >= 0.005
   AND n_addtocart = 0 AND n_transaction = 0
 """
+
+CLEAN_CONVERSION_FUNNEL_SQL = """
+WITH heavy AS (SELECT visitor_id FROM (""" + HEAVY_VIEWERS_SQL + """) AS h),
+e AS (
+  SELECT * FROM shop_events
+  WHERE visitorid IS NULL OR visitorid NOT IN (SELECT visitor_id FROM heavy)),
+c AS (
+  SELECT count(*) FILTER (WHERE event = 'view') AS n_view,
+         count(*) FILTER (WHERE event = 'addtocart') AS n_addtocart,
+         count(*) FILTER (WHERE event = 'transaction') AS n_transaction,
+         max("timestamp") AS batch_ts
+  FROM e)
+SELECT batch_ts, n_view, n_addtocart, n_transaction,
+       CASE WHEN n_view > 0 THEN ((20000 * n_addtocart + n_view) // (2 * n_view)) / 100.0 ELSE 0.0 END
+         AS view_to_cart_rate,
+       CASE WHEN n_addtocart > 0 THEN ((20000 * n_transaction + n_addtocart) // (2 * n_addtocart)) / 100.0 ELSE 0.0 END
+         AS cart_to_transaction_rate,
+       CASE WHEN n_view > 0 THEN ((20000 * n_transaction + n_view) // (2 * n_view)) / 100.0 ELSE 0.0 END
+         AS view_to_transaction_rate
+FROM c
+"""

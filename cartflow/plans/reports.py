@@ -94,6 +94,11 @@ def visitor_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.visitor_funnel(archive_events(spark, tables_dir))
 
 
+def clean_conversion_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.clean_conversion_funnel(archive_events(spark, tables_dir),
+                                           as_of=metrics.LATEST_EVENT)
+
+
 def heavy_viewers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.heavy_viewers(archive_events(spark, tables_dir))
 

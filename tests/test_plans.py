@@ -57,3 +57,8 @@ def test_collisions_pre_aggregate_before_shuffling(spark, folder):
 def test_abandoned_top_k_is_a_take_ordered(spark, folder):
     plan = plan_of(reports.top_abandoned(spark, folder))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_heavy_viewer_exclusion_is_a_broadcast_anti_join(spark, folder):
+    plan = plan_of(reports.clean_conversion_funnel(spark, folder))
+    assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
