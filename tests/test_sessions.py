@@ -34,3 +34,17 @@ def test_hot_visitor_is_spread_by_bucket(spark, data_dir):
     first_shuffle = plan.split("Exchange")[-1]
     assert "hashpartitioning(visitor_id" in first_shuffle
     assert "_groupingexpression" in first_shuffle.split("ENSURE_REQUIREMENTS")[0]
+
+
+def test_one_long_session_is_stitched_across_buckets(spark):
+    # Made-up events: one visitor active every 10 minutes for three days, a
+    # single session crossing 72 hour buckets, plus a second visitor's visit.
+    start = 1_714_521_600
+    rows = [("hot", "i", "view", None, start + 600 * k) for k in range(432)]
+    rows += [("other", "i", "transaction", 1, start + 3600)]
+    events = spark.createDataFrame(rows, "visitor_id string, item_id string, event string, "
+                                         "transaction_id long, s long") \
+        .selectExpr("visitor_id", "item_id", "event", "transaction_id",
+                    "timestamp_seconds(s) AS event_ts")
+    got = sorted((r.visitor_id, r.n_events) for r in visitor_sessions(events).collect())
+    assert got == [("hot", 432), ("other", 1)]
