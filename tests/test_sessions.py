@@ -48,3 +48,37 @@ def test_one_long_session_is_stitched_across_buckets(spark):
                     "timestamp_seconds(s) AS event_ts")
     got = sorted((r.visitor_id, r.n_events) for r in visitor_sessions(events).collect())
     assert got == [("hot", 432), ("other", 1)]
+
+
+def test_hot_visitor_time_key_collapses_before_the_shuffle(spark):
+    # Made-up events: one (visitor, time) key holds a third of all rows, as
+    # repeated deliveries of a crawler's event would; the rest are ordinary
+    # visitors with a few visits each.
+    import duckdb
+    import pandas as pd
+
+    from cartflow.operators.sessions import VISITOR_SESSIONS_SQL
+    from tests.conftest import duck_rows
+
+    start = 1_714_521_600
+    hot = [("bot", "i0", "view", start)] * 3000
+    rest = [(f"v{k % 300}", f"i{k % 17}", ("view", "addtocart", "transaction")[k % 3],
+             start + 60 * k + 7200 * (k % 5)) for k in range(6000)]
+    frame = pd.DataFrame(hot + rest, columns=["visitor_id", "item_id", "event", "s"])
+    events = (spark.createDataFrame(frame).repartition(8)
+              .selectExpr("visitor_id", "item_id", "event", "timestamp_seconds(s) AS event_ts"))
+    sessions = visitor_sessions(events)
+
+    plan = sessions._jdf.queryExecution().executedPlan().toString()
+    below_first_shuffle = plan.split("Exchange hashpartitioning")[-1]
+    assert "partial_count" in below_first_shuffle
+
+    frame["timestamp"] = pd.to_datetime(frame["s"], unit="s")
+    con = duckdb.connect()
+    con.sql("SET TimeZone = 'UTC'")
+    con.register("shop_events", frame.rename(columns={"visitor_id": "visitorid"}))
+    expected = duck_rows(con, VISITOR_SESSIONS_SQL)
+    got = rows_of(sessions.select("visitor_id", "session_start", "session_end", "n_events",
+                                  "n_view", "n_addtocart", "n_transaction"))
+    assert got == expected
+    assert ("bot", 3000) in {(r[0], r[3]) for r in got}
