@@ -20,7 +20,8 @@ QUERIES = ["item_event_counts", "event_totals", "item_event_matrix", "cart_aband
            "top_abandoned", "conversion_funnel", "top_items", "sql_top_items", "window_counts",
            "event_rate", "dedup_events", "dedup_collisions", "baskets", "baskets_capped",
            "decode_events", "quarantine_messages", "late_messages", "serve_latest_totals",
-           "serve_rate_series"]
+           "serve_rate_series", "visitor_funnel", "clean_conversion_funnel", "heavy_viewers",
+           "item_conversion", "visitor_sessions"]
 
 
 @pytest.mark.parametrize("name", QUERIES)
@@ -62,3 +63,13 @@ def test_abandoned_top_k_is_a_take_ordered(spark, folder):
 def test_heavy_viewer_exclusion_is_a_broadcast_anti_join(spark, folder):
     plan = plan_of(reports.clean_conversion_funnel(spark, folder))
     assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
+
+
+def test_item_conversion_pre_aggregates_at_both_steps(spark, folder):
+    plan = plan_of(reports.item_conversion(spark, folder))
+    steps = plan.split("Exchange hashpartitioning")
+    assert len(steps) == 3
+    assert "partial_max" in steps[2]
+    assert "partial_count" in steps[1]
+    assert "ReadSchema: struct<itemid:string,visitorid:string,event:string>" in plan
+    assert "PushedFilters: [IsNotNull(itemid), IsNotNull(visitorid)]" in plan
