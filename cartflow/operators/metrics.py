@@ -172,6 +172,46 @@ def item_conversion(events: DataFrame) -> DataFrame:
         percent_half_up("_viewed_bought", "n_viewers").alias("view_to_buy_rate"))
 
 
+def purchase_latency(events: DataFrame) -> DataFrame:
+    """Per bought item: how long its buyers took from first view to first purchase.
+
+    For each (item, visitor) that bought the item, the first view and the
+    first purchase of that item are compared. ``n_buyers`` counts the
+    visitors who bought it; ``n_viewed_first`` those whose first view came
+    at or before their first purchase, and only those give a latency:
+    ``min_seconds``, ``avg_seconds`` and ``max_seconds`` (null when no buyer
+    viewed first). Rows without an item, visitor or time are ignored.
+
+    Plan: one aggregate per (item, visitor) with a map-side partial step (a
+    crawler's repeats collapse in each task), then one per item, also
+    pre-aggregated, so a hot item is merged in parts. The latency sum is a
+    38-digit decimal, which no item's buyer count can overflow.
+    """
+    first = (events.where(F.col("item_id").isNotNull() & F.col("visitor_id").isNotNull()
+                          & F.col("event_ts").isNotNull())
+             .groupBy("item_id", "visitor_id")
+             .agg(F.min(F.when(F.col("event") == F.lit("view"), F.col("event_ts")))
+                  .alias("first_view"),
+                  F.min(F.when(F.col("event") == F.lit("transaction"), F.col("event_ts")))
+                  .alias("first_buy"))
+             .where(F.col("first_buy").isNotNull()))
+    waited = F.when(F.col("first_view") <= F.col("first_buy"),
+                    F.unix_micros("first_buy") - F.unix_micros("first_view"))
+    per_item = (first.select("item_id", waited.alias("_us"))
+                .groupBy("item_id")
+                .agg(F.count(F.lit(1)).alias("n_buyers"),
+                     F.count("_us").alias("n_viewed_first"),
+                     F.min("_us").alias("_min"), F.max("_us").alias("_max"),
+                     F.sum(F.col("_us").cast("decimal(38,0)")).alias("_sum")))
+    million = F.lit(1_000_000.0)
+    return per_item.select(
+        "item_id", "n_buyers", "n_viewed_first",
+        (F.col("_min") / million).alias("min_seconds"),
+        (F.col("_sum").cast("double") / (F.col("n_viewed_first").cast("double") * million))
+        .alias("avg_seconds"),
+        (F.col("_max") / million).alias("max_seconds"))
+
+
 def heavy_viewers(events: DataFrame, min_share: float = 0.005) -> DataFrame:
     """Visitors with at least ``min_share`` of all events and no cart or purchase.
 
@@ -471,6 +511,27 @@ SELECT itemid AS item_id, n_viewers, n_carters, n_buyers,
 FROM c
 """
 
+PURCHASE_LATENCY_SQL = """
+WITH f AS (
+  SELECT itemid, visitorid,
+         min("timestamp") FILTER (WHERE event = 'view') AS first_view,
+         min("timestamp") FILTER (WHERE event = 'transaction') AS first_buy
+  FROM shop_events
+  WHERE itemid IS NOT NULL AND visitorid IS NOT NULL AND "timestamp" IS NOT NULL
+  GROUP BY itemid, visitorid),
+w AS (
+  SELECT itemid,
+         CASE WHEN first_view <= first_buy THEN epoch_us(first_buy) - epoch_us(first_view) END AS us
+  FROM f
+  WHERE first_buy IS NOT NULL)
+SELECT itemid AS item_id, count(*) AS n_buyers, count(us) AS n_viewed_first,
+       CAST(min(us) AS DOUBLE) / 1e6 AS min_seconds,
+       CAST(sum(us) AS DOUBLE) / (CAST(count(us) AS DOUBLE) * 1e6) AS avg_seconds,
+       CAST(max(us) AS DOUBLE) / 1e6 AS max_seconds
+FROM w
+GROUP BY itemid
+"""
+
 HEAVY_VIEWERS_SQL = """
 WITH v AS (
   SELECT visitorid AS visitor_id, count(*) AS n_events,

@@ -107,6 +107,9 @@ def item_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.item_conversion(archive_events(spark, tables_dir))
 
 
+def purchase_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.purchase_latency(archive_events(spark, tables_dir))
+
 def visitor_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sessions.visitor_sessions(archive_events(spark, tables_dir))
 
