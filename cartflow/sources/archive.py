@@ -24,6 +24,7 @@ PARTITION_COLUMN = "event_date"
 # Partitions whose file plan is broadcast to the rewrite; one row per date,
 # so a year of days is a few hundred rows.
 _MAX_BROADCAST_PARTITIONS = 100_000
+_ADD_PARTITIONS_PER_STATEMENT = 500
 
 
 def legacy_events(rows: DataFrame) -> DataFrame:
@@ -190,7 +191,7 @@ def compact_archive(spark: SparkSession, table: str, rewrite_root: str,
         spark.sql(f"CREATE TABLE {table} ({_ddl(schema)}) USING parquet "
                   f"PARTITIONED BY ({PARTITION_COLUMN}) LOCATION '{target}'")
     registered = _registered_partitions(spark, table)
-    superseded = []
+    superseded, added = [], []
     for value in found:
         folder = "__HIVE_DEFAULT_PARTITION__" if value is None else value.isoformat()
         location = f"{target}/{PARTITION_COLUMN}={folder}"
@@ -199,6 +200,11 @@ def compact_archive(spark: SparkSession, table: str, rewrite_root: str,
             superseded.append(_partition_location(spark, table, spec))
             spark.sql(f"ALTER TABLE {table} PARTITION ({spec}) SET LOCATION '{location}'")
         else:
-            spark.sql(f"ALTER TABLE {table} ADD PARTITION ({spec}) LOCATION '{location}'")
+            added.append(f"PARTITION ({spec}) LOCATION '{location}'")
+    # New partitions are registered many per statement: one catalog call per
+    # chunk instead of one per date on a first compaction of a long archive.
+    for start in range(0, len(added), _ADD_PARTITIONS_PER_STATEMENT):
+        chunk = " ".join(added[start:start + _ADD_PARTITIONS_PER_STATEMENT])
+        spark.sql(f"ALTER TABLE {table} ADD {chunk}")
     spark.sql(f"REFRESH TABLE {table}")
     return Compaction(found, superseded)

@@ -132,6 +132,21 @@ def test_compaction_keeps_rows_and_cuts_files(spark, odd_archive):
     assert all("/compacted/" in loc for loc in locations)
 
 
+def test_compaction_into_a_new_table_adds_partitions_in_chunks(spark, odd_archive, monkeypatch):
+    run, _, rows = odd_archive
+    monkeypatch.setattr(archive, "_ADD_PARTITIONS_PER_STATEMENT", 2)
+    source = archive.read_archive(spark, f"{run}/archive")
+    table = "odd_fresh_" + run.rsplit("-", 1)[-1]
+    result = archive.compact_archive(spark, table, f"{run}/fresh", source=source)
+    assert result.superseded == []
+    assert len(result.dates) > 2
+    assert spark.sql(f"SHOW PARTITIONS {table}").count() == len(result.dates)
+    got = spark.table(table)
+    assert sorted(map(repr, got.select(*source.columns).collect())) == \
+        sorted(map(repr, source.collect()))
+    assert got.count() == rows.count()
+
+
 def test_compaction_high_water_limits_log_reads(spark, store):
     w0, w1 = dt.datetime(2024, 5, 1, 0, 0, 0), dt.datetime(2024, 5, 1, 0, 0, 10)
     schema = ("window_start timestamp, window_end timestamp, n_view long, "
