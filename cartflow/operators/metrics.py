@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from cartflow.functions.columns import percent_half_up, safe_ratio
+from cartflow.functions.columns import percent_half_up, safe_ratio, utc_date
 from cartflow.schema import KNOWN_EVENTS
 
 
@@ -109,6 +109,25 @@ def conversion_funnel(events: DataFrame, as_of: Column | str | None = None) -> D
         percent_half_up("n_transaction", "n_view").alias("view_to_transaction_rate"))
 
 
+def daily_funnel(events: DataFrame) -> DataFrame:
+    """The funnel per UTC event date: a conversion trend instead of one total.
+
+    Same counts and half-up rates as :func:`conversion_funnel`, one row per
+    date that has events; events without a time form the row with a null
+    date. The date is the archive's partition rule (UTC calendar day of
+    ``event_ts``), so over a date-partitioned archive a date filter prunes
+    partitions. Plan: one hash aggregate on the date with a map-side partial
+    step; a hot day is pre-counted in every task.
+    """
+    return (events.groupBy(utc_date("event_ts").alias("event_date"))
+            .agg(*[_count_of(t).alias(f"n_{t}") for t in KNOWN_EVENTS])
+            .select("event_date", "n_view", "n_addtocart", "n_transaction",
+                    percent_half_up("n_addtocart", "n_view").alias("view_to_cart_rate"),
+                    percent_half_up("n_transaction", "n_addtocart")
+                    .alias("cart_to_transaction_rate"),
+                    percent_half_up("n_transaction", "n_view").alias("view_to_transaction_rate")))
+
+
 def visitor_funnel(events: DataFrame) -> DataFrame:
     """One row: the funnel counted in visitors instead of events.
 
@@ -511,6 +530,24 @@ SELECT itemid AS item_id, n_viewers, n_carters, n_buyers,
 FROM c
 """
 
+DAILY_FUNNEL_SQL = """
+WITH c AS (
+  SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS event_date,
+         count(*) FILTER (WHERE event = 'view') AS n_view,
+         count(*) FILTER (WHERE event = 'addtocart') AS n_addtocart,
+         count(*) FILTER (WHERE event = 'transaction') AS n_transaction
+  FROM shop_events
+  GROUP BY 1)
+SELECT event_date, n_view, n_addtocart, n_transaction,
+       CASE WHEN n_view > 0 THEN ((20000 * n_addtocart + n_view) // (2 * n_view)) / 100.0 ELSE 0.0 END
+         AS view_to_cart_rate,
+       CASE WHEN n_addtocart > 0 THEN ((20000 * n_transaction + n_addtocart) // (2 * n_addtocart)) / 100.0 ELSE 0.0 END
+         AS cart_to_transaction_rate,
+       CASE WHEN n_view > 0 THEN ((20000 * n_transaction + n_view) // (2 * n_view)) / 100.0 ELSE 0.0 END
+         AS view_to_transaction_rate
+FROM c
+"""
+
 PURCHASE_LATENCY_SQL = """
 WITH f AS (
   SELECT itemid, visitorid,

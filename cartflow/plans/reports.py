@@ -107,6 +107,10 @@ def item_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.item_conversion(archive_events(spark, tables_dir))
 
 
+def daily_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.daily_funnel(archive_events(spark, tables_dir))
+
+
 def purchase_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.purchase_latency(archive_events(spark, tables_dir))
 

@@ -21,7 +21,8 @@ QUERIES = ["item_event_counts", "event_totals", "item_event_matrix", "cart_aband
            "event_rate", "dedup_events", "dedup_collisions", "baskets", "baskets_capped",
            "decode_events", "quarantine_messages", "late_messages", "serve_latest_totals",
            "serve_rate_series", "visitor_funnel", "clean_conversion_funnel", "heavy_viewers",
-           "item_conversion", "visitor_sessions", "purchase_latency"]
+           "item_conversion", "visitor_sessions", "purchase_latency",
+           "daily_funnel"]
 
 
 @pytest.mark.parametrize("name", QUERIES)
