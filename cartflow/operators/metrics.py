@@ -203,11 +203,14 @@ def purchase_latency(events: DataFrame) -> DataFrame:
 
     Plan: one aggregate per (item, visitor) with a map-side partial step (a
     crawler's repeats collapse in each task), then one per item, also
-    pre-aggregated, so a hot item is merged in parts. The latency sum is a
+    pre-aggregated, so a hot item is merged in parts. Cart rows cannot change
+    the result, so the event filter reaches the scan and they are never
+    shuffled. The latency sum is a
     38-digit decimal, which no item's buyer count can overflow.
     """
     first = (events.where(F.col("item_id").isNotNull() & F.col("visitor_id").isNotNull()
-                          & F.col("event_ts").isNotNull())
+                          & F.col("event_ts").isNotNull()
+                          & F.col("event").isin("view", "transaction"))
              .groupBy("item_id", "visitor_id")
              .agg(F.min(F.when(F.col("event") == F.lit("view"), F.col("event_ts")))
                   .alias("first_view"),

@@ -66,6 +66,12 @@ def test_heavy_viewer_exclusion_is_a_broadcast_anti_join(spark, folder):
     assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
 
 
+def test_purchase_latency_reads_only_views_and_purchases(spark, folder):
+    plan = plan_of(reports.purchase_latency(spark, folder))
+    assert "In(event, [transaction,view])" in plan
+    assert "partial_min" in plan.split("Exchange hashpartitioning")[-1]
+
+
 def test_item_conversion_pre_aggregates_at_both_steps(spark, folder):
     plan = plan_of(reports.item_conversion(spark, folder))
     steps = plan.split("Exchange hashpartitioning")
