@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartflow.llm import decontamination, language, mixing, quality, secrets, simhash
+from cartflow.llm import decontamination, language, mixing, modeling, neighbours, quality, repeats, secrets, simhash
 from cartflow.llm.common import held_out, stored
 from cartflow.sources.tables import read_table
 
@@ -55,3 +55,24 @@ def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     return language.identify(docs, language.fit(docs)).select(
         "doc_id", held_out(F.col("doc_id"), 4).alias("held_out"), "lang_pred", "score")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its words, how many stood in a repeated passage, and a hash of the rest."""
+    return repeats.drop_repeats(read_table(spark, tables_dir, "documents")).select(
+        F.col("key").alias("doc_id"), "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its log10 probability under the corpus model and under plain word counts."""
+    docs = read_table(spark, tables_dir, "documents")
+    out = held_out(F.col("doc_id"), 7)
+    model, counts = modeling.train(docs.where(~out))
+    return modeling.score(docs, model, counts).withColumn("held_out", out).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors, by inner product, of every twentieth one."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
