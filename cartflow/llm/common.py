@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cartflow.session import new_run_dir
 
@@ -37,9 +38,27 @@ def small(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= limit else rows
 
 
+#: Columns that operators work with. All others travel in one struct, so no name can clash.
+_OWN = ("doc_id", "text", "source")
+
+
+def packed(docs: DataFrame) -> DataFrame:
+    """``docs`` with all columns that operators don't read in the struct ``_rest``."""
+    rest = [c for c in docs.columns if c not in _OWN]
+    return docs.select(*(c for c in docs.columns if c in _OWN), F.struct(F.lit(0).alias("_"), *(docs[f"`{c}`"] for c in rest)).alias("_rest"))
+
+
+def unpacked(rows: DataFrame, like: DataFrame) -> DataFrame:
+    """The columns of ``like``, from rows that ``packed`` made."""
+    return rows.select(*(F.col(c) if c in _OWN else F.col("_rest").getField(c).alias(c) for c in like.columns))
+
+
 def document_key(docs: DataFrame) -> Column:
-    """What identifies a document: its id, or its text where it has no id."""
-    return F.coalesce(docs["doc_id"], F.xxhash64(docs["text"]))
+    """What identifies a document: its id, or its text where it has no id.
+
+    The hash of a text is above 2**62, so that in a group documents with an id come first.
+    """
+    return F.coalesce(docs["doc_id"], F.shiftrightunsigned(F.xxhash64(docs["text"]), 2).bitwiseOR(F.lit(1 << 62)))
 
 
 def held_out(doc_id: Column, parts: int) -> Column:
@@ -55,12 +74,12 @@ def map_texts(docs: DataFrame, of_batch: Callable[[list[bytes], pa.RecordBatch],
     ``of_batch`` returns, which ``schema`` names.
     """
     rows = docs.select(*keep, F.coalesce(docs["text"], F.lit("")).cast("binary").alias("_text"))
-    names = [*keep, *(part.split()[0] for part in schema.split(", "))]
+    made = StructType.fromDDL(schema).fields
+    names = [*keep, *(f.name for f in made)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            made = of_batch(batch.column(len(keep)).to_pylist(), batch)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:len(keep)], *made], names=names)
+            arrays = of_batch(batch.column(len(keep)).to_pylist(), batch)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:len(keep)], *arrays], names=names)
 
-    types = ", ".join(f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in keep)
-    return rows.mapInArrow(run, f"{types}, {schema}")
+    return rows.mapInArrow(run, StructType([*(rows.schema[c] for c in keep), *made]))

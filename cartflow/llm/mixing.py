@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartflow.llm.common import WORD, document_key, small, stored
+from cartflow.llm.common import WORD, document_key, packed, small, stored, unpacked
 
 #: Draws compared per source; the one that comes closest to the target is used.
 DRAWS = 16
@@ -86,6 +86,6 @@ def mix(docs: DataFrame, weigh: Callable[[DataFrame], Column], share: float = 1.
     """
     found = rates(stored(sizes(docs), "sizes"), weigh, share, most).select("source", F.struct("whole", "part", "draw").alias("_rate"))
     rate = F.col("_rate")
-    times = rate["whole"] + _drawn(document_key(docs), rate["draw"], rate["part"])
-    rows = with_rates(docs, found).withColumn("_times", times)
-    return rows.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_times")))).select(*map(docs.__getitem__, docs.columns))
+    rows = with_rates(packed(docs), found)
+    times = rate["whole"] + _drawn(document_key(rows), rate["draw"], rate["part"])
+    return unpacked(rows.select("*", F.explode(F.array_repeat(F.lit(1), times)).alias("_copy")), docs)

@@ -109,6 +109,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
                 for j, row in enumerate(hit):
                     at = np.flatnonzero(row)
                     at = at[np.bitwise_count(index[at] ^ probe[j]).sum(1) <= radius]
+                    if len(at) <= k:  # the radius grows until the block yields enough
+                        far = np.bitwise_count(index ^ probe[j]).sum(1)
+                        at = np.flatnonzero(far <= np.partition(far, min(k, len(far) - 1))[min(k, len(far) - 1)])
                     at = at[ids[at] != own[i + j]]
                     scores = np.einsum("ij,j->i", x[at], q[i + j])
                     best = np.argsort(-scores, kind="stable")[:k]

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartflow.llm.common import held_out, map_texts
+from cartflow.llm.common import held_out, map_texts, packed, unpacked
 
 #: Labelled documents compared with at most, dimensions, and neighbours that vote.
 SAMPLE, DIMENSIONS, NEIGHBOURS = 4000, 32, 15
@@ -112,6 +112,5 @@ def score(docs: DataFrame, model: Neighbours, keep: tuple[str, ...] = ("doc_id",
 
 def accepted(docs: DataFrame, model: Neighbours, least: float = ACCEPT) -> DataFrame:
     """``docs`` without the rows that score below ``least``; all columns stay."""
-    columns = [F.col(c).alias(f"_{i}") for i, c in enumerate(docs.columns)]
-    marked = score(docs.select("text", *columns), model, tuple(f"_{i}" for i in range(len(columns))))
-    return marked.where(F.col("score") >= least).select(*(F.col(f"_{i}").alias(c) for i, c in enumerate(docs.columns)))
+    rows = packed(docs)
+    return unpacked(score(rows, model, tuple(rows.columns)).where(F.col("score") >= least), docs)

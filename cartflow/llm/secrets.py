@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartflow.llm.common import map_texts
+from cartflow.llm.common import map_texts, packed, unpacked
 
 
 @dataclass(frozen=True)
@@ -217,7 +217,7 @@ def find_secrets(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",), rules: tu
         found = [[{"kind": rules[k].kind, "start": a, "end": b} for a, b, k in scanner.spans(t)] for t in texts]
         return [pa.array(found, pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})))]
 
-    return map_texts(docs, scan, "spans array<struct<kind:string;start:bigint;end:bigint>>".replace(";", ","), list(keep))
+    return map_texts(docs, scan, "spans array<struct<kind:string,start:bigint,end:bigint>>", list(keep))
 
 
 def redact(docs: DataFrame, mark: str = "<redacted>", rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -243,8 +243,10 @@ def redact(docs: DataFrame, mark: str = "<redacted>", rules: tuple[Rule, ...] =
             out.append("".join([*parts, whole[at:]]))
         return [pa.array(out, pa.string())]
 
-    made = map_texts(docs, clean, "_clean string", docs.columns)
-    columns = {"text": F.coalesce("_clean", "text")}
+    rows = packed(docs)
+    made = map_texts(rows, clean, "_clean string", rows.columns)
     if "n_chars" in docs.columns:
-        columns["n_chars"] = F.when(F.col("_clean").isNull(), F.col("n_chars")).otherwise(F.length("_clean").cast(docs.schema["n_chars"].dataType))
-    return made.withColumns(columns).select(*docs.columns)
+        kept = F.col("_rest").getField("n_chars")
+        new = F.when(F.col("_clean").isNull(), kept).otherwise(F.length("_clean").cast(docs.schema["n_chars"].dataType))
+        made = made.withColumn("_rest", F.col("_rest").withField("n_chars", new))
+    return unpacked(made.withColumn("text", F.coalesce("_clean", "text")), docs)
