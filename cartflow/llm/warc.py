@@ -35,12 +35,12 @@ def archive(pages: DataFrame, file_bytes: int = FILE_BYTES) -> DataFrame:
     Null pages become records with an empty body, null URLs ``about:blank``.
     Pages are spread evenly over as many files as their size asks for.
     """
-    rows = pages.select("page_id", _record(F.col("url"), F.col("html")).alias("record")).withColumn("bytes", F.octet_length("record"))
-    rows = stored(rows.withColumn("_row", F.monotonically_increasing_id()), "records")
-    files = max(1, -(-(rows.agg(F.sum("bytes")).first()[0] or 0) // file_bytes))
-    place = rows.select("_row", "bytes", F.pmod(F.xxhash64("_row"), F.lit(files)).cast("int").alias("file"))
-    end = F.sum("bytes").over(Window.partitionBy("file").orderBy("_row").rowsBetween(Window.unboundedPreceding, 0))
-    return rows.join(place.select("_row", "file", (end - F.col("bytes")).alias("offset")), "_row").select("page_id", "file", "offset", "record")
+    rows = pages.select("page_id", _record(F.col("url"), F.col("html")).alias("record")).withColumn("_bytes", F.octet_length("record"))
+    total = rows.agg(F.sum("_bytes")).first()[0] or 0
+    own = F.xxhash64("page_id", "record")
+    rows = rows.withColumn("file", F.pmod(own, F.lit(max(1, -(-total // file_bytes)))).cast("int"))
+    end = F.sum("_bytes").over(Window.partitionBy("file").orderBy("page_id", own).rowsBetween(Window.unboundedPreceding, 0))
+    return rows.select("page_id", "file", (end - F.col("_bytes")).alias("offset"), "record")
 
 
 def _levels(records: DataFrame, levels: int) -> list[DataFrame]:
