@@ -141,8 +141,7 @@ def main(argv: list[str] | None = None) -> int:
         from cartflow.streaming import jobs
         stream = stream_parquet(spark, args.archive, ARCHIVED_EVENT)
         store = ViewStore(spark, args.views, args.database)
-        staging = ViewStore(spark, f"{args.views}/_backfill", args.database + "_backfill")
-        jobs.backfill_rate_view(spark, stream, store, staging, args.checkpoint)
+        jobs.backfill_rate_view(spark, stream, store, args.checkpoint)
     elif args.job == "compact-view":
         from cartflow.sources.views import ViewStore
         rows = ViewStore(spark, args.views, args.database).compact(args.view)

@@ -58,18 +58,19 @@ def epoch_ms_text_to_ts(text: Column | str) -> Column:
     instead of an error, so one bad record cannot fail a batch.
     """
     text = _col(text)
-    ms = F.when(text.rlike(r"^[0-9]{1,15}$"), text.try_cast("long"))
+    ms = F.when(text.rlike(r"\A[0-9]+\z"), text.try_cast("long"))
     return F.when(ms <= MAX_EPOCH_MS, F.timestamp_millis(ms))
 
 
 def integral_text_to_long(text: Column | str) -> Column:
     """A number written as text -> long when its value is integral, else null.
 
-    ``4``, ``4.0`` and ``"4"`` give 4; ``4.5``, ``NaN``, words and values
-    outside the long range give null. Going through a decimal keeps large
+    ``4``, ``4.0`` and ``"4"`` give 4; ``4.5``, ``NaN``, words, exponents, spaces
+    and values outside the long range give null. Going through a decimal keeps large
     ids exact, unlike a double.
     """
-    dec = _col(text).try_cast("decimal(38,18)")
+    text = _col(text)
+    dec = F.when(text.rlike(r"\A-?[0-9]+(\.[0-9]+)?\z"), text.try_cast("decimal(38,18)"))
     return F.when(dec == F.floor(dec), dec.try_cast("long"))
 
 

@@ -19,7 +19,8 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 from cartflow.functions.columns import epoch_ms_text_to_ts, integral_text_to_long
 
 WIRE_FIELDS = ("itemid", "visitorid", "event", "transactionid", "timestamp")
-# Each payload is parsed as the first element of ``[payload,{"_end":"1"}]``.
+# Each payload is parsed as the first element of ``[payload,{"_end":"<hash>"}]``;
+# the hash of the payload keeps a payload from holding the marker itself.
 # Spark's parser stops after the first complete JSON value and ignores what
 # follows; inside the array, trailing text either breaks the array or
 # displaces the end marker, so "exactly two elements, the second being the
@@ -45,15 +46,17 @@ def _parse(records: DataFrame, value_col: str, keep: tuple[str, ...]) -> DataFra
     parsed exactly once.
     """
     text = F.col(value_col).cast("string")
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END}":"1"}}]')), _WRAPPED)
-    parsed = F.struct(text.alias("_text"), wrapped.alias("_arr"))
+    mark = F.xxhash64(text).cast("string")
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END}":"'), mark, F.lit('"}]')), _WRAPPED,
+                          {"allowSingleQuotes": "false"})
+    parsed = F.struct(text.alias("_text"), mark.alias("_mark"), wrapped.alias("_arr"))
     return (records.select(*keep, F.inline(F.array(parsed)))
             .withColumn("_json", F.col("_arr")[0]))
 
 
 def _one_object() -> F.Column:
     arr = F.col("_arr")
-    return F.coalesce((F.size(arr) == 2) & (arr[1][_END] == "1") & arr[0].isNotNull(),
+    return F.coalesce((F.size(arr) == 2) & (arr[1][_END] == F.col("_mark")) & arr[0].isNotNull(),
                       F.lit(False))
 
 
@@ -157,7 +160,7 @@ f AS (
   FROM q),
 g AS (
   SELECT *,
-         CASE WHEN regexp_full_match(ts_text, '[0-9]{1,15}')
+         CASE WHEN regexp_full_match(ts_text, '0*[0-9]{1,15}')
                    AND CAST(ts_text AS BIGINT) <= 253402300799999
               THEN CAST(ts_text AS BIGINT) END AS ms,
          TRY_CAST(t AS DECIMAL(38,18)) AS t_dec

@@ -26,6 +26,8 @@ def _time_range(snapshots: DataFrame, start, end) -> tuple[Column, Column]:
 
 
 def _recent_known(snapshots: DataFrame, start, end) -> DataFrame:
+    if "snapshot_ts" in snapshots.columns:  # the live job's own view
+        snapshots = snapshots.withColumnsRenamed({"snapshot_ts": "time_stamp", "event_count": "count"})
     lo, hi = _time_range(snapshots, start, end)
     return snapshots.where(F.col("event").isin(*KNOWN_EVENTS) & F.col("count").isNotNull()
                            & (F.col("time_stamp") >= lo) & (F.col("time_stamp") <= hi))
@@ -34,7 +36,8 @@ def _recent_known(snapshots: DataFrame, start, end) -> DataFrame:
 def latest_totals(snapshots: DataFrame, start=None, end=None) -> DataFrame:
     """Per known event type, the running total of its latest snapshot in range.
 
-    ``snapshots`` has ``event``, ``count`` and ``time_stamp``. When several
+    ``snapshots`` has ``event``, ``count`` and ``time_stamp``, or the live
+    job's names for the latter two, ``event_count`` and ``snapshot_ts``. When several
     rows share the latest time, the larger count wins; retried rows (same
     values, new id) change nothing. The range defaults to the five minutes
     up to the latest snapshot, both ends inclusive.

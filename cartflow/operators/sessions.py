@@ -38,12 +38,14 @@ def visitor_sessions(events: DataFrame, gap: str = "30 minutes",
     depend on it.
     """
     gap_us, bucket_us = _micros(gap), _micros(bucket)
+    # Spark's session window also joins events exactly one gap apart.
+    within = f"{gap_us - 1} microseconds"
     present = events.where(F.col("visitor_id").isNotNull() & F.col("event_ts").isNotNull())
     counts = [F.count_if(F.col("event") == F.lit(t)).alias(f"n_{t}") for t in KNOWN_EVENTS]
     fragments = (present
                  .groupBy("visitor_id",
                           F.floor(F.unix_micros("event_ts") / bucket_us).alias("_bucket"),
-                          F.session_window("event_ts", gap).alias("_w"))
+                          F.session_window("event_ts", within).alias("_w"))
                  .agg(F.min("event_ts").alias("first_ts"), F.max("event_ts").alias("last_ts"),
                       F.count(F.lit(1)).alias("n_events"), *counts))
     order = Window.partitionBy("visitor_id").orderBy("first_ts", "last_ts")

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from cartflow.operators import decode, dedup, metrics, mining, serving, sessions
 from cartflow.plans.batch_refresh import refresh_batch_views
-from cartflow.schema import LEGACY_ARCHIVE_PARTITIONED, LEGACY_ARCHIVE_ROW, SEED_EVENT
+from cartflow.schema import ARCHIVED_EVENT, LEGACY_ARCHIVE_PARTITIONED, LEGACY_ARCHIVE_ROW, SEED_EVENT
 from cartflow.session import new_run_dir
 from cartflow.sources import archive, topic
 from cartflow.sources.tables import read_table, spread, stream_table, table_path
@@ -44,9 +44,8 @@ def topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The exported topic as a stream, each micro-batch spread before decoding."""
-    return topic.file_records_stream(spark, table_path(tables_dir, EVENT_MESSAGES),
-                                     spread_to=spark.sparkContext.defaultParallelism)
+    """The exported topic as a stream, in the splits of its files."""
+    return topic.file_records_stream(spark, table_path(tables_dir, EVENT_MESSAGES))
 
 
 def data_time(events: DataFrame) -> Column:
@@ -285,7 +284,7 @@ def _sink(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
     run = new_run_dir(spark, name)
     q = pipelines.start_parquet_sink(rows, f"{run}/out", f"{run}/checkpoint", None)
     q.awaitTermination()
-    return spark.read.parquet(f"{run}/out")
+    return spark.read.schema(rows.schema).parquet(f"{run}/out")
 
 
 def stream_source(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -303,7 +302,7 @@ def stream_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
                                      f"{run}/checkpoints/quarantine", None),
     ]
     pipelines.run_until_done(queries)
-    return spark.read.parquet(f"{run}/events")
+    return spark.read.schema(valid.schema).parquet(f"{run}/events")
 
 
 def stream_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -351,7 +350,7 @@ def archive_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     paths = jobs.ArchivePaths(f"{run}/archive", f"{run}/quarantine", f"{run}/checkpoints")
     pipelines.run_until_done(jobs.start_archive_job(spark, topic_stream(spark, tables_dir),
                                                     paths, trigger=None))
-    return spark.read.parquet(paths.archive)
+    return spark.read.schema(ARCHIVED_EVENT).parquet(paths.archive)
 
 
 def live_views_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -366,7 +365,6 @@ def live_views_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rate_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "rate_backfill")
     store = run_store(spark, run)
-    staging = ViewStore(spark, f"{run}/staging", database=store.database + "_staging")
     stream = stream_table(spark, tables_dir, SHOP_EVENTS, LEGACY_ARCHIVE_ROW)
-    jobs.backfill_rate_view(spark, stream, store, staging, f"{run}/checkpoint")
+    jobs.backfill_rate_view(spark, stream, store, f"{run}/checkpoint")
     return store.read("event_rate")

@@ -11,19 +11,17 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
 from cartflow.functions.columns import utc_date, utc_midnight
 from cartflow.schema import LEGACY_ARCHIVE_PARTITIONED
+from cartflow.sources import fs
 
 PARTITION_COLUMN = "event_date"
 
-# Partitions whose file plan is broadcast to the rewrite; one row per date,
-# so a year of days is a few hundred rows.
-_MAX_BROADCAST_PARTITIONS = 100_000
 _ADD_PARTITIONS_PER_STATEMENT = 500
 
 
@@ -64,6 +62,15 @@ def write_archive(rows: DataFrame, path: str, ts_col: str = "timestamp",
      .partitionBy(PARTITION_COLUMN).parquet(path))
 
 
+def append_archive(rows: DataFrame, table: str, ts_col: str = "timestamp") -> None:
+    """Append rows to a registered archive, each to the current folder of its date.
+
+    Use this instead of :func:`write_archive` once an archive has been
+    compacted: the dates' folders have moved, and readers follow the table.
+    """
+    with_event_date(rows, ts_col).select(*rows.sparkSession.table(table).columns).write.insertInto(table)
+
+
 def read_archive(spark: SparkSession, path: str,
                  schema: StructType = LEGACY_ARCHIVE_PARTITIONED) -> DataFrame:
     """Scan the archive at ``path`` with a fixed schema (no footer inference)."""
@@ -78,14 +85,29 @@ def register_archive(spark: SparkSession, table: str, path: str,
                      schema: StructType = LEGACY_ARCHIVE_PARTITIONED) -> DataFrame:
     """Register the archive at ``path`` as a partitioned catalog table.
 
-    Existing date folders are added as partitions. Returns the table.
+    Date folders without a partition are added. Dates that are registered keep
+    their folder, which compaction may have moved. Returns the table.
     """
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({_ddl(schema)}) USING parquet "
               f"PARTITIONED BY ({PARTITION_COLUMN}) LOCATION '{path}'")
-    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    folders = {n.split("=", 1)[1]: n for n in fs.list_dirs(spark, path) if n.startswith(f"{PARTITION_COLUMN}=")}
+    known = _registered_partitions(spark, table)
+    _add_partitions(spark, table, [(value, f"{path.rstrip('/')}/{n}") for text, n in folders.items()
+                                   if (value := _partition_value(text)) not in known])
     return spark.table(table)
 
 
+def _partition_value(text: str) -> dt.date | None:
+    return None if text == "__HIVE_DEFAULT_PARTITION__" else dt.date.fromisoformat(text)
+
+
+def _add_partitions(spark: SparkSession, table: str, places: list[tuple]) -> None:
+    """Register (date, folder) pairs, many per statement."""
+    added = [f"PARTITION ({_partition_spec(value)}) LOCATION '{folder}'" for value, folder in places]
+    for start in range(0, len(added), _ADD_PARTITIONS_PER_STATEMENT):
+        spark.sql(f"ALTER TABLE {table} ADD {' '.join(added[start:start + _ADD_PARTITIONS_PER_STATEMENT])}")
+
+
 def scan_day(archive: DataFrame, day: dt.date, ts_col: str = "timestamp") -> DataFrame:
     """Rows whose time falls on UTC ``day``, reading only that day's partition.
 
@@ -114,21 +136,30 @@ def _partition_spec(value) -> str:
 
 
 def _registered_partitions(spark: SparkSession, table: str) -> set:
-    values = set()
-    for (spec,) in spark.sql(f"SHOW PARTITIONS {table}").collect():
-        text = spec.split("=", 1)[1]
-        values.add(None if text == "__HIVE_DEFAULT_PARTITION__" else dt.date.fromisoformat(text))
-    return values
+    return {_partition_value(spec.split("=", 1)[1]) for (spec,) in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+
+
+def _files_by_date(spark: SparkSession, table: str) -> dict:
+    """The files that make up each date of the table right now."""
+    found: dict = {}
+    if spark.catalog.tableExists(table):
+        spark.catalog.refreshTable(table)
+        for file in spark.table(table).inputFiles():
+            text = file.rsplit(f"{PARTITION_COLUMN}=", 1)[1].split("/", 1)[0]
+            found.setdefault(_partition_value(text), set()).add(file)
+    return found
 
 
 @dataclass
 class Compaction:
     """What a compaction rewrote: the partition values (``None`` for the null
     date) and the partition folders readers no longer use, which a retention
-    job may remove once running readers have finished."""
+    job may remove once running readers have finished. ``changed`` are the dates
+    that got new files meanwhile; they stay as they are until the next run."""
 
     dates: list
     superseded: list[str]
+    changed: list = field(default_factory=list)
 
 
 def _partition_location(spark: SparkSession, table: str, spec: str) -> str:
@@ -147,7 +178,9 @@ def compact_archive(spark: SparkSession, table: str, rewrite_root: str,
     committed are used. ``dates`` limits the rewrite, for example to closed
     days. One Spark job rewrites every chosen partition: each date gets
     ``ceil(rows / target_rows_per_file)`` output files, so a hot date is
-    split over many tasks instead of landing in one. The new files go to a
+    split over many tasks instead of landing in one, whether its rows differ or
+    not. A date of the table that gets new files during the rewrite is left
+    alone, so that no appended row is lost. The new files go to a
     fresh folder below ``rewrite_root``; then each partition's catalog
     location is set to its new folder in one ``ALTER TABLE`` statement, so a
     reader of the table sees either all old or all new files of a partition.
@@ -163,6 +196,7 @@ def compact_archive(spark: SparkSession, table: str, rewrite_root: str,
         if None in dates:
             keep = keep | F.col(PARTITION_COLUMN).isNull()
         rows = rows.where(keep)
+    before = _files_by_date(spark, table)
     data_cols = [c for c in rows.columns if c != PARTITION_COLUMN]
     plan = (rows.groupBy(PARTITION_COLUMN).count()
             .select(F.col(PARTITION_COLUMN).alias("_date"),
@@ -171,15 +205,12 @@ def compact_archive(spark: SparkSession, table: str, rewrite_root: str,
             .persist())
     try:
         n_dates = plan.count()
-        if n_dates > _MAX_BROADCAST_PARTITIONS:
-            raise ValueError(f"more than {_MAX_BROADCAST_PARTITIONS} date partitions; "
-                             "compact in date ranges")
         if n_dates == 0:
             return Compaction([], [])
         found = [r["_date"] for r in plan.select("_date").collect()]
         total_files = plan.agg(F.sum("_files")).first()[0]
-        bucketed = (rows.join(F.broadcast(plan), rows[PARTITION_COLUMN].eqNullSafe(plan["_date"]))
-                    .withColumn("_bucket", F.pmod(F.xxhash64(*data_cols), F.col("_files")))
+        bucketed = (rows.join(plan, rows[PARTITION_COLUMN].eqNullSafe(plan["_date"]))
+                    .withColumn("_bucket", F.pmod(F.monotonically_increasing_id(), F.col("_files")))
                     .repartition(int(total_files), PARTITION_COLUMN, "_bucket")
                     .select(*data_cols, PARTITION_COLUMN))
         target = f"{rewrite_root.rstrip('/')}/{uuid.uuid4().hex[:12]}"
@@ -192,6 +223,9 @@ def compact_archive(spark: SparkSession, table: str, rewrite_root: str,
                   f"PARTITIONED BY ({PARTITION_COLUMN}) LOCATION '{target}'")
     registered = _registered_partitions(spark, table)
     superseded, added = [], []
+    now = _files_by_date(spark, table) if source is None else before
+    changed = [value for value in found if now.get(value) != before.get(value)]
+    found = [value for value in found if value not in changed]
     for value in found:
         folder = "__HIVE_DEFAULT_PARTITION__" if value is None else value.isoformat()
         location = f"{target}/{PARTITION_COLUMN}={folder}"
@@ -200,11 +234,7 @@ def compact_archive(spark: SparkSession, table: str, rewrite_root: str,
             superseded.append(_partition_location(spark, table, spec))
             spark.sql(f"ALTER TABLE {table} PARTITION ({spec}) SET LOCATION '{location}'")
         else:
-            added.append(f"PARTITION ({spec}) LOCATION '{location}'")
-    # New partitions are registered many per statement: one catalog call per
-    # chunk instead of one per date on a first compaction of a long archive.
-    for start in range(0, len(added), _ADD_PARTITIONS_PER_STATEMENT):
-        chunk = " ".join(added[start:start + _ADD_PARTITIONS_PER_STATEMENT])
-        spark.sql(f"ALTER TABLE {table} ADD {chunk}")
+            added.append((value, location))
+    _add_partitions(spark, table, added)
     spark.sql(f"REFRESH TABLE {table}")
-    return Compaction(found, superseded)
+    return Compaction(found, superseded, changed)

@@ -27,7 +27,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from cartflow.schema import VIEWS, ViewSpec
@@ -131,9 +131,14 @@ class ViewStore:
     def replace(self, view: str, rows: DataFrame) -> int:
         """Replace the whole view with ``rows``; returns the row count.
 
-        Raises :class:`ViewKeyError`, leaving the view unchanged, when the
-        rows hold a null or repeated key.
+        The rows also stand for every batch logged so far. Raises
+        :class:`ViewKeyError`, leaving the view unchanged, when the rows hold
+        a null or repeated key.
         """
+        return self._publish(view, rows, self._top_batch(view))
+
+    def _publish(self, view: str, rows: DataFrame, mark: int | None) -> int:
+        """Publish ``rows`` as the view's state after batch ``mark`` of its log."""
         spec = VIEWS[view]
         version = self._new_version_dir(view)
         conform(rows, spec).write.mode("errorifexists").parquet(version)
@@ -147,13 +152,27 @@ class ViewStore:
             self.spark.sql(f"REFRESH TABLE {self.table(view)}")
         else:
             self._register(spec, version)
+        if mark is not None:
+            self.spark.sql(f"ALTER TABLE {self.table(view)} SET TBLPROPERTIES "
+                           f"('{_HIGH_WATER}' = '{int(mark)}')")
         fs.touch(self.spark, f"{version}/{_PUBLISHED}")
         return n
 
     def read(self, view: str) -> DataFrame:
+        """The view's current rows: the published ones, updated by any batches logged since."""
+        return self.resolve(view) if self.has_log(view) else self._published(view)
+
+    def _published(self, view: str) -> DataFrame:
         self.ensure(view)
         return self.spark.table(self.table(view))
 
+    def has_log(self, view: str) -> bool:
+        return bool(fs.list_dirs(self.spark, self._log_dir(view)))
+
+    def _top_batch(self, view: str) -> int | None:
+        """The highest batch id in the view's log, if it has one."""
+        return self.log(view).agg(F.max("batch_id")).first()[0] if self.has_log(view) else None
+
     # -- per-batch log ---------------------------------------------------
 
     def _log_dir(self, view: str) -> str:
@@ -181,18 +200,6 @@ class ViewStore:
         logged.write.mode("errorifexists").parquet(folder)
         return folder
 
-    def logged_rows(self, view: str, folder: str) -> DataFrame:
-        """The rows of one logged folder, as :meth:`write_batch` returned it."""
-        return self.spark.read.schema(self._log_schema(view)).parquet(folder)
-
-    def previous_batch(self, view: str, batch_id: int) -> DataFrame | None:
-        """The rows of the latest attempt of the latest batch before ``batch_id``."""
-        earlier = [n for n in fs.list_dirs(self.spark, self._log_dir(view))
-                   if n.startswith("batch-") and int(n.split("-")[1]) < int(batch_id)]
-        if not earlier:
-            return None
-        return self.logged_rows(view, f"{self._log_dir(view)}/{max(earlier)}")
-
     def import_log(self, view: str, rows: DataFrame, batch_col: str = "batch_id") -> None:
         """Load an existing upsert log (rows with a batch id column) in one job.
 
@@ -216,8 +223,8 @@ class ViewStore:
         ``written_since_ms`` (epoch milliseconds), only folders written since
         then, such as the last five minutes of snapshots a dashboard shows.
         Folders are picked by name, so older ones are not even listed for
-        files. Plan: a window per batch id; a batch holds one micro-batch's
-        output, so no window partition grows with the log.
+        files, and so is the latest attempt of each batch. Only imported logs,
+        whose folders hold many batches, need an aggregate per batch id and a join.
         """
         schema = self._log_schema(view)
         base = self._log_dir(view)
@@ -225,15 +232,18 @@ class ViewStore:
                    if (after is None or not n.startswith("batch-")
                        or int(n.split("-")[1]) > after)
                    and (written_since_ms is None or _written_ms(n) >= written_since_ms)]
+        newest = {n.split("-")[1]: n for n in sorted(folders) if n.startswith("batch-")}
+        imports = [n for n in folders if not n.startswith("batch-")]
+        folders = [*newest.values(), *imports]
         if not folders:
             return self.spark.createDataFrame([], schema).drop("attempt")
         rows = self.spark.read.schema(schema).parquet(*[f"{base}/{n}" for n in folders])
         if after is not None:
             rows = rows.where(F.col("batch_id") > F.lit(after))
-        latest = F.max("attempt").over(Window.partitionBy("batch_id"))
-        return (rows.withColumn("_latest", latest)
-                .where(F.col("attempt") == F.col("_latest"))
-                .drop("attempt", "_latest"))
+        if imports:
+            latest = rows.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+            rows = rows.join(latest, ["batch_id", "attempt"], "left_semi").select(*schema.names)
+        return rows.drop("attempt")
 
     def superseded(self, view: str) -> list[str]:
         """Folders no reader of ``view`` uses any more, for a retention job.
@@ -280,9 +290,10 @@ class ViewStore:
         spec = VIEWS[view]
         hw = self.high_water(view)
         newer = self.log(view, after=hw)
-        if hw is None:
+        if hw is None and not self.spark.catalog.tableExists(self.table(view)):
             return newer.limit(0), newer
-        published = self.read(view).withColumn("batch_id", F.lit(hw).cast("long"))
+        hw = -1 if hw is None else hw  # published before anything was logged
+        published = self._published(view).withColumn("batch_id", F.lit(hw).cast("long"))
         return published.select(*spec.schema.names, "batch_id"), newer
 
     def resolve(self, view: str) -> DataFrame:
@@ -307,9 +318,5 @@ class ViewStore:
         spec = VIEWS[view]
         published, newer = self._current_rows(view)
         top = newer.agg(F.max("batch_id")).first()[0]
-        n = self.replace(view, latest_by_batch(published.unionByName(newer), spec.key,
-                                               spec.schema.names))
-        if top is not None:
-            self.spark.sql(f"ALTER TABLE {self.table(view)} SET TBLPROPERTIES "
-                           f"('{_HIGH_WATER}' = '{int(top)}')")
-        return n
+        return self._publish(view, latest_by_batch(published.unionByName(newer), spec.key,
+                                                   spec.schema.names), top)

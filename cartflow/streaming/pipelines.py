@@ -81,39 +81,29 @@ def snapshot_rows(totals: DataFrame, batch_id: int,
         F.current_timestamp().alias("snapshot_ts"))
 
 
-def _same_rows(a: DataFrame, b: DataFrame) -> bool:
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
-
-
 def start_snapshot_sink(totals: DataFrame, store: ViewStore, checkpoint: str,
                         trigger: str | None, view: str = "event_total_snapshots",
                         name: str | None = None) -> StreamingQuery:
     """Append each micro-batch's complete totals to the snapshot view.
 
-    A batch whose totals equal the previous snapshot's (such as the no-data
-    batch Spark runs to advance the watermark) appends nothing, so each
-    snapshot records a change. The comparison runs in Spark on the two
-    small totals tables.
+    Every batch with records adds a snapshot, even if no total changed. The
+    batches that Spark runs without data, to advance the watermark, are
+    turned off for this query.
     """
-    last: dict[str, DataFrame] = {}
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        current = batch.select("event", F.col("event_count").cast("long"))
-        # Only the first batch after a start lists the log; later ones
-        # compare with the snapshot this query wrote last.
-        previous = last.get("rows")
-        if previous is None:
-            previous = store.previous_batch(view, batch_id)
-        if previous is not None and _same_rows(previous.select("event", "event_count"), current):
-            return
-        folder = store.write_batch(view, snapshot_rows(batch, batch_id, view), batch_id)
-        last["rows"] = store.logged_rows(view, folder)
+        store.write_batch(view, snapshot_rows(batch, batch_id, view), batch_id)
 
     writer = (totals.writeStream.outputMode("complete").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
     if name:
         writer = writer.queryName(name)
-    return with_trigger(writer, trigger).start()
+    conf, key = totals.sparkSession.conf, "spark.sql.streaming.noDataMicroBatches.enabled"
+    before = conf.get(key)
+    conf.set(key, "false")  # the query copies the settings as it starts
+    try:
+        return with_trigger(writer, trigger).start()
+    finally:
+        conf.set(key, before)
 
 
 def run_until_done(queries: list[StreamingQuery], poll_seconds: int = 5) -> None:
@@ -125,6 +115,9 @@ def run_until_done(queries: list[StreamingQuery], poll_seconds: int = 5) -> None
                     raise q.exception()
             active = [q for q in queries if q.isActive]
             if not active:
+                for q in queries:  # one may have failed since it was looked at
+                    if q.exception() is not None:
+                        raise q.exception()
                 return
             active[0].awaitTermination(poll_seconds)
     except Exception:

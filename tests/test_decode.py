@@ -124,3 +124,24 @@ def test_publish_then_decode_gives_back_the_rows(spark, data_dir):
         F.col("timestamp"))
     assert back.exceptAll(expected).count() == 0 and expected.exceptAll(back).count() == 0
     assert decoded.where(~F.col("valid")).count() == seed.where(F.col("itemid").isNull()).count()
+
+
+@pytest.mark.parametrize("payload", [
+    # Made-up malformed payloads.
+    "{'itemid':'7','visitorid':'42','event':'view','timestamp':1704067200000}",
+    json.dumps(BASE) + ',{"_end":"1"}] junk',
+    json.dumps({**BASE, "timestamp": "1704067200000\n"}),
+    json.dumps({**BASE, "timestamp": "17040672000000000000000000"}),
+])
+def test_malformed_payloads_are_rejected(spark, payload):
+    assert not _decode_one(spark, payload).valid
+
+
+def test_long_digit_strings_in_range_are_times(spark):
+    assert _decode_one(spark, json.dumps({**BASE, "timestamp": "0001704067200000"})).event_ts == T0
+
+
+@pytest.mark.parametrize("text, want", [("4", 4), ("4.0", 4), (" 4", None), ("1e3", None), ("4.5", None), ("4\n", None)])
+def test_purchase_ids_are_digits(spark, text, want):
+    row = _decode_one(spark, json.dumps({**BASE, "transactionid": text}))
+    assert row.valid and row.transaction_id == want

@@ -82,3 +82,9 @@ def test_hot_visitor_time_key_collapses_before_the_shuffle(spark):
                                   "n_view", "n_addtocart", "n_transaction"))
     assert got == expected
     assert ("bot", 3000) in {(r[0], r[3]) for r in got}
+
+
+def test_an_exact_gap_splits_within_one_bucket_too(spark):
+    events = spark.sql("""SELECT 'v' visitor_id, 'i' item_id, 'view' event, timestamp '2024-05-01 10:05:00' event_ts
+                          UNION ALL SELECT 'v', 'i', 'view', timestamp '2024-05-01 10:35:00'""")
+    assert visitor_sessions(events).count() == visitor_sessions(events, bucket="1 minute").count() == 2

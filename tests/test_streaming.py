@@ -14,8 +14,9 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
+from cartflow.operators import serving
 from cartflow.operators.metrics import event_rate, event_totals
-from cartflow.schema import TOPIC_RECORD
+from cartflow.schema import LEGACY_ARCHIVE_ROW, TOPIC_RECORD
 from cartflow.session import new_run_dir
 from cartflow.sources.topic import file_records_stream
 from cartflow.sources.views import ViewStore
@@ -136,3 +137,47 @@ def test_live_views_feed_snapshots_and_rate(spark, run):
     assert snaps.select("id").distinct().count() == snaps.count()
     rate = {r.n_view for r in store.resolve("event_rate").collect()}
     assert rate == {3, 1}
+
+
+def test_a_new_checkpoint_on_logged_views_is_refused(spark, run):
+    _drop_batch(spark, f"{run}/topic", 0, SCRIPT[0])
+    store = _store(spark, run)
+    start = lambda name: pipelines.run_until_done(jobs.start_live_views(
+        spark, _stream(spark, f"{run}/topic"), store, f"{run}/{name}", totals_trigger=None, rate_trigger=None))
+    start("first")
+    for _ in range(2):  # before and after compaction
+        with pytest.raises(jobs.CheckpointMismatch):
+            start("second")
+        store.compact("event_rate")
+    start("first")
+    assert [r.n_view for r in store.read("event_rate").collect()] == [2]
+
+
+def test_dashboard_reads_the_live_views(spark, run):
+    # The second batch only repeats an event, so no total changes.
+    for i, rows in enumerate([[("a", 100), ("b", 105)], [("a", 100)]]):
+        _drop_batch(spark, f"{run}/topic", i, rows)
+    store = _store(spark, run)
+    pipelines.run_until_done(jobs.start_live_views(
+        spark, _stream(spark, f"{run}/topic"), store, f"{run}/live", totals_trigger=None, rate_trigger=None))
+    snapshots = store.read("event_total_snapshots")
+    assert [r.event_count for r in serving.total_history(snapshots).collect()] == [2, 2]
+    assert [(r.event, r.event_count) for r in serving.latest_totals(snapshots).collect()] == [("view", 2)]
+    assert [r.n_view for r in serving.rate_series(store.read("event_rate")).collect()] == [2]
+
+
+def test_a_backfill_replaces_everything_logged(spark, run):
+    store = _store(spark, run)
+    windows = lambda n: spark.sql(f"SELECT timestamp '2024-05-01 10:00:00' window_start, timestamp '2024-05-01 10:00:10' window_end,"
+                                  f" {n}L n_view, 0L n_addtocart, 0L n_transaction")
+    store.write_batch("event_rate", windows(9), 7)
+    spark.sql("SELECT 'i' itemid, 'v' visitorid, 'view' event, cast(null as double) transactionid,"
+              " timestamp '2024-05-01 10:00:03' timestamp").write.parquet(f"{run}/archive")
+    stream = spark.readStream.schema(LEGACY_ARCHIVE_ROW).parquet(f"{run}/archive")
+    jobs.backfill_rate_view(spark, stream, store, f"{run}/backfill")
+    current = lambda: [r.n_view for r in store.resolve("event_rate").collect()]
+    assert current() == [1]
+    store.compact("event_rate")
+    assert current() == [1]
+    store.write_batch("event_rate", windows(5), 8)
+    assert current() == [5]

@@ -191,3 +191,30 @@ def test_recent_log_reads_and_superseded_folders(spark, store):
     stale = store.superseded("event_rate")
     assert sum("/v-" in p for p in stale) == 1
     assert sum("batch-" in p for p in stale) == 3
+
+
+def test_appends_and_compaction_lose_nothing(spark, monkeypatch):
+    run = new_run_dir(spark, "appends")
+    path, table = f"{run}/archive", "appends_" + run.rsplit("-", 1)[-1]
+    # Identical rows, as messages that could not be decoded leave them.
+    rows = lambda n: spark.range(n).selectExpr("cast(null as string) itemid", "'v' visitorid", "'view' event",
+                                               "cast(null as double) transactionid", "timestamp '2024-05-01 10:00:00' timestamp")
+    archive.write_archive(rows(1000), path)
+    archive.register_archive(spark, table, path)
+    archive.compact_archive(spark, table, f"{run}/one", target_rows_per_file=100)
+    assert len(spark.table(table).inputFiles()) >= 5
+    archive.append_archive(rows(7), table)
+    assert archive.register_archive(spark, table, path).count() == 1007
+
+    seen = archive._files_by_date
+
+    def and_append(*args):
+        found = seen(*args)
+        monkeypatch.setattr(archive, "_files_by_date", seen)
+        archive.append_archive(rows(5), table)
+        return found
+    monkeypatch.setattr(archive, "_files_by_date", and_append)
+    assert archive.compact_archive(spark, table, f"{run}/two").changed == [dt.date(2024, 5, 1)]
+    assert spark.table(table).count() == 1012
+    archive.compact_archive(spark, table, f"{run}/three")
+    assert spark.table(table).count() == 1012 and len(spark.table(table).inputFiles()) == 1
