@@ -48,16 +48,6 @@ def topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topic.file_records_stream(spark, table_path(tables_dir, EVENT_MESSAGES))
 
 
-def data_time(events: DataFrame) -> Column:
-    """The latest event time of the input, as a scalar subquery.
-
-    Reports stamp the funnel with it instead of the wall clock, so a rerun
-    over the same archive gives the same row. Empty input falls back to the
-    run time.
-    """
-    return F.coalesce(events.agg(F.max("event_ts")).scalar(), F.current_timestamp())
-
-
 def run_store(spark: SparkSession, run_dir: str) -> ViewStore:
     """A view store of its own for one run, in a catalog database of its own."""
     return ViewStore(spark, f"{run_dir}/views", database=f"cartflow_{uuid.uuid4().hex[:12]}")
@@ -85,8 +75,10 @@ def top_abandoned(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.top_abandoned(cart_abandonment(spark, tables_dir))
 
 
-def conversion_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return metrics.conversion_funnel(archive_events(spark, tables_dir), as_of=metrics.LATEST_EVENT)
+def conversion_funnel(spark: SparkSession, tables_dir: str,
+                      as_of: Column | str | None = None) -> DataFrame:
+    """The event funnel, stamped with ``as_of`` (default: the run time)."""
+    return metrics.conversion_funnel(archive_events(spark, tables_dir), as_of)
 
 
 def visitor_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -230,7 +222,7 @@ def view_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 def batch_views_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = run_store(spark, new_run_dir(spark, "batch_views"))
     events = archive_events(spark, tables_dir)
-    return refresh_batch_views(events, store, as_of=data_time(events))
+    return refresh_batch_views(events, store)
 
 
 def _snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -47,7 +47,7 @@ def test_baskets_push_the_purchase_filter_to_the_scan(spark, folder):
 def test_funnel_scans_one_column_once(spark, folder):
     plan = plan_of(reports.conversion_funnel(spark, folder))
     assert plan.count("FileScan") == 1
-    assert "ReadSchema: struct<event:string,timestamp:timestamp>" in plan
+    assert "ReadSchema: struct<event:string>" in plan
 
 
 def test_collisions_pre_aggregate_before_shuffling(spark, folder):
