@@ -607,3 +607,36 @@ SELECT batch_ts, n_view, n_addtocart, n_transaction,
          AS view_to_transaction_rate
 FROM c
 """
+
+
+def open_carts(events: DataFrame) -> DataFrame:
+    """The items that visitors carted and have not bought since, for reminder mails.
+
+    One row per visitor and item whose latest cart event has no purchase at
+    or after it. Rows without a visitor, item or time are left out. One
+    aggregate with a partial step, so a hot item or visitor is reduced first.
+    """
+    latest = lambda event: F.max(F.when(F.col("event") == event, F.col("event_ts")))
+    return (events.where(F.col("visitor_id").isNotNull() & F.col("item_id").isNotNull()
+                         & F.col("event_ts").isNotNull() & F.col("event").isin("addtocart", "transaction"))
+            .groupBy("visitor_id", "item_id")
+            .agg(latest("addtocart").alias("carted_at"), latest("transaction").alias("_bought"))
+            .where(F.col("carted_at").isNotNull()
+                   & (F.col("_bought").isNull() | (F.col("_bought") < F.col("carted_at"))))
+            .drop("_bought"))
+
+
+# Reference SQL (DuckDB): cart events without a later purchase, latest first.
+OPEN_CARTS_SQL = """
+WITH carted AS (
+  SELECT visitorid, itemid, max("timestamp") AS carted_at
+  FROM shop_events
+  WHERE event = 'addtocart' AND visitorid IS NOT NULL AND itemid IS NOT NULL
+  GROUP BY visitorid, itemid)
+SELECT visitorid AS visitor_id, itemid AS item_id, carted_at
+FROM carted AS c
+WHERE carted_at IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM shop_events AS b
+  WHERE b.event = 'transaction' AND b.visitorid = c.visitorid
+    AND b.itemid = c.itemid AND b."timestamp" >= c.carted_at)
+"""

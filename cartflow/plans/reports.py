@@ -67,6 +67,10 @@ def item_event_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.item_event_matrix(archive_events(spark, tables_dir))
 
 
+def open_carts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.open_carts(archive_events(spark, tables_dir))
+
+
 def cart_abandonment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.cart_abandonment(archive_events(spark, tables_dir))
 
