@@ -2,6 +2,8 @@
 
 Jobs:
   archive        stream topic records into the deduplicated event archive
+  recover-archive  replay the topic after a lost checkpoint, adding what the archive lacks
+  merged-totals  add up the event totals of the archive and, from a cutoff on, of the topic
   live-views     feed the running-totals snapshots and the event-rate view
   batch-views    refresh the five batch serving views from the archive
   compact        rewrite an archive table's date partitions into fewer files
@@ -18,6 +20,7 @@ storage every executor can reach.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import sys
 
 from cartflow.session import build_session
@@ -53,12 +56,25 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m cartflow")
     jobs_ = parser.add_subparsers(dest="job", required=True)
 
-    p = jobs_.add_parser("archive")
+    for name in ("archive", "recover-archive"):
+        p = jobs_.add_parser(name)
+        _add_topic_args(p)
+        p.add_argument("--archive", required=True)
+        p.add_argument("--quarantine", required=True)
+        p.add_argument("--checkpoints", required=True)
+        p.add_argument("--trigger", default="30 seconds")
+    p.add_argument("--archived", required=True, help="the archive whose checkpoint was lost; the others are new folders")
+    p.set_defaults(starting_offsets="earliest")
+
+    p = jobs_.add_parser("merged-totals")
     _add_topic_args(p)
+    p.set_defaults(starting_offsets="earliest")
     p.add_argument("--archive", required=True)
-    p.add_argument("--quarantine", required=True)
-    p.add_argument("--checkpoints", required=True)
-    p.add_argument("--trigger", default="30 seconds")
+    p.add_argument("--views", required=True)
+    p.add_argument("--database", default="serving")
+    p.add_argument("--checkpoint", required=True)
+    p.add_argument("--cutoff", required=True, type=dt.datetime.fromisoformat,
+                   help="first event time the topic counts for, such as 2024-05-15T00:00:00+00:00")
 
     p = jobs_.add_parser("live-views")
     _add_topic_args(p)
@@ -103,15 +119,24 @@ def main(argv: list[str] | None = None) -> int:
 
     args = parser.parse_args(argv)
     spark = build_session(f"cartflow-{args.job}", streaming=args.job in
-                          ("archive", "live-views", "backfill-rate"))
+                          ("archive", "recover-archive", "merged-totals", "live-views", "backfill-rate"))
 
-    if args.job == "archive":
+    if args.job in ("archive", "recover-archive"):
+        from cartflow.schema import ARCHIVED_EVENT
+        from cartflow.sources.archive import read_archive
         from cartflow.streaming import jobs, pipelines
         paths = jobs.ArchivePaths(args.archive, args.quarantine, args.checkpoints)
         trigger = None if args.once else args.trigger
-        queries = jobs.start_archive_job(spark, _records(spark, args), paths, trigger=trigger)
+        archived = read_archive(spark, args.archived, ARCHIVED_EVENT) if args.job == "recover-archive" else None
+        queries = jobs.start_archive_job(spark, _records(spark, args), paths, trigger=trigger, archived=archived)
         pipelines.run_until_done(queries)
         print(f"rows dropped as late: {pipelines.rows_dropped_as_late(queries[0])}")
+    elif args.job == "merged-totals":
+        from cartflow.sources.archive import as_events
+        from cartflow.sources.views import ViewStore
+        from cartflow.streaming import jobs
+        jobs.merge_totals(as_events(spark.read.parquet(args.archive)), _records(spark, args),
+                          ViewStore(spark, args.views, args.database), args.checkpoint, args.cutoff).show()
     elif args.job == "live-views":
         from cartflow.sources.views import ViewStore
         from cartflow.streaming import jobs, pipelines

@@ -44,6 +44,18 @@ def event_totals(events: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("event_count")))
 
 
+def merged_totals(batch: DataFrame, live: DataFrame) -> DataFrame:
+    """Event totals of the batch and the live layer, side by side and summed.
+
+    Both have ``event`` and ``event_count`` and must count different events.
+    """
+    count = lambda name: F.coalesce(F.col(name), F.lit(0)).cast("long").alias(name)
+    return (batch.withColumnRenamed("event_count", "batch_count")
+            .join(live.withColumnRenamed("event_count", "live_count"), "event", "full_outer")
+            .select("event", count("batch_count"), count("live_count"))
+            .withColumn("total_count", F.col("batch_count") + F.col("live_count")))
+
+
 def item_event_matrix(events: DataFrame,
                       types: tuple[str, ...] = ("addtocart", "transaction")) -> DataFrame:
     """One row per item with a zero-filled count column ``n_<type>`` per type."""

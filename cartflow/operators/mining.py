@@ -79,6 +79,9 @@ class BasketMiner:
     ``baskets`` has ``visitor_id`` and ``items`` (distinct ids). The basket
     count fixes the exact minimum count, which is handed to MLlib as a support
     half a basket below it, so float error cannot move MLlib's ceiling.
+
+    The itemsets are mined once and kept for the rules. Use the miner in a
+    ``with`` block, which releases what it keeps.
     """
 
     def __init__(self, baskets_df: DataFrame, min_support: float = 0.005,
@@ -97,12 +100,13 @@ class BasketMiner:
             if num_partitions:
                 fp = fp.setNumPartitions(num_partitions)
             self._model = fp.fit(self.baskets)
+            self._mined = self._model.freqItemsets.persist()
 
     def itemsets(self) -> DataFrame:
         """Every frequent itemset (singletons included), sorted, with freq and support."""
         if self._model is None:
             return self.spark.createDataFrame([], ITEMSET_SCHEMA)
-        return self._model.freqItemsets.select(
+        return self._mined.select(
             F.array_sort("items").alias("items"),
             F.col("freq").cast("long").alias("freq"),
             (F.col("freq") / F.lit(float(self.n_baskets))).alias("support"))
@@ -118,8 +122,16 @@ class BasketMiner:
             F.col("lift").cast("double"),
             F.col("support").cast("double"))
 
+    def __enter__(self) -> BasketMiner:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.close()
+
     def close(self) -> None:
         self.baskets.unpersist()
+        if self._model is not None:
+            self._mined.unpersist()
 
 
 def top_itemsets_text(itemsets: DataFrame, n: int = 10) -> DataFrame:

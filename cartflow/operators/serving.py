@@ -64,6 +64,22 @@ def rate_series(rate_view: DataFrame) -> DataFrame:
             .orderBy("window_start"))
 
 
+def live_panels(snapshots: DataFrame, rate_view: DataFrame) -> DataFrame:
+    """What the dashboard shows of the live views, as one table.
+
+    Panel ``total`` has the latest running total of each known event type,
+    panel ``rate`` the count of each known type per window, zeros included.
+    """
+    totals = latest_totals(snapshots).select(
+        F.lit("total").alias("panel"), "event", F.lit(None).cast("timestamp").alias("window_start"),
+        "event_count")
+    counts = F.array(*[F.struct(F.lit(e).alias("event"), F.col(f"n_{e}").alias("event_count"))
+                       for e in KNOWN_EVENTS])
+    rates = (rate_series(rate_view).select("window_start", F.inline(counts))
+             .select(F.lit("rate").alias("panel"), "event", "window_start", "event_count"))
+    return totals.unionByName(rates)
+
+
 def leaderboard(top_items_view: DataFrame, event_type: str = "view") -> DataFrame:
     """The ranked items of one event type from the top-items view."""
     return (top_items_view.where(F.col("event") == F.lit(event_type))

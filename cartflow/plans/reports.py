@@ -11,11 +11,12 @@ session's shared checkpoint folder, and return what those sinks hold.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from cartflow.operators import decode, dedup, metrics, mining, serving, sessions
+from cartflow.operators import decode, dedup, metrics, mining, recommend, serving, sessions
 from cartflow.plans.batch_refresh import refresh_batch_views
 from cartflow.schema import ARCHIVED_EVENT, LEGACY_ARCHIVE_PARTITIONED, LEGACY_ARCHIVE_ROW, SEED_EVENT
 from cartflow.session import new_run_dir
@@ -157,14 +158,33 @@ def _miner(spark: SparkSession, tables_dir: str, min_support: float = 0.005,
     return mining.BasketMiner(baskets(spark, tables_dir), min_support, min_confidence)
 
 
+def _written(rows: DataFrame, name: str) -> DataFrame:
+    path = new_run_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def frequent_itemsets(spark: SparkSession, tables_dir: str,
                       min_support: float = 0.005) -> DataFrame:
-    return _miner(spark, tables_dir, min_support).itemsets()
+    with _miner(spark, tables_dir, min_support) as miner:
+        return _written(miner.itemsets(), "frequent_itemsets")
 
 
 def association_rules(spark: SparkSession, tables_dir: str, min_support: float = 0.005,
                       min_confidence: float = 0.2) -> DataFrame:
-    return _miner(spark, tables_dir, min_support, min_confidence).rules()
+    with _miner(spark, tables_dir, min_support, min_confidence) as miner:
+        return _written(miner.rules(), "association_rules")
+
+
+def basket_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What buyers of the same things also buy, per visitor with purchases."""
+    return recommend.from_rules(baskets(spark, tables_dir), association_rules(spark, tables_dir))
+
+
+def visitor_recommendations_job(spark: SparkSession, tables_dir: str,
+                                cutoff: dt.datetime = dt.datetime(2024, 5, 22, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Ten new items for every visitor, learned from the events before ``cutoff``."""
+    return recommend.for_visitors(archive_events(spark, tables_dir).where(F.col("event_ts") < F.lit(cutoff)))
 
 
 # --- decode -----------------------------------------------------------------
@@ -349,13 +369,32 @@ def archive_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(ARCHIVED_EVENT).parquet(paths.archive)
 
 
-def live_views_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = new_run_dir(spark, "live_views_job")
+def _live_views(spark: SparkSession, tables_dir: str, name: str) -> ViewStore:
+    """A store with both live views, fed with the whole topic."""
+    run = new_run_dir(spark, name)
     store = run_store(spark, run)
     pipelines.run_until_done(jobs.start_live_views(
         spark, topic_stream(spark, tables_dir), store, f"{run}/checkpoints",
         totals_trigger=None, rate_trigger=None))
-    return store.resolve("event_rate")
+    return store
+
+
+def live_views_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _live_views(spark, tables_dir, "live_views_job").resolve("event_rate")
+
+
+def live_dashboard_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the live job, then read the dashboard's live panels from its views."""
+    store = _live_views(spark, tables_dir, "live_dashboard_job")
+    return serving.live_panels(store.read("event_total_snapshots"), store.read("event_rate"))
+
+
+def merged_totals_job(spark: SparkSession, tables_dir: str,
+                      cutoff: dt.datetime = dt.datetime(2024, 5, 15, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Event totals from the archive up to ``cutoff`` and from the topic after it."""
+    run = new_run_dir(spark, "merged_totals_job")
+    return jobs.merge_totals(archive_events(spark, tables_dir), topic_stream(spark, tables_dir),
+                             run_store(spark, run), f"{run}/checkpoint", cutoff)
 
 
 def rate_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -117,3 +117,27 @@ def test_stream_source_and_decode_match_batch(spark, folder):
     valid = decode.valid_events(decode.decode_messages(records), keep=decode.POSITION_COLUMNS)
     got = reports.stream_decode(spark, folder)
     assert got.exceptAll(valid).count() == 0 and valid.exceptAll(got).count() == 0
+
+
+def test_dashboard_shows_the_live_views(spark, folder, keys):
+    rows = reports.live_dashboard_job(spark, folder).collect()
+    rate = [r for r in rows if r["panel"] == "rate"]
+    windows = keys.select("window_start").distinct().count()
+    assert len(rate) == 3 * windows and len({(r["event"], r["window_start"]) for r in rate}) == len(rate)
+    totals = {r["event"]: r["event_count"] for r in rows if r["panel"] == "total"}
+    for event in KNOWN_EVENTS:
+        lo, hi, _ = _bounds(keys, [], event).first()
+        assert lo <= totals.get(event, 0) <= hi
+        assert lo <= sum(r["event_count"] for r in rate if r["event"] == event) <= hi
+
+
+def test_merged_totals_count_each_event_in_one_layer(spark, folder, keys):
+    rows = {r["event"]: r for r in reports.merged_totals_job(spark, folder).collect()}
+    late = keys.where("event_ts >= '2024-05-15'")
+    assert sum(r["live_count"] for r in rows.values()) == late.count()
+    early = reports.archive_events(spark, folder).where("event_ts < '2024-05-15' and event is not null")
+    assert {e: r["batch_count"] for e, r in rows.items() if r["batch_count"]} == \
+        {r["event"]: r["count"] for r in early.groupBy("event").count().collect()}
+    for event, row in rows.items():
+        lo, hi, _ = _bounds(late, [], event).first()
+        assert lo <= row["live_count"] <= hi and row["total_count"] == row["live_count"] + row["batch_count"] > 0

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cartflow.operators import serving
 from cartflow.operators.metrics import event_rate, event_totals
-from cartflow.schema import LEGACY_ARCHIVE_ROW, TOPIC_RECORD
+from cartflow.schema import ARCHIVED_EVENT, LEGACY_ARCHIVE_ROW, TOPIC_RECORD
 from cartflow.session import new_run_dir
 from cartflow.sources.topic import file_records_stream
 from cartflow.sources.views import ViewStore
@@ -181,3 +181,24 @@ def test_a_backfill_replaces_everything_logged(spark, run):
     assert current() == [1]
     store.write_batch("event_rate", windows(5), 8)
     assert current() == [5]
+
+
+def test_recovery_adds_only_what_the_archive_lacks(spark):
+    run = new_run_dir(spark, "test_recovery")
+    folders = [jobs.ArchivePaths(*(f"{run}/{k}/{n}" for n in ("archive", "quarantine", "checkpoints"))) for k in range(3)]
+    topic = [(None, _payload(v, s), "t", 0, i, EPOCH, 0) for i, (v, s) in enumerate([("a", 100), ("b", 105), ("a", 100), ("c", 200)])]
+    spark.createDataFrame(topic[:2], TOPIC_RECORD).write.parquet(f"{run}/topic/1")
+    start = lambda paths, archived=None: pipelines.run_until_done(jobs.start_archive_job(
+        spark, file_records_stream(spark, f"{run}/topic/*"), paths, trigger=None, archived=archived))
+    read = lambda paths: spark.read.schema(ARCHIVED_EVENT).parquet(paths.archive)
+    visitors = lambda paths: sorted(r["visitor_id"] for r in read(paths).collect())
+    start(folders[0])
+    spark.createDataFrame(topic[2:], TOPIC_RECORD).write.parquet(f"{run}/topic/2")
+    start(folders[1], read(folders[0]))
+    assert (visitors(folders[0]), visitors(folders[1])) == (["a", "b"], ["c"])
+    start(folders[2], read(folders[0]).unionByName(read(folders[1])))
+    assert visitors(folders[2]) == []
+    later = (None, _payload("d", 300), "t", 0, 9, EPOCH, 0)
+    spark.createDataFrame([later], TOPIC_RECORD).write.parquet(f"{run}/topic/3")
+    start(folders[1])  # the job goes on from the new checkpoint
+    assert visitors(folders[1]) == ["c", "d"]
