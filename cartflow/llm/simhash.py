@@ -50,8 +50,12 @@ def fingerprints(docs: DataFrame, words: int = 3, keep: tuple[str, ...] = ("doc_
                      "fp bigint", list(keep))
 
 
-def _forest(fps: np.ndarray, bits: int) -> list[tuple[int, int]]:
-    """Edges that join the linked ones of ``fps`` without a circle."""
+def _stars(fps: np.ndarray, bits: int) -> list[tuple[int, int]]:
+    """Edges from the least of each linked set of ``fps`` to its others.
+
+    Sets that meet in several index entries so tend to share their centre.
+    """
+    fps = np.sort(fps)
     near = np.bitwise_count((fps[:, None] ^ fps).view(np.uint64)) <= bits
     todo, edges = np.ones(len(fps), bool), []
     for first in range(len(fps)):
@@ -63,17 +67,17 @@ def _forest(fps: np.ndarray, bits: int) -> list[tuple[int, int]]:
             new = np.flatnonzero(near[at] & todo)
             todo[new] = False
             stack += new.tolist()
-            edges += zip(repeat(int(fps[at])), fps[new].tolist())
+            edges += zip(repeat(int(fps[first])), fps[new].tolist())
     return edges
 
 
 def links(fps: DataFrame, bits: int = 3, block: int = BLOCK) -> DataFrame:
-    """Edges (a, b) that join exactly the fingerprints linked by at most ``bits`` bits.
+    """Edges (a, b) whose connected components are those of links of at most ``bits`` bits.
 
     ``fps`` has distinct values in ``fp``. An index entry that many
     fingerprints share is cut into blocks, and every two blocks are compared in
-    a task of their own. Each comparison returns a spanning forest, never all
-    pairs.
+    a task of their own. Each comparison returns one edge per fingerprint at most,
+    never all pairs.
     """
     parts = (bits + 1) // 2 or 1
     cuts = [(64 * i // parts, 64 * (i + 1) // parts) for i in range(parts)]
@@ -95,7 +99,7 @@ def links(fps: DataFrame, bits: int = 3, block: int = BLOCK) -> DataFrame:
         for batch in batches:
             lists = batch.column(0)
             values, ends = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_numpy()
-            edges = {e for start, end in zip(ends[:-1], ends[1:]) for e in _forest(values[start:end], bits)}
+            edges = {e for start, end in zip(ends[:-1], ends[1:]) for e in _stars(values[start:end], bits)}
             yield pa.RecordBatch.from_arrays(
                 [pa.array([e[i] for e in edges], pa.int64()) for i in (0, 1)], names=["a", "b"])
 
