@@ -246,6 +246,10 @@ def purchase_latency(events: DataFrame) -> DataFrame:
         (F.col("_max") / million).alias("max_seconds"))
 
 
+#: Visitors that may be broadcast: a few megabytes of ids.
+BROADCAST_VISITORS = 100_000
+
+
 def heavy_viewers(events: DataFrame, min_share: float = 0.005) -> DataFrame:
     """Visitors with at least ``min_share`` of all events and no cart or purchase.
 
@@ -254,13 +258,13 @@ def heavy_viewers(events: DataFrame, min_share: float = 0.005) -> DataFrame:
     the visitor's events over all events with a visitor.
 
     Plan: one aggregate per visitor with a map-side partial step (the heavy
-    visitors collapse inside each task), the total as a scalar subquery.
+    visitors collapse inside each task), and a plain count for the total.
     """
     per_visitor = (events.where(F.col("visitor_id").isNotNull())
                    .groupBy("visitor_id")
                    .agg(F.count(F.lit(1)).alias("n_events"),
                         *[_count_of(t).alias(f"n_{t}") for t in KNOWN_EVENTS]))
-    total = per_visitor.agg(F.sum("n_events")).scalar()
+    total = events.agg(F.count("visitor_id")).scalar()
     return (per_visitor
             .withColumn("share", F.col("n_events") / total)
             .where((F.col("share") >= F.lit(min_share))
@@ -272,13 +276,16 @@ def without_heavy_viewers(events: DataFrame, min_share: float = 0.005) -> DataFr
     """Events minus those of :func:`heavy_viewers`; rows without a visitor stay.
 
     At most ``1 / min_share`` visitors can each hold ``min_share`` of all
-    events (200 at the default), so the list has a proven size bound and is
-    broadcast to a left anti join: the events are never shuffled for it.
+    events (200 at the default). While that bound is at most
+    ``BROADCAST_VISITORS``, the list is broadcast to a left anti join, so the
+    events are not shuffled for it; beyond, Spark chooses the join.
     """
     if not 0 < min_share <= 1:
         raise ValueError("min_share must be in (0, 1]")
     heavy = heavy_viewers(events, min_share).select("visitor_id")
-    return events.join(F.broadcast(heavy), on="visitor_id", how="left_anti")
+    if 1 / min_share <= BROADCAST_VISITORS:
+        heavy = F.broadcast(heavy)
+    return events.join(heavy, on="visitor_id", how="left_anti")
 
 
 def clean_conversion_funnel(events: DataFrame, min_share: float = 0.005,
