@@ -1,11 +1,12 @@
 """Find passages of a benchmark's items in documents.
 
-Every window of a document that is as long as an item and shares a shingle with
-it is fingerprinted with SimHash. Windows and items whose fingerprints differ in
-at most ``RADIUS`` bits meet through a multi-index: cut into ``RADIUS + 1``
-blocks, two such fingerprints agree in at least one. What meets is then checked
-by exact weighted similarity. A window that shares no shingle with an item has
-similarity 0, so leaving it out loses nothing.
+Windows of a document that are as long as an item and share enough shingles with
+it are fingerprinted with SimHash, in whatever order the shingles stand. Windows
+and items whose fingerprints differ in at most ``RADIUS`` bits meet through a
+multi-index: cut into ``RADIUS + 1`` blocks, two such fingerprints agree in at
+least one. What meets is then checked by exact weighted similarity. Windows are
+left out only if they cannot reach ``SIMILARITY``, or if a neighbour that is kept
+is at least as similar.
 """
 
 from __future__ import annotations
@@ -51,6 +52,27 @@ def _blocks() -> Column:
         for i, (a, b) in enumerate(zip(cuts, cuts[1:])))))
 
 
+def _starts() -> Column:
+    """Where to cut windows for an item of ``size`` words whose shingles a text has at the places ``at``.
+
+    ``aligned`` has the starts at which a shingle stands as deep in the window as
+    in the item. They miss texts that hold the item's parts in another order.
+    In general, if a window's first shingle is not shared, the next window is at
+    least as similar; if its last one is not, the window before is. So a best
+    window starts at a shared shingle and either ends with one or has none just
+    before it, or it is the last window of the text.
+    """
+    final = F.greatest(F.col("length") - F.col("size"), F.lit(0))
+    last = lambda words: F.greatest(words - SHINGLE, F.lit(0))
+    span = last(F.least("length", "size"))
+    enough = F.ceil((span + last(F.col("size")) + 2) * (SIMILARITY / (1 + SIMILARITY)) - 1e-6).cast("int")
+    full = F.filter("at", lambda p, i: (p <= final) & (F.get("at", i + enough - 1) <= p + span))
+    heads = F.filter("at", lambda p, i: F.coalesce(F.get("at", i - 1) < p - 1, F.lit(True)))
+    ends = F.transform("at", lambda p: p - span)
+    return F.when(F.size("at") >= enough, F.array_union(
+        F.array_union("aligned", F.array(final)), F.array_intersect(full, F.array_union(heads, ends))))
+
+
 def row_key(docs: DataFrame) -> Column:
     """Identifies a row by id and text, so that rows that repeat an id are judged by their own text."""
     return F.xxhash64(docs["doc_id"], docs["text"])
@@ -75,10 +97,12 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     texts = docs.select(row_key(docs).alias("key"), "doc_id", "text")
     tokens = texts.select("key", _words(F.col("text")).alias("w")).withColumn("length", F.size("w"))
-    start = F.greatest(F.least(F.col("pos") - F.col("at"), F.col("length") - F.col("size")), F.lit(0))
+    start = F.greatest(F.least(F.col("pos") - F.col("depth"), F.col("length") - F.col("size")), F.lit(0))
     hits = _shingles(tokens, "key", "length").join(
-        small(items.select("h", "size", F.col("pos").alias("at"))), "h")
-    windows = stored(hits.select("key", "size", start.alias("start")).distinct(), "windows")
+        small(items.select("h", "item_id", "size", F.col("pos").alias("depth"))), "h")
+    places = hits.groupBy("key", "item_id", "length", "size").agg(
+        F.sort_array(F.collect_set("pos")).alias("at"), F.collect_set(start).alias("aligned"))
+    windows = stored(places.select("key", "size", F.explode(_starts()).alias("start")).distinct(), "windows")
 
     cut = (texts.join(small(stored(windows.groupBy("key").agg(F.collect_list(F.struct("size", "start")).alias("cuts")), "cuts")), "key")
            .select("key", "doc_id", "cuts", _words(F.col("text")).alias("all")).select("*", F.explode("cuts").alias("c"))

@@ -139,6 +139,27 @@ def test_windows_of_benchmark_items_are_found(make, spark):
     assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == {3, 4, 6, None}
 
 
+def test_benchmark_items_in_another_order_match_brute_force(make, spark):
+    def similarity(a: list[str], b: list[str]) -> float:
+        a, b = (Counter(zip(*(t[i:] for i in range(5)))) for t in (a, b))
+        return (a & b).total() / (a | b).total()
+
+    bench = {i: words(200 + i, n).split() for i, n in enumerate((59, 80, 101, 200))}
+    rows = []
+    for i, w in bench.items():
+        half, third = len(w) // 2, len(w) // 3
+        for parts in ((w[half:], w[:half]), (w[2 * third:], w[third:2 * third], w[:third]), (w[half:], ["new"] * 3, w[:half]), (w[third:], w[:third - 4]), (w[1:],)):
+            for before, after in ((70, 300), (0, 40), (90, 0)):
+                text = [*words(len(rows), before).split(), *sum(parts, []), *words(len(rows) + 500, after).split()]
+                rows.append((len(rows), " ".join(text), "a"))
+    found = {(r["doc_id"], r["item_id"]): r["similarity"] for r in decontamination.leaks(
+        make(*rows), spark.createDataFrame([(i, " ".join(w)) for i, w in bench.items()], "item_id bigint, text string")).collect()}
+    best = {(d, i): max(similarity(t.split()[s:s + len(w)], w) for s in range(max(1, len(t.split()) - len(w) + 1)))
+            for d, t, _ in rows for i, w in bench.items()}
+    assert found == pytest.approx({k: v for k, v in best.items() if v >= 0.8})
+    assert len(found) > 40
+
+
 def test_repeated_passages_match_brute_force(make):
     passage = words(50, 45)
     rows = [(1, f"{words(1, 30)} {passage}", "a"), (2, f"{passage} {words(2, 40)} {passage}", "a"), (3, "la " * 70, "a"), (4, "la " * 19, "a"),
