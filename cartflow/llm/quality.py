@@ -1,8 +1,8 @@
 """Quality scores by a vote of the most similar labelled documents.
 
 A document is described by how often each pair of character shapes occurs
-(letters by case, digits, every punctuation mark) and how often a word follows
-itself. Latent-semantic analysis of labelled documents turns these counts into
+(letters by case, digits, every punctuation mark), how often a word follows
+itself, and which words it has, hashed. Latent-semantic analysis of labelled documents turns these counts into
 short vectors. Every document is compared with all labelled vectors.
 """
 
@@ -13,6 +13,7 @@ from operator import eq
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,19 +30,23 @@ _SHAPES = bytes(
 _MARKS = [b for b in range(256) if not _SHAPES[b]]
 _SHAPES = bytes(_SHAPES[b] or 7 + _MARKS.index(b) for b in range(256))
 _WIDTH = 7 + len(_MARKS)
-#: Pairs of shapes, then words that repeat the one before, then other words.
-TERMS = _WIDTH * _WIDTH + 2
+#: Buckets for words in lower case, without punctuation.
+WORDS = 1024
+#: Pairs of shapes, then words that repeat the one before, then other words, then the buckets.
+TERMS = _WIDTH * _WIDTH + 2 + WORDS
 
 
 def describe(text: bytes) -> np.ndarray:
     """Square roots of the shares of each term in a whole UTF-8 text; all 0 if it is empty."""
     shapes = np.frombuffer(text.translate(_SHAPES), np.uint8).astype(np.int64)
-    terms = np.bincount(shapes[:-1] * _WIDTH + shapes[1:], minlength=TERMS).astype(np.float32)
+    pairs = np.bincount(shapes[:-1] * _WIDTH + shapes[1:], minlength=_WIDTH * _WIDTH)
     words = text.split()
     again = sum(map(eq, words, words[1:]))
-    terms /= max(1, len(shapes) - 1)
-    terms[-2:] = again / max(1, len(words)), (len(words) - again) / max(1, len(words))
-    return np.sqrt(terms)
+    plain = text.lower().translate(None, bytes(_MARKS)).split()
+    buckets = np.fromiter(map(xxhash.xxh64_intdigest, plain), np.uint64, len(plain)) % WORDS
+    return np.sqrt(np.concatenate([
+        pairs / max(1, len(shapes) - 1), np.array([again, len(words) - again]) / max(1, len(words)),
+        np.bincount(buckets.astype(np.int64), minlength=WORDS) / max(1, len(plain))])).astype(np.float32)
 
 
 @dataclass(frozen=True)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 import re
 import zlib
 from collections import Counter
@@ -199,6 +200,18 @@ def test_class_chances_sum_to_one():
     assert len(hashes) == len(classes) == 5 and classes[-1] == 0 and (classes[:-1] > 0).all()
 
 
+def test_quality_depends_on_the_words():
+    vocabulary = words(700, 120).split()
+    shifted = str.maketrans("abcdefghijklmnopqrstuvwxyz", "bcdefghijklmnopqrstuvwxyza")
+    draw = random.Random(7)
+    labels = np.arange(300) % 2
+    # Made-up texts: both labels have the same spelling habits and word lengths.
+    made = [" ".join(draw.choices(vocabulary, k=150)) for _ in labels]
+    terms = np.stack([quality.describe((t if label else t.translate(shifted)).encode()) for t, label in zip(made, labels)])
+    model = quality.Neighbours.fit(terms[:200], labels[:200])
+    assert ((model.score(terms[200:]) >= quality.ACCEPT) == labels[200:]).mean() > 0.95
+
+
 def test_quality_and_language_on_held_out_documents(spark, data_dir):
     docs, labels = (spark.read.parquet(f"{data_dir}/sf0.01/{t}.parquet") for t in ("documents", "labels"))
     model = quality.fit(docs, labels)
