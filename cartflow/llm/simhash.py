@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartflow.llm.common import document_key, map_texts, small, stored
+from cartflow.llm.common import document_key, map_texts, packed, small, stored, unpacked
 from cartflow.llm.components import connected
 
 #: Fingerprints of one index entry that are compared in one piece.
@@ -106,6 +106,17 @@ def links(fps: DataFrame, bits: int = 3, block: int = BLOCK) -> DataFrame:
     return blocks.mapInArrow(compare, "a bigint, b bigint")
 
 
+def _merged(rows: DataFrame, bits: int) -> DataFrame:
+    """(fp, group): the smallest ``key`` among near-duplicates, for each ``fp`` of ``rows`` that has any."""
+    each = stored(rows.groupBy("fp").agg(F.min("key").alias("first"), F.count("*").alias("n")), "distinct")
+    roots = connected(links(each.select("fp"), bits))
+    linked = each.join(small(stored(roots.withColumnRenamed("node", "fp"), "roots")), "fp")
+    merged = linked.groupBy("root").agg(F.min("first").alias("group"))
+    joined = linked.join(merged, "root").select("fp", "group")
+    copies = each.where("n > 1").join(joined.select("fp"), "fp", "left_anti").select("fp", F.col("first").alias("group"))
+    return stored(joined.unionByName(copies), "groups")
+
+
 def groups(docs: DataFrame, words: int = 3, bits: int = 3) -> DataFrame:
     """(key, fp, group) per row of ``docs``: near-duplicates share ``group``, their smallest key.
 
@@ -117,21 +128,18 @@ def groups(docs: DataFrame, words: int = 3, bits: int = 3) -> DataFrame:
     gives no rows.
     """
     rows = stored(fingerprints(docs.select(document_key(docs).alias("key"), "text"), words, ("key",)), "fingerprints")
-    each = stored(rows.groupBy("fp").agg(F.min("key").alias("first"), F.count("*").alias("n")), "distinct")
-    roots = connected(links(each.select("fp"), bits))
-    linked = each.join(small(stored(roots.withColumnRenamed("node", "fp"), "roots")), "fp")
-    merged = linked.groupBy("root").agg(F.min("first").alias("group"))
-    joined = linked.join(merged, "root").select("fp", "group")
-    copies = each.where("n > 1").join(joined.select("fp"), "fp", "left_anti").select("fp", F.col("first").alias("group"))
-    known = stored(joined.unionByName(copies), "groups")
-    return rows.join(small(known), "fp", "left").select("key", "fp", F.coalesce("group", "key").alias("group"))
+    return rows.join(small(_merged(rows, bits)), "fp", "left").select("key", "fp", F.coalesce("group", "key").alias("group"))
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 3, bits: int = 3) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, the one with the smallest id.
+    """``docs`` with one row of each near-duplicate group, the one with the smallest id.
 
-    All columns stay. Rows that repeat an id count as one document and stay or
-    go together; documents without an id are known by their text.
+    All columns stay. Rows are numbered in a stored copy, so that each is judged
+    by its own text even if it has no id or shares it with others.
     """
-    gone = stored(groups(docs, words, bits).where("key != group").select("key").distinct(), "duplicates")
-    return docs.join(small(gone), document_key(docs) == gone["key"], "left_anti")
+    own = packed(docs)
+    place = F.struct(document_key(own).alias("key"), F.monotonically_increasing_id().alias("row"))
+    rows = stored(own.withColumn("_place", place), "numbered")
+    found = stored(fingerprints(rows.select(F.col("_place").alias("key"), "text"), words, ("key",)), "fingerprints")
+    gone = stored(found.join(small(_merged(found, bits)), "fp").where("key != group").select(F.col("key.row").alias("_row")), "duplicates")
+    return unpacked(rows.join(small(gone), F.col("_place.row") == F.col("_row"), "left_anti"), docs)

@@ -91,11 +91,18 @@ def test_one_of_each_near_duplicate_group_stays(make):
     docs = make(*ODD)
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    # 1 to 3 have no words; 6 and the last row repeat the text of 5, whose two rows are one document.
-    assert [i for i, _ in texts(kept) if i is not None] == [1, 4, 5, 5, 8, 9]
+    # 1 to 3 have no words; 6, the last row and the second row of 5 repeat the text of 5.
+    assert [i for i, _ in texts(kept) if i is not None] == [1, 4, 5, 8, 9]
     assert words(7, 30) in [t for i, t in texts(kept) if i is None]
 
 
+def test_near_duplicates_are_judged_by_row(make):
+    copy, shared, own = (words(i, 60) for i in (600, 601, 602))
+    docs = make((None, copy, "a"), (None, copy, "a"), (None, copy, "b"), (40, shared, "a"), (50, shared, "a"), (50, own, "a"))
+    kept = simhash.drop_near_duplicates(docs).collect()
+    assert Counter((r["doc_id"], r["text"]) for r in kept) == Counter([(None, copy), (40, shared), (50, own)])
+
+
 def plain_secrets(text: str) -> list[tuple[int, int, str]]:
     """The three base kinds by ordinary regular expressions."""
     found = [(m.start(), m.end(), "assign") for m in re.finditer(
