@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartflow.llm import decontamination, language, mixing, modeling, neighbours, quality, repeats, secrets, simhash
+from cartflow.llm import (
+    centroids, decontamination, language, mixing, modeling, neighbours, personal, quality, repeats, secrets, simhash,
+)
 from cartflow.llm.common import held_out, stored
 from cartflow.sources.tables import read_table
 
@@ -26,14 +28,23 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
                        times.alias("copies"), (F.col("size") * times).cast("long").alias("taken"))
 
 
-def secrets_found(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per document: the number of secrets of the three base kinds, and where all secrets are."""
-    found = secrets.find_secrets(read_table(spark, tables_dir, "documents"))
-    base = F.filter("spans", lambda s: s["kind"].isin("assign", "access", "hex"))
+def _counted(found: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
+    """Per document: the number of spans of each of ``kinds``, a hash of where these are, and the places of all spans."""
+    base = F.filter("spans", lambda s: s["kind"].isin(*kinds))
     said = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", *(s[k] for k in ("kind", "start", "end")))), ",")
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-    return found.select("doc_id", count("assign"), count("access"), count("hex"),
-                        F.sha2(said(base), 256).alias("base_sha256"), said("spans").alias("spans"))
+    return found.select("doc_id", *map(count, kinds), F.sha2(said(base), 256).alias("base_sha256"), said("spans").alias("spans"))
+
+
+def secrets_found(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: the number of secrets of the three base kinds, and where all secrets are."""
+    return _counted(secrets.find_secrets(read_table(spark, tables_dir, "documents")), ("assign", "access", "hex"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: the number of addresses, cards and phone numbers, and where all personal data is."""
+    docs = read_table(spark, tables_dir, "documents")
+    return _counted(personal.find(docs, personal.fit(docs)), personal.BASE)
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,3 +87,8 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors, by inner product, of every twentieth one."""
     vectors = read_table(spark, tables_dir, "embeddings")
     return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vector: its cluster of 16, the distance from the centroid, and how tight clusters are."""
+    return centroids.with_inertia(centroids.cluster(read_table(spark, tables_dir, "embeddings")))
