@@ -49,6 +49,23 @@ def describe(text: bytes) -> np.ndarray:
         np.bincount(buckets.astype(np.int64), minlength=WORDS) / max(1, len(plain))])).astype(np.float32)
 
 
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+
+
+def _main_axes(rows: np.ndarray, count: int, steps: int = 20) -> np.ndarray:
+    """The ``count`` directions along which ``rows`` spread most, as columns.
+
+    Subspace iteration needs only products with thin matrices, so memory stays
+    near that of ``rows``.
+    """
+    turn = np.random.default_rng(1).normal(size=(rows.shape[1], min(2 * count, rows.shape[1]))).astype(np.float32)
+    for _ in range(steps):
+        turn = np.linalg.qr(rows.T @ (rows @ turn))[0]
+    flat = rows @ turn
+    return turn @ np.linalg.eigh(flat.T @ flat)[1][:, : -count - 1: -1]
+
+
 @dataclass(frozen=True)
 class Neighbours:
     """Labelled vectors, and how a document's terms become such a vector."""
@@ -60,15 +77,14 @@ class Neighbours:
 
     @staticmethod
     def fit(terms: np.ndarray, labels: np.ndarray, dimensions: int = DIMENSIONS) -> Neighbours:
-        weights = np.log((1 + len(terms)) / (1 + (terms > 0).sum(0))).astype(np.float32) + 1
-        weighted = terms * weights
-        axes = np.linalg.eigh(weighted.T @ weighted)[1][:, : -dimensions - 1: -1].astype(np.float32)
-        model = Neighbours(weights, axes, np.empty(0), labels.astype(np.float32))
-        return Neighbours(weights, axes, model.vector(terms), model.labels)
+        """Learn from one row of terms per labelled document; ``terms`` is overwritten, to hold it in memory once."""
+        weights = np.log((1 + len(terms)) / (1 + np.count_nonzero(terms, axis=0))).astype(np.float32) + 1
+        terms *= weights
+        axes = _main_axes(terms, dimensions)
+        return Neighbours(weights, axes, _unit(terms @ axes), labels.astype(np.float32))
 
     def vector(self, terms: np.ndarray) -> np.ndarray:
-        vectors = (terms * self.weights) @ self.axes
-        return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+        return _unit((terms * self.weights) @ self.axes)
 
     def score(self, terms: np.ndarray, neighbours: int = NEIGHBOURS) -> np.ndarray:
         """The share of label 1 among the nearest by cosine, weighted by it; without any, over all labels."""
@@ -93,14 +109,22 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Neighbours:
               .groupBy("doc_id").agg(F.max("quality").alias("_quality"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
     known = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    made = map_texts(known, lambda texts, _: [pa.array([describe(t).tobytes() for t in texts], pa.binary())],
-                     "terms binary", ["doc_id", "_quality"]).toPandas().sort_values("doc_id", kind="stable")
-    if made.empty:
+    made = map_texts(known, _used_terms, "places binary, shares binary", ["doc_id", "_quality"]).toArrow().sort_by("doc_id")
+    if not made.num_rows:
         return Neighbours(np.ones(TERMS, np.float32), np.zeros((TERMS, 1), np.float32), np.zeros((0, 1), np.float32), np.zeros(0, np.float32))
-    terms = np.stack([np.frombuffer(t, np.float32) for t in made["terms"]])
+    terms = np.zeros((made.num_rows, TERMS), np.float32)
+    for row, places, shares in zip(terms, made["places"], made["shares"]):
+        row[np.frombuffer(places.as_py(), np.uint16)] = np.frombuffer(shares.as_py(), np.float32)
     return Neighbours.fit(terms, made["_quality"].to_numpy())
 
 
+def _used_terms(texts: list[bytes], _: pa.RecordBatch) -> list[pa.Array]:
+    """The terms each text has, and their values: few of all, so little reaches the driver."""
+    found = [describe(t) for t in texts]
+    return [pa.array([np.flatnonzero(f).astype(np.uint16).tobytes() for f in found], pa.binary()),
+            pa.array([f[f != 0].tobytes() for f in found], pa.binary())]
+
+
 def score(docs: DataFrame, model: Neighbours, keep: tuple[str, ...] = ("doc_id",), block: int = 256) -> DataFrame:
     """The columns ``keep`` and ``score``, from 0 to 1: how likely a whole text has label 1.
 
