@@ -2,7 +2,7 @@
 
 Jobs:
   archive        stream topic records into the deduplicated event archive
-  recover-archive  replay the topic after a lost checkpoint, adding what the archive lacks
+  recover-archive  replay the topic after a lost checkpoint, adding what the archive lacks, then stop
   merged-totals  add up the event totals of the archive and, from a cutoff on, of the topic
   live-views     feed the running-totals snapshots and the event-rate view
   batch-views    refresh the five batch serving views from the archive
@@ -126,11 +126,12 @@ def main(argv: list[str] | None = None) -> int:
         from cartflow.sources.archive import read_archive
         from cartflow.streaming import jobs, pipelines
         paths = jobs.ArchivePaths(args.archive, args.quarantine, args.checkpoints)
-        trigger = None if args.once else args.trigger
-        archived = read_archive(spark, args.archived, ARCHIVED_EVENT) if args.job == "recover-archive" else None
-        queries = jobs.start_archive_job(spark, _records(spark, args), paths, trigger=trigger, archived=archived)
-        pipelines.run_until_done(queries)
-        print(f"rows dropped as late: {pipelines.rows_dropped_as_late(queries[0])}")
+        if args.job == "recover-archive":
+            jobs.recover_archive(spark, _records(spark, args), paths, read_archive(spark, args.archived, ARCHIVED_EVENT))
+        else:
+            queries = jobs.start_archive_job(spark, _records(spark, args), paths, trigger=None if args.once else args.trigger)
+            pipelines.run_until_done(queries)
+            print(f"rows dropped as late: {pipelines.rows_dropped_as_late(queries[0])}")
     elif args.job == "merged-totals":
         from cartflow.sources.archive import as_events
         from cartflow.sources.views import ViewStore

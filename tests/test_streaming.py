@@ -183,22 +183,25 @@ def test_a_backfill_replaces_everything_logged(spark, run):
     assert current() == [5]
 
 
-def test_recovery_adds_only_what_the_archive_lacks(spark):
+@pytest.mark.parametrize("files_at_once", [None, 1])
+def test_recovery_adds_only_what_the_archive_lacks(spark, files_at_once):
     run = new_run_dir(spark, "test_recovery")
     folders = [jobs.ArchivePaths(*(f"{run}/{k}/{n}" for n in ("archive", "quarantine", "checkpoints"))) for k in range(3)]
-    topic = [(None, _payload(v, s), "t", 0, i, EPOCH, 0) for i, (v, s) in enumerate([("a", 100), ("b", 105), ("a", 100), ("c", 200)])]
-    spark.createDataFrame(topic[:2], TOPIC_RECORD).write.parquet(f"{run}/topic/1")
-    start = lambda paths, archived=None: pipelines.run_until_done(jobs.start_archive_job(
-        spark, file_records_stream(spark, f"{run}/topic/*"), paths, trigger=None, archived=archived))
+    _drop_batch(spark, f"{run}/topic", 0, [("a", 100), ("b", 105)])
+    topic = lambda: file_records_stream(spark, f"{run}/topic/*", files_at_once)
     read = lambda paths: spark.read.schema(ARCHIVED_EVENT).parquet(paths.archive)
     visitors = lambda paths: sorted(r["visitor_id"] for r in read(paths).collect())
-    start(folders[0])
-    spark.createDataFrame(topic[2:], TOPIC_RECORD).write.parquet(f"{run}/topic/2")
-    start(folders[1], read(folders[0]))
-    assert (visitors(folders[0]), visitors(folders[1])) == (["a", "b"], ["c"])
-    start(folders[2], read(folders[0]).unionByName(read(folders[1])))
+    goes_on = lambda paths: pipelines.run_until_done(jobs.start_archive_job(spark, topic(), paths, trigger=None))
+    goes_on(folders[0])
+    # The replay ends with events that are hours older than those before them.
+    for i, rows in enumerate([[("a", 100), ("c", 20_000)], [("d", 9000), ("c", 20_000)], [("e", 107), ("b", 105)], [("d", 9000)]], 1):
+        _drop_batch(spark, f"{run}/topic", i, rows)
+    jobs.recover_archive(spark, topic(), folders[1], read(folders[0]))
+    assert (visitors(folders[0]), visitors(folders[1])) == (["a", "b"], ["c", "d", "e"])
+    jobs.recover_archive(spark, topic(), folders[2], read(folders[0]).unionByName(read(folders[1])))
     assert visitors(folders[2]) == []
-    later = (None, _payload("d", 300), "t", 0, 9, EPOCH, 0)
-    spark.createDataFrame([later], TOPIC_RECORD).write.parquet(f"{run}/topic/3")
-    start(folders[1])  # the job goes on from the new checkpoint
-    assert visitors(folders[1]) == ["c", "d"]
+    # The archive job goes on from the new checkpoint, with its own allowance for late events.
+    for i, rows in enumerate([[("f", 30_000), ("c", 20_000)], [("g", 40_000)], [("h", 9500), ("i", 39_990)]], 5):
+        _drop_batch(spark, f"{run}/topic", i, rows)
+        goes_on(folders[1])
+    assert visitors(folders[1]) == ["c", "d", "e", "f", "g", "i"]
