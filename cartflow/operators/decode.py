@@ -5,7 +5,8 @@ A record's ``value`` must be UTF-8 text holding one JSON object with
 optionally ``transactionid``. Every field is read as text first and then
 converted with ``try_cast``-style expressions, so ids sent as numbers or as
 quoted strings agree, ``4.0`` is purchase 4, and a bad value yields null or a
-rejection instead of failing the batch (ANSI mode is on).
+rejection instead of failing the batch (ANSI mode is on). Numbers count by
+their value however they are written: ``12345678.0`` is 12345678.
 
 Records are never dropped here: each one comes out once, either valid or with
 an ``error``. The functions work on batch and streaming DataFrames alike.
@@ -54,6 +55,19 @@ def _parse(records: DataFrame, value_col: str, keep: tuple[str, ...]) -> DataFra
             .withColumn("_json", F.col("_arr")[0]))
 
 
+def _value(field: str, unclear: str = r"\A-?[0-9]+\.[0-9]+(E-?[0-9]+)?\z") -> F.Column:
+    """A field of the payload as text: strings as sent, numbers as plain decimals.
+
+    Spark's parser gives numbers with a fraction or an exponent in the form of a double,
+    such as ``1.2345678E7``, which a string may hold as well. Only such text,
+    which is rare, is looked up in the payload again: read as a double, a string gives null.
+    """
+    text = F.col("_json")[field]
+    again = lambda kind: F.from_json(F.col("_text"), f"{field} {kind}")[field]
+    plain = F.regexp_replace(again("decimal(38,18)").cast("string"), r"\.?0+$", "")
+    return F.when(text.rlike(unclear) & again("double").isNotNull(), F.coalesce(plain, text)).otherwise(text)
+
+
 def _one_object() -> F.Column:
     arr = F.col("_arr")
     return F.coalesce((F.size(arr) == 2) & (arr[1][_END] == F.col("_mark")) & arr[0].isNotNull(),
@@ -82,16 +96,15 @@ def decode_messages(records: DataFrame, value_col: str = "value",
     carry a reason in ``error``; accepted ones have ``error`` null.
     """
     parsed = _parse(records, value_col, keep)
-    j = F.col("_json")
-    ts = epoch_ms_text_to_ts(j["timestamp"])
+    ts = epoch_ms_text_to_ts(_value("timestamp"))
     parsed = parsed.withColumn("_error", _error(ts))
     ok = F.col("_error").isNull()
     return parsed.select(
         *keep,
-        F.when(ok, j["visitorid"]).alias("visitor_id"),
-        F.when(ok, j["itemid"]).alias("item_id"),
-        F.when(ok, j["event"]).alias("event"),
-        F.when(ok, integral_text_to_long(j["transactionid"])).alias("transaction_id"),
+        F.when(ok, _value("visitorid")).alias("visitor_id"),
+        F.when(ok, _value("itemid")).alias("item_id"),
+        F.when(ok, _value("event")).alias("event"),
+        F.when(ok, integral_text_to_long(_value("transactionid", "E"))).alias("transaction_id"),
         F.when(ok, ts).alias("event_ts"),
         ok.alias("valid"),
         F.col("_error").alias("error"))
@@ -106,7 +119,7 @@ def quarantine(records: DataFrame, value_col: str = "value",
                keep: tuple[str, ...] = POSITION_COLUMNS) -> DataFrame:
     """Records that cannot become valid events, with their payload as text."""
     parsed = _parse(records, value_col, keep)
-    ts = epoch_ms_text_to_ts(F.col("_json")["timestamp"])
+    ts = epoch_ms_text_to_ts(_value("timestamp"))
     return (parsed.withColumn("error", _error(ts))
             .where(F.col("error").isNotNull())
             .select(*keep, F.col("_text").alias("payload"), "error"))
@@ -152,18 +165,28 @@ f AS (
   SELECT *,
          parsed AND CASE WHEN parsed THEN json_type(clean) = 'OBJECT' END
            AND regexp_full_match(txt, '\\s*\\{.*\\}\\s*', 's') AS is_object,
-         CASE WHEN parsed THEN json_extract_string(clean, '$.visitorid') END AS v,
-         CASE WHEN parsed THEN json_extract_string(clean, '$.itemid') END AS i,
-         CASE WHEN parsed THEN json_extract_string(clean, '$.event') END AS e,
-         CASE WHEN parsed THEN json_extract_string(clean, '$.transactionid') END AS t,
-         CASE WHEN parsed THEN json_extract_string(clean, '$.timestamp') END AS ts_text
+         CASE WHEN parsed AND json_type(clean, '$.visitorid') = 'DOUBLE'
+              THEN regexp_replace(CAST(TRY_CAST(json_extract_string(clean, '$.visitorid') AS DECIMAL(38,18)) AS VARCHAR), '\\.?0+$', '')
+              WHEN parsed THEN json_extract_string(clean, '$.visitorid') END AS v,
+         CASE WHEN parsed AND json_type(clean, '$.itemid') = 'DOUBLE'
+              THEN regexp_replace(CAST(TRY_CAST(json_extract_string(clean, '$.itemid') AS DECIMAL(38,18)) AS VARCHAR), '\\.?0+$', '')
+              WHEN parsed THEN json_extract_string(clean, '$.itemid') END AS i,
+         CASE WHEN parsed AND json_type(clean, '$.event') = 'DOUBLE'
+              THEN regexp_replace(CAST(TRY_CAST(json_extract_string(clean, '$.event') AS DECIMAL(38,18)) AS VARCHAR), '\\.?0+$', '')
+              WHEN parsed THEN json_extract_string(clean, '$.event') END AS e,
+         CASE WHEN parsed AND json_type(clean, '$.transactionid') = 'DOUBLE'
+              THEN regexp_replace(CAST(TRY_CAST(json_extract_string(clean, '$.transactionid') AS DECIMAL(38,18)) AS VARCHAR), '\\.?0+$', '')
+              WHEN parsed THEN json_extract_string(clean, '$.transactionid') END AS t,
+         CASE WHEN parsed AND json_type(clean, '$.timestamp') = 'DOUBLE'
+              THEN regexp_replace(CAST(TRY_CAST(json_extract_string(clean, '$.timestamp') AS DECIMAL(38,18)) AS VARCHAR), '\\.?0+$', '')
+              WHEN parsed THEN json_extract_string(clean, '$.timestamp') END AS ts_text
   FROM q),
 g AS (
   SELECT *,
          CASE WHEN regexp_full_match(ts_text, '0*[0-9]{1,15}')
                    AND CAST(ts_text AS BIGINT) <= 253402300799999
               THEN CAST(ts_text AS BIGINT) END AS ms,
-         TRY_CAST(t AS DECIMAL(38,18)) AS t_dec
+         CASE WHEN regexp_full_match(t, '-?[0-9]+(\\.[0-9]+)?') THEN TRY_CAST(t AS DECIMAL(38,18)) END AS t_dec
   FROM f),
 h AS (
   SELECT *,

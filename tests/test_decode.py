@@ -145,3 +145,15 @@ def test_long_digit_strings_in_range_are_times(spark):
 def test_purchase_ids_are_digits(spark, text, want):
     row = _decode_one(spark, json.dumps({**BASE, "transactionid": text}))
     assert row.valid and row.transaction_id == want
+
+
+@pytest.mark.parametrize("number, want", [("12345678.0", "12345678"), ("1e7", "10000000"), ("1704067200000.0", "1704067200000"),
+                                          ("1.704067200000E12", "1704067200000"), ("12345678901234567.0", "12345678901234567")])
+def test_numbers_count_by_value_and_strings_as_sent(spark, number, want):
+    fields = ("itemid", "visitorid", "event", "transactionid")
+    text = "{" + ", ".join(f'"{f}": {number}' for f in fields) + ', "timestamp": 1704067200000.0}'
+    row = _decode_one(spark, text)
+    assert (row.item_id, row.visitor_id, row.event, row.transaction_id, row.event_ts) == (want, want, want, int(want), T0)
+    quoted = _decode_one(spark, json.dumps({**BASE, "itemid": "1.2E7", "transactionid": "1.2E7"}))
+    assert quoted.valid and (quoted.item_id, quoted.transaction_id) == ("1.2E7", None)
+    assert not _decode_one(spark, json.dumps({**BASE, "timestamp": "1.7040672E12"})).valid

@@ -19,9 +19,9 @@ from tests.conftest import duck_rows, rows_of
 
 _ABSENT = object()
 
-IDS = [7, 123456, "42", " 12", "ünï", "", True, None, _ABSENT, 7.5, "007"]
+IDS = [7, 123456, "42", " 12", "ünï", "", True, None, _ABSENT, 7.5, "007", 12345678.0, "1.2E7"]
 EVENTS = ["view", "addtocart", "transaction", "View ", "", "wishlist", None, _ABSENT, 3]
-TXNS = [4, 4.0, 4.5, "4", "4.0", "x", None, _ABSENT, "NaN-token", -2, 10 ** 20, "", True]
+TXNS = [4, 4.0, 4.5, "4", "4.0", "x", None, _ABSENT, "NaN-token", -2, 10 ** 20, "", True, 12345678.0, "1.2345678E7"]
 TIMES = [1714521600000, 0, 253402300799999, 253402300800000, -5, "1714521600000", "x",
          "17145216000.5", None, _ABSENT, 1714521600000.0, "0001714521600000", 10 ** 16]
 
