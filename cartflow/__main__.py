@@ -74,7 +74,7 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--database", default="serving")
     p.add_argument("--checkpoint", required=True)
     p.add_argument("--cutoff", required=True, type=dt.datetime.fromisoformat,
-                   help="first event time the topic counts for, such as 2024-05-15T00:00:00+00:00")
+                   help="the full hour from which on the topic counts, such as 2024-05-15T00:00:00+00:00")
 
     p = jobs_.add_parser("live-views")
     _add_topic_args(p)

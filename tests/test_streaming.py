@@ -205,3 +205,17 @@ def test_recovery_adds_only_what_the_archive_lacks(spark, files_at_once):
         _drop_batch(spark, f"{run}/topic", i, rows)
         goes_on(folders[1])
     assert visitors(folders[1]) == ["c", "d", "e", "f", "g", "i"]
+
+
+def test_the_cutoff_between_layers_may_move(spark, run):
+    at = lambda s: dt.datetime.fromtimestamp(s, dt.timezone.utc)
+    seen = [[("a", 3600), ("b", 3700), ("c", 7300)], [("d", 7400), ("e", 10_900)], [("f", 14_500)]]
+    past = lambda rows: spark.createDataFrame([("view", at(s)) for _, s in rows], "event string, event_ts timestamp")
+    store, known = _store(spark, run), []
+    for i, (rows, cutoff) in enumerate(zip(seen, (3600, 7200, 10_800))):
+        _drop_batch(spark, f"{run}/topic", i, rows)
+        known += rows  # the archive holds everything so far, which only the cutoff keeps apart
+        total = jobs.merge_totals(past(known), _stream(spark, f"{run}/topic"), store, f"{run}/totals", at(cutoff)).first()
+        assert total.total_count == len(known) and total.batch_count == sum(s < cutoff for _, s in known)
+    with pytest.raises(ValueError):
+        jobs.merge_totals(past(known), _stream(spark, f"{run}/topic"), store, f"{run}/totals", at(100))
