@@ -386,7 +386,7 @@ def live_views_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def live_dashboard_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the live job, then read the dashboard's live panels from its views."""
     store = _live_views(spark, tables_dir, "live_dashboard_job")
-    return serving.live_panels(store.read("event_total_snapshots"), store.read("event_rate"))
+    return serving.live_panels(store.recent("event_total_snapshots", serving.FIVE_MINUTES), store.read("event_rate"))
 
 
 def merged_totals_job(spark: SparkSession, tables_dir: str,

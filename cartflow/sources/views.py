@@ -6,17 +6,16 @@ Two write patterns cover every view:
   schema and written to a new version folder. The written rows are then
   checked for null or repeated keys; only a clean version is published, by
   moving the view's catalog table to the new folder in one ``ALTER TABLE``.
-  Readers see the old or the new content, never a mix, and a failed write
-  leaves the old content in place.
+  The folder's name also says which logged batches the version stands for.
+  Readers see the old or the new content, never a mix, wherever a write stops.
 * **Per-batch log** (streaming views). Each micro-batch writes its rows,
   stamped with its batch id and an attempt stamp, to a new folder below
   ``_log``. Readers keep the latest attempt of each batch id, so a retried
   batch replaces its earlier attempt instead of adding rows, and nothing is
   ever deleted. Upsert views are resolved on read: per key, the row of the
   highest batch id wins. Snapshot views read the whole log. ``compact``
-  folds an upsert log into a published version and records the last folded
-  batch id as a table property, so later reads combine that version with
-  the newer batch folders only.
+  folds an upsert log into a published version, so later reads combine that
+  version with the newer batch folders only.
 
 Version and log folders sit below ``root``; old versions are left for
 readers that are still running.
@@ -24,6 +23,7 @@ readers that are still running.
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 import uuid
 
@@ -34,7 +34,7 @@ from cartflow.schema import VIEWS, ViewSpec
 from cartflow.sources import fs
 
 _PUBLISHED = "_PUBLISHED"
-_HIGH_WATER = "cartflow.high_water_batch"
+_MARK = "-upto-"
 _LOG = "_log"
 
 
@@ -100,8 +100,16 @@ class ViewStore:
     def table(self, view: str) -> str:
         return f"{self.database}.{view}"
 
-    def _new_version_dir(self, view: str) -> str:
-        return f"{self.root}/{view}/v-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    def _new_version_dir(self, view: str, mark: int | None = None) -> str:
+        stands_for = "" if mark is None else f"{_MARK}{int(mark)}"
+        return f"{self.root}/{view}/v-{self._attempt()}{stands_for}"
+
+    def _location(self, view: str) -> str | None:
+        """The folder of the version that readers of ``view`` see, if there is one."""
+        if not self.spark.catalog.tableExists(self.table(view)):
+            return None
+        return self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.table(view)}") \
+            .where("col_name = 'Location'").first()["data_type"].rstrip("/")
 
     def _latest_published(self, view: str) -> str | None:
         base = f"{self.root}/{view}"
@@ -140,7 +148,7 @@ class ViewStore:
     def _publish(self, view: str, rows: DataFrame, mark: int | None) -> int:
         """Publish ``rows`` as the view's state after batch ``mark`` of its log."""
         spec = VIEWS[view]
-        version = self._new_version_dir(view)
+        version = self._new_version_dir(view, mark)
         conform(rows, spec).write.mode("errorifexists").parquet(version)
         written = self.spark.read.schema(spec.schema).parquet(version)
         n, nulls, dups = key_problems(written, spec.key)
@@ -152,9 +160,6 @@ class ViewStore:
             self.spark.sql(f"REFRESH TABLE {self.table(view)}")
         else:
             self._register(spec, version)
-        if mark is not None:
-            self.spark.sql(f"ALTER TABLE {self.table(view)} SET TBLPROPERTIES "
-                           f"('{_HIGH_WATER}' = '{int(mark)}')")
         fs.touch(self.spark, f"{version}/{_PUBLISHED}")
         return n
 
@@ -170,8 +175,17 @@ class ViewStore:
         return bool(fs.list_dirs(self.spark, self._log_dir(view)))
 
     def _top_batch(self, view: str) -> int | None:
-        """The highest batch id in the view's log, if it has one."""
-        return self.log(view).agg(F.max("batch_id")).first()[0] if self.has_log(view) else None
+        """The highest batch id in the view's log, if it has one.
+
+        Folder names tell it; only imported logs, which hold many batches, are read.
+        """
+        folders = fs.list_dirs(self.spark, self._log_dir(view))
+        found = [int(n.split("-")[1]) for n in folders if n.startswith("batch-")]
+        imports = [f"{self._log_dir(view)}/{n}" for n in folders if not n.startswith("batch-")]
+        if imports:
+            top = self.spark.read.schema(self._log_schema(view)).parquet(*imports).agg(F.max("batch_id")).first()[0]
+            found += [] if top is None else [top]
+        return max(found, default=None)
 
     # -- per-batch log ---------------------------------------------------
 
@@ -245,6 +259,16 @@ class ViewStore:
             rows = rows.join(latest, ["batch_id", "attempt"], "left_semi").select(*schema.names)
         return rows.drop("attempt")
 
+    def recent(self, view: str, span: dt.timedelta) -> DataFrame:
+        """Rows logged in the last ``span`` before the newest batch, as a live panel shows them.
+
+        Only the folders of that time are opened, and those of the minute before,
+        since a folder is named a moment before its rows are stamped.
+        """
+        written = [_written_ms(n) for n in fs.list_dirs(self.spark, self._log_dir(view))]
+        since = max(written, default=0) - int((span + dt.timedelta(minutes=1)).total_seconds() * 1000)
+        return self.log(view, written_since_ms=since)
+
     def superseded(self, view: str) -> list[str]:
         """Folders no reader of ``view`` uses any more, for a retention job.
 
@@ -254,10 +278,7 @@ class ViewStore:
         once running readers have finished.
         """
         base = f"{self.root}/{view}"
-        current = None
-        if self.spark.catalog.tableExists(self.table(view)):
-            current = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.table(view)}") \
-                .where("col_name = 'Location'").first()["data_type"].rstrip("/")
+        current = self._location(view)
         old_versions = [f"{base}/{n}" for n in fs.list_dirs(self.spark, base)
                         if n.startswith("v-") and not (current or "").endswith(n)]
         hw = self.high_water(view)
@@ -278,12 +299,8 @@ class ViewStore:
 
     def high_water(self, view: str) -> int | None:
         """The last batch id folded into the view's published version, if any."""
-        if not self.spark.catalog.tableExists(self.table(view)):
-            return None
-        props = {r["key"]: r["value"]
-                 for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.table(view)}").collect()}
-        value = props.get(_HIGH_WATER)
-        return int(value) if value is not None else None
+        version = (self._location(view) or "").rsplit("/", 1)[-1]
+        return int(version.split(_MARK)[1]) if _MARK in version else None
 
     def _current_rows(self, view: str) -> tuple[DataFrame, DataFrame]:
         """(published rows stamped with the high-water batch id, newer log rows)."""
@@ -316,7 +333,9 @@ class ViewStore:
         later; reading a folded batch again changes nothing.
         """
         spec = VIEWS[view]
+        folded = self.high_water(view)
         published, newer = self._current_rows(view)
         top = newer.agg(F.max("batch_id")).first()[0]
+        top = folded if top is None else top
         return self._publish(view, latest_by_batch(published.unionByName(newer), spec.key,
                                                    spec.schema.names), top)

@@ -218,3 +218,55 @@ def test_appends_and_compaction_lose_nothing(spark, monkeypatch):
     assert spark.table(table).count() == 1012
     archive.compact_archive(spark, table, f"{run}/three")
     assert spark.table(table).count() == 1012 and len(spark.table(table).inputFiles()) == 1
+
+
+class _Stops:
+    """A session that fails at its n-th catalog statement, as if the process had ended there."""
+
+    def __init__(self, spark, after):
+        self._spark, self._left = spark, after
+
+    def __getattr__(self, name):
+        return getattr(self._spark, name)
+
+    def sql(self, text):
+        if text.startswith(("ALTER", "REFRESH", "CREATE TABLE")):
+            self._left -= 1
+            if self._left < 0:
+                raise InterruptedError(text)
+        return self._spark.sql(text)
+
+
+@pytest.mark.parametrize("published_before", [True, False])
+def test_a_replace_that_stops_leaves_the_old_or_the_new_view(spark, store, published_before):
+    w = "timestamp '2024-05-01 00:00:00'"
+    rows = lambda n: spark.sql(f"SELECT {w} window_start, {w} window_end, {n}L n_view, 0L n_addtocart, 0L n_transaction")
+    store.write_batch("event_rate", rows(1), 0)
+    if published_before:
+        store.compact("event_rate")
+    store.write_batch("event_rate", rows(2), 1)
+    old, seen = 2, []
+    for stop in range(4):
+        broken = ViewStore(spark, store.root, store.database)
+        broken.spark = _Stops(spark, stop)
+        try:
+            broken.replace("event_rate", rows(100 + stop))
+        except InterruptedError:
+            pass
+        now = [r.n_view for r in store.read("event_rate").collect()]
+        assert now in ([old], [100 + stop])
+        seen.append(now != [old])
+        old = now[0]
+    assert seen[0] is False and seen[-1] is True
+    assert ViewStore(spark, store.root, store.database + "_new_catalog").high_water("event_rate") is None
+
+
+def test_live_panels_open_recent_folders_only(spark, store, monkeypatch):
+    rows = spark.sql("SELECT 'a' id, 'view' event, 1L event_count, current_timestamp() snapshot_ts")
+    import cartflow.sources.views as views
+    now = views.time.time()
+    for batch, age in enumerate((7200, 400, 290, 0)):
+        monkeypatch.setattr(views.time, "time", lambda at=now - age: at)
+        store.write_batch("event_total_snapshots", rows, batch)
+    opened = store.recent("event_total_snapshots", dt.timedelta(minutes=5)).inputFiles()
+    assert sorted({int(f.split("/batch-")[1][:20]) for f in opened}) == [2, 3]
