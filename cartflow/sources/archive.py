@@ -10,6 +10,7 @@ catalog location (see :func:`compact_archive`).
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import uuid
 from dataclasses import dataclass, field
 
@@ -139,15 +140,22 @@ def _registered_partitions(spark: SparkSession, table: str) -> set:
     return {_partition_value(spec.split("=", 1)[1]) for (spec,) in spark.sql(f"SHOW PARTITIONS {table}").collect()}
 
 
-def _files_by_date(spark: SparkSession, table: str) -> dict:
-    """The files that make up each date of the table right now."""
-    found: dict = {}
-    if spark.catalog.tableExists(table):
-        spark.catalog.refreshTable(table)
-        for file in spark.table(table).inputFiles():
-            text = file.rsplit(f"{PARTITION_COLUMN}=", 1)[1].split("/", 1)[0]
-            found.setdefault(_partition_value(text), set()).add(file)
-    return found
+def _files_by_date(rows: DataFrame) -> dict:
+    """Per date: its number of files and rows, and a mark that changes with its set of files.
+
+    Only file footers are read, by tasks; no list of files reaches the driver.
+    """
+    per_file = rows.groupBy(PARTITION_COLUMN, F.col("_metadata.file_path").alias("_file")).agg(F.count(F.lit(1)).alias("_rows"))
+    per_date = per_file.groupBy(PARTITION_COLUMN).agg(
+        F.count(F.lit(1)).alias("files"), F.sum("_rows").alias("rows"),
+        F.sum(F.xxhash64("_file").cast("decimal(38,0)")).alias("mark"))
+    return {r[PARTITION_COLUMN]: r for r in per_date.collect()}
+
+
+def _of_dates(rows: DataFrame, dates: list) -> DataFrame:
+    """The rows of ``dates``, by a filter that prunes all other partitions."""
+    keep = F.col(PARTITION_COLUMN).isin([d for d in dates if d is not None])
+    return rows.where(keep | F.col(PARTITION_COLUMN).isNull() if None in dates else keep)
 
 
 @dataclass
@@ -173,9 +181,11 @@ def compact_archive(spark: SparkSession, table: str, rewrite_root: str,
                     source: DataFrame | None = None, dates: list | None = None) -> list:
     """Rewrite date partitions into fewer, larger files and publish them in ``table``.
 
-    ``source`` holds the archive rows with ``event_date`` (default: the table
+    A date is rewritten only if it has more files than it needs, or less than half
+    of them, so a second run finds nothing to do. ``source`` holds the archive rows with ``event_date`` (default: the table
     itself); read a streaming archive by its path, so only files its sink log
-    committed are used. ``dates`` limits the rewrite, for example to closed
+    committed are used. Then the dates are rewritten of which ``source``, to which rows are only ever added,
+    has other row counts than the table. ``dates`` limits the rewrite, for example to closed
     days. One Spark job rewrites every chosen partition: each date gets
     ``ceil(rows / target_rows_per_file)`` output files, so a hot date is
     split over many tasks instead of landing in one, whether its rows differ or
@@ -189,43 +199,43 @@ def compact_archive(spark: SparkSession, table: str, rewrite_root: str,
     Returns a :class:`Compaction`: the rewritten partition values and the
     folders they superseded.
     """
+    exists = spark.catalog.tableExists(table)
+    if exists:
+        spark.catalog.refreshTable(table)
     rows = source if source is not None else spark.table(table)
     if dates is not None:
-        wanted = [d for d in dates if d is not None]
-        keep = F.col(PARTITION_COLUMN).isin(wanted)
-        if None in dates:
-            keep = keep | F.col(PARTITION_COLUMN).isNull()
-        rows = rows.where(keep)
-    before = _files_by_date(spark, table)
+        rows = _of_dates(rows, dates)
+    before = _files_by_date(rows)
+    wanted = {d: max(1, -(-r["rows"] // target_rows_per_file)) for d, r in before.items()}
+    if source is None:
+        before = {d: r for d, r in before.items() if r["files"] > wanted[d] or 2 * r["files"] < wanted[d]}
+    elif exists:
+        have = dict(spark.table(table).groupBy(PARTITION_COLUMN).count().collect())
+        before = {d: r for d, r in before.items() if r["rows"] != have.get(d)}
+    if not before:
+        return Compaction([], [])
+    ends = list(itertools.accumulate(wanted[d] for d in before))
+    plan = spark.createDataFrame([(d, wanted[d], end) for d, end in zip(before, ends)], "_date date, _wanted int, _end int")
     data_cols = [c for c in rows.columns if c != PARTITION_COLUMN]
-    plan = (rows.groupBy(PARTITION_COLUMN).count()
-            .select(F.col(PARTITION_COLUMN).alias("_date"),
-                    F.greatest(F.lit(1), F.ceil(F.col("count") / F.lit(target_rows_per_file)))
-                    .cast("int").alias("_files"))
-            .persist())
-    try:
-        n_dates = plan.count()
-        if n_dates == 0:
-            return Compaction([], [])
-        found = [r["_date"] for r in plan.select("_date").collect()]
-        total_files = plan.agg(F.sum("_files")).first()[0]
-        bucketed = (rows.join(plan, rows[PARTITION_COLUMN].eqNullSafe(plan["_date"]))
-                    .withColumn("_bucket", F.pmod(F.monotonically_increasing_id(), F.col("_files")))
-                    .repartition(int(total_files), PARTITION_COLUMN, "_bucket")
-                    .select(*data_cols, PARTITION_COLUMN))
-        target = f"{rewrite_root.rstrip('/')}/{uuid.uuid4().hex[:12]}"
-        bucketed.write.mode("errorifexists").partitionBy(PARTITION_COLUMN).parquet(target)
-    finally:
-        plan.unpersist()
+    chosen = _of_dates(rows, list(before))
+    bucketed = (chosen.join(F.broadcast(plan), chosen[PARTITION_COLUMN].eqNullSafe(plan["_date"]))
+                .withColumn("_file", (F.col("_end") - 1 - F.pmod(F.monotonically_increasing_id(), F.col("_wanted"))).cast("int"))
+                .repartitionById(ends[-1], "_file")
+                .select(*data_cols, PARTITION_COLUMN))
+    target = f"{rewrite_root.rstrip('/')}/{uuid.uuid4().hex[:12]}"
+    bucketed.write.mode("errorifexists").partitionBy(PARTITION_COLUMN).parquet(target)
     if not spark.catalog.tableExists(table):
         schema = spark.read.parquet(target).schema
         spark.sql(f"CREATE TABLE {table} ({_ddl(schema)}) USING parquet "
                   f"PARTITIONED BY ({PARTITION_COLUMN}) LOCATION '{target}'")
     registered = _registered_partitions(spark, table)
     superseded, added = [], []
-    now = _files_by_date(spark, table) if source is None else before
-    changed = [value for value in found if now.get(value) != before.get(value)]
-    found = [value for value in found if value not in changed]
+    now = before
+    if source is None:
+        spark.catalog.refreshTable(table)
+        now = _files_by_date(_of_dates(spark.table(table), list(before)))
+    changed = [d for d, r in before.items() if d not in now or now[d]["mark"] != r["mark"]]
+    found = [d for d in before if d not in changed]
     for value in found:
         folder = "__HIVE_DEFAULT_PARTITION__" if value is None else value.isoformat()
         location = f"{target}/{PARTITION_COLUMN}={folder}"

@@ -270,3 +270,25 @@ def test_live_panels_open_recent_folders_only(spark, store, monkeypatch):
         store.write_batch("event_total_snapshots", rows, batch)
     opened = store.recent("event_total_snapshots", dt.timedelta(minutes=5)).inputFiles()
     assert sorted({int(f.split("/batch-")[1][:20]) for f in opened}) == [2, 3]
+
+
+def test_compaction_rewrites_only_the_dates_that_need_it(spark):
+    run = new_run_dir(spark, "again")
+    path, table, fresh = f"{run}/archive", *(f"{n}_{run.rsplit('-', 1)[-1]}" for n in ("again", "fresh"))
+    rows = lambda day, n: spark.range(n).selectExpr("'i' itemid", "'v' visitorid", "'view' event", "cast(null as double) transactionid",
+                                                    f"timestamp '2024-05-0{day} 10:00:00' timestamp")
+    for day in (1, 1, 2, 2, 3):
+        archive.write_archive(rows(day, 10).coalesce(1), path)
+    archive.register_archive(spark, table, path)
+    first, second = dt.date(2024, 5, 1), dt.date(2024, 5, 2)
+    assert sorted(archive.compact_archive(spark, table, f"{run}/one").dates) == [first, second]
+    assert archive.compact_archive(spark, table, f"{run}/two").dates == []
+    archive.append_archive(rows(2, 5), table)
+    assert archive.compact_archive(spark, table, f"{run}/three").dates == [second]
+    # The same from an archive that a stream goes on writing to.
+    source = lambda: archive.read_archive(spark, path)
+    assert len(archive.compact_archive(spark, fresh, f"{run}/four", source=source()).dates) == 3
+    assert archive.compact_archive(spark, fresh, f"{run}/five", source=source()).dates == []
+    archive.write_archive(rows(1, 5), path)
+    assert archive.compact_archive(spark, fresh, f"{run}/six", source=source()).dates == [first]
+    assert spark.table(fresh).count() == 55 and spark.table(table).count() == 55
