@@ -129,9 +129,14 @@ def main(argv: list[str] | None = None) -> int:
         if args.job == "recover-archive":
             jobs.recover_archive(spark, _records(spark, args), paths, read_archive(spark, args.archived, ARCHIVED_EVENT))
         else:
+            late = pipelines.LateRows()
+            spark.streams.addListener(late)
             queries = jobs.start_archive_job(spark, _records(spark, args), paths, trigger=None if args.once else args.trigger)
-            pipelines.run_until_done(queries)
-            print(f"rows dropped as late: {pipelines.rows_dropped_as_late(queries[0])}")
+            try:
+                pipelines.run_until_done(queries)
+            finally:
+                print(f"rows dropped as late: {late.of(queries[0])}")
+                spark.streams.removeListener(late)
     elif args.job == "merged-totals":
         from cartflow.sources.archive import as_events
         from cartflow.sources.views import ViewStore

@@ -10,8 +10,12 @@ so a window split over micro-batches is updated in state, never summed twice.
 
 from __future__ import annotations
 
+import threading
+from collections import Counter, defaultdict
+
 from pyspark.sql import DataFrame, functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from cartflow.functions.columns import stable_uuid
 from cartflow.operators.decode import decode_messages, valid_events
@@ -127,14 +131,44 @@ def run_until_done(queries: list[StreamingQuery], poll_seconds: int = 5) -> None
         raise
 
 
+def _dropped(progress: StreamingQueryProgress) -> int:
+    return sum(int(op.numRowsDroppedByWatermark or 0) for op in progress.stateOperators or [])
+
+
 def rows_dropped_as_late(query: StreamingQuery) -> int:
     """Rows the query's stateful operators dropped as late, over its recent batches.
 
     Spark drops rows at or before the watermark silently; this surfaces the
-    count from the query's progress reports so a job can log or alert on it.
+    count from the progress reports that the query still keeps.
+    :class:`LateRows` counts over a whole run.
+    """
+    return sum(map(_dropped, query.recentProgress))
+
+
+class LateRows(StreamingQueryListener):
+    """Counts the rows that queries drop as late, from their first batch on.
+
+    Add it before the queries start: ``spark.streams.addListener(late)``.
     """
-    total = 0
-    for progress in query.recentProgress:
-        for op in progress.stateOperators or []:
-            total += int(op.numRowsDroppedByWatermark or 0)
-    return total
+
+    def __init__(self) -> None:
+        self._dropped: Counter = Counter()
+        self._ended: dict[str, threading.Event] = defaultdict(threading.Event)
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        self._dropped[str(event.progress.runId)] += _dropped(event.progress)
+
+    def onQueryTerminated(self, event) -> None:
+        self._ended[str(event.runId)].set()
+
+    def of(self, query: StreamingQuery, wait_seconds: float = 30) -> int:
+        """The count of one run of ``query``. Once it has stopped, its last reports are waited for."""
+        if not query.isActive:
+            self._ended[str(query.runId)].wait(wait_seconds)
+        return self._dropped[str(query.runId)]

@@ -219,3 +219,21 @@ def test_the_cutoff_between_layers_may_move(spark, run):
         assert total.total_count == len(known) and total.batch_count == sum(s < cutoff for _, s in known)
     with pytest.raises(ValueError):
         jobs.merge_totals(past(known), _stream(spark, f"{run}/topic"), store, f"{run}/totals", at(100))
+
+
+def test_late_rows_are_counted_over_the_whole_run(spark, run):
+    # Each batch is 100 s ahead of the one before and brings two late events; only the last report is kept.
+    for i in range(4):
+        _drop_batch(spark, f"{run}/topic", i, [("a", 1000 + 100 * i), ("b", 10 + i), ("c", 20 + i)])
+    late, kept = pipelines.LateRows(), "spark.sql.streaming.numRecentProgressUpdates"
+    spark.streams.addListener(late)
+    spark.conf.set(kept, "1")
+    try:
+        q = pipelines.start_parquet_sink(pipelines.clean_events(_stream(spark, f"{run}/topic")), f"{run}/out", f"{run}/ck", None)
+        q.awaitTermination()
+        # The watermark that follows from a batch holds from the next but one on, unless an empty batch lies between.
+        arrived = spark.read.parquet(f"{run}/out").count()
+        assert late.of(q) == 12 - arrived > pipelines.rows_dropped_as_late(q)
+    finally:
+        spark.conf.unset(kept)
+        spark.streams.removeListener(late)
