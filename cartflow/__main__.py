@@ -5,6 +5,9 @@ Jobs:
   recover-archive  replay the topic after a lost checkpoint, adding what the archive lacks, then stop
   merged-totals  add up the event totals of the archive and, from a cutoff on, of the topic
   live-views     feed the running-totals snapshots and the event-rate view
+  cart-reminders  write a reminder for each item left in a cart for a while
+  trending       keep the hourly viewers of each item, from which the dashboard ranks what takes off
+  migrate-archive  move an old, unvalidated archive into the clean layout
   batch-views    refresh the five batch serving views from the archive
   compact        rewrite an archive table's date partitions into fewer files
   backfill-rate  rebuild the event-rate view from the archive, then stop
@@ -82,6 +85,23 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--database", default="serving")
     p.add_argument("--checkpoints", required=True)
 
+    p = jobs_.add_parser("cart-reminders")
+    _add_topic_args(p)
+    p.add_argument("--out", required=True, help="folder for the reminders")
+    p.add_argument("--checkpoint", required=True)
+    p.add_argument("--wait", default="1 hour")
+
+    p = jobs_.add_parser("trending")
+    _add_topic_args(p)
+    p.add_argument("--views", required=True)
+    p.add_argument("--database", default="serving")
+    p.add_argument("--checkpoint", required=True)
+
+    p = jobs_.add_parser("migrate-archive")
+    p.add_argument("--old", required=True)
+    p.add_argument("--archive", required=True, help="folder for the clean archive")
+    p.add_argument("--rejected", required=True, help="folder for rows that lack a value")
+
     p = jobs_.add_parser("batch-views")
     p.add_argument("--archive", required=True)
     p.add_argument("--views", required=True)
@@ -119,7 +139,7 @@ def main(argv: list[str] | None = None) -> int:
 
     args = parser.parse_args(argv)
     spark = build_session(f"cartflow-{args.job}", streaming=args.job in
-                          ("archive", "recover-archive", "merged-totals", "live-views", "backfill-rate"))
+                          ("archive", "recover-archive", "merged-totals", "live-views", "backfill-rate", "cart-reminders", "trending"))
 
     if args.job in ("archive", "recover-archive"):
         from cartflow.schema import ARCHIVED_EVENT
@@ -151,6 +171,19 @@ def main(argv: list[str] | None = None) -> int:
         pipelines.run_until_done(jobs.start_live_views(
             spark, _records(spark, args), store, args.checkpoints,
             totals_trigger=totals, rate_trigger=rate))
+    elif args.job in ("cart-reminders", "trending"):
+        from cartflow.sources.views import ViewStore
+        from cartflow.streaming import pipelines, shop
+        trigger = None if args.once else "30 seconds"
+        if args.job == "trending":
+            query = shop.start_trending(_records(spark, args), ViewStore(spark, args.views, args.database), args.checkpoint, trigger)
+        else:
+            query = shop.start_cart_reminders(_records(spark, args), args.out, args.checkpoint, trigger, args.wait)
+        pipelines.run_until_done([query])
+    elif args.job == "migrate-archive":
+        from cartflow.plans.migration import migrate_archive
+        from cartflow.schema import LEGACY_ARCHIVE_ROW
+        print(f"{migrate_archive(spark.read.schema(LEGACY_ARCHIVE_ROW).parquet(args.old), args.archive, args.rejected).count()} events")
     elif args.job == "batch-views":
         from cartflow.plans.batch_refresh import refresh_batch_views
         from cartflow.sources.archive import as_events

@@ -16,14 +16,15 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from cartflow.operators import decode, dedup, metrics, mining, recommend, serving, sessions
+from cartflow.operators import cohorts, decode, dedup, metrics, mining, recommend, serving, sessions
 from cartflow.plans.batch_refresh import refresh_batch_views
+from cartflow.plans.migration import migrate_archive
 from cartflow.schema import ARCHIVED_EVENT, LEGACY_ARCHIVE_PARTITIONED, LEGACY_ARCHIVE_ROW, SEED_EVENT
 from cartflow.session import new_run_dir
 from cartflow.sources import archive, topic
 from cartflow.sources.tables import read_table, spread, stream_table, table_path
 from cartflow.sources.views import ViewStore, latest_by_batch
-from cartflow.streaming import jobs, pipelines
+from cartflow.streaming import jobs, pipelines, shop
 
 SHOP_EVENTS = "shop_events"
 EVENT_MESSAGES = "event_messages"
@@ -110,6 +111,11 @@ def daily_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
 def purchase_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.purchase_latency(archive_events(spark, tables_dir))
 
+
+def visitor_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cohorts.visitor_retention(archive_events(spark, tables_dir))
+
+
 def visitor_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sessions.visitor_sessions(archive_events(spark, tables_dir))
 
@@ -219,6 +225,11 @@ def archive_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return archive.read_archive(spark, path, LEGACY_ARCHIVE_PARTITIONED)
 
 
+def archive_migration_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "archive_migration_job")
+    return migrate_archive(archive_rows(spark, tables_dir), f"{run}/archive", f"{run}/rejected")
+
+
 # --- serving views ----------------------------------------------------------
 
 def view_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -389,6 +400,22 @@ def live_dashboard_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return serving.live_panels(store.recent("event_total_snapshots", serving.FIVE_MINUTES), store.read("event_rate"))
 
 
+def cart_reminders_job(spark: SparkSession, tables_dir: str, wait: str = "1 hour") -> DataFrame:
+    """The reminders that the topic's events call for, as the job leaves them for the mailer."""
+    run = new_run_dir(spark, "cart_reminders_job")
+    rows = shop.start_cart_reminders(topic_stream(spark, tables_dir), f"{run}/reminders", f"{run}/checkpoint", None, wait)
+    rows.awaitTermination()
+    return spark.read.schema("visitor_id string, item_id string, carted_at timestamp, due_at timestamp").parquet(f"{run}/reminders")
+
+
+def live_trending_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the trending job on the topic and rank its view, as the dashboard does."""
+    run = new_run_dir(spark, "live_trending_job")
+    store = run_store(spark, run)
+    shop.start_trending(topic_stream(spark, tables_dir), store, f"{run}/checkpoint", None).awaitTermination()
+    return shop.trending(store.read("item_viewers"))
+
+
 def merged_totals_job(spark: SparkSession, tables_dir: str,
                       cutoff: dt.datetime = dt.datetime(2024, 5, 15, tzinfo=dt.timezone.utc)) -> DataFrame:
     """Event totals from the archive up to ``cutoff`` and from the topic after it."""

@@ -105,6 +105,10 @@ VIEWS = {
             ("n_view", LongType()), ("n_addtocart", LongType()),
             ("n_transaction", LongType())),
             ("window_start",)),
+        ViewSpec("item_viewers", _fields(
+            ("window_start", TimestampType()), ("item_id", StringType()),
+            ("n_visitors", LongType())),
+            ("window_start", "item_id")),
         ViewSpec("event_totals", _fields(
             ("event", StringType()), ("event_count", LongType())),
             ("event",)),
