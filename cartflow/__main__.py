@@ -167,10 +167,9 @@ def main(argv: list[str] | None = None) -> int:
         from cartflow.sources.views import ViewStore
         from cartflow.streaming import jobs, pipelines
         store = ViewStore(spark, args.views, args.database)
-        totals, rate = (None, None) if args.once else ("5 seconds", "10 seconds")
         pipelines.run_until_done(jobs.start_live_views(
             spark, _records(spark, args), store, args.checkpoints,
-            totals_trigger=totals, rate_trigger=rate))
+            trigger=None if args.once else "5 seconds"))
     elif args.job in ("cart-reminders", "trending"):
         from cartflow.sources.views import ViewStore
         from cartflow.streaming import pipelines, shop

@@ -386,7 +386,7 @@ def _live_views(spark: SparkSession, tables_dir: str, name: str) -> ViewStore:
     store = run_store(spark, run)
     pipelines.run_until_done(jobs.start_live_views(
         spark, topic_stream(spark, tables_dir), store, f"{run}/checkpoints",
-        totals_trigger=None, rate_trigger=None))
+        trigger=None))
     return store
 
 

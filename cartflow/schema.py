@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql.types import (
-    BinaryType, DateType, DoubleType, IntegerType,
+    BinaryType, BooleanType, DateType, DoubleType, IntegerType,
     LongType, StringType, StructField, StructType, TimestampType,
 )
 
@@ -100,6 +100,11 @@ VIEWS = {
             ("event", StringType()), ("window_start", TimestampType()),
             ("window_end", TimestampType()), ("event_count", LongType())),
             ("event", "window_start")),
+        ViewSpec("live_counts", _fields(
+            ("event", StringType()), ("window_start", TimestampType()),
+            ("window_end", TimestampType()), ("event_count", LongType()),
+            ("changed", BooleanType())),
+            ("event", "window_start")),
         ViewSpec("event_rate", _fields(
             ("window_start", TimestampType()), ("window_end", TimestampType()),
             ("n_view", LongType()), ("n_addtocart", LongType()),

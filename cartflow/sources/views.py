@@ -259,6 +259,14 @@ class ViewStore:
             rows = rows.join(latest, ["batch_id", "attempt"], "left_semi").select(*schema.names)
         return rows.drop("attempt")
 
+    def batch(self, view: str, batch_id: int) -> DataFrame:
+        """The rows that the latest attempt of one batch logged; none if it logged nothing."""
+        name = f"batch-{int(batch_id):020d}-"
+        folders = [n for n in fs.list_dirs(self.spark, self._log_dir(view)) if n.startswith(name)] if batch_id >= 0 else []
+        if not folders:
+            return self.spark.createDataFrame([], VIEWS[view].schema)
+        return self.spark.read.schema(VIEWS[view].schema).parquet(f"{self._log_dir(view)}/{max(folders)}")
+
     def recent(self, view: str, span: dt.timedelta) -> DataFrame:
         """Rows logged in the last ``span`` before the newest batch, as a live panel shows them.
 

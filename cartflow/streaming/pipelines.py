@@ -13,7 +13,7 @@ from __future__ import annotations
 import threading
 from collections import Counter, defaultdict
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
@@ -101,11 +101,16 @@ def start_snapshot_sink(totals: DataFrame, store: ViewStore, checkpoint: str,
               .option("checkpointLocation", checkpoint))
     if name:
         writer = writer.queryName(name)
-    conf, key = totals.sparkSession.conf, "spark.sql.streaming.noDataMicroBatches.enabled"
+    return start_without_idle_batches(totals.sparkSession, with_trigger(writer, trigger))
+
+
+def start_without_idle_batches(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a query that runs no batches without data."""
+    conf, key = spark.conf, "spark.sql.streaming.noDataMicroBatches.enabled"
     before = conf.get(key)
     conf.set(key, "false")  # the query copies the settings as it starts
     try:
-        return with_trigger(writer, trigger).start()
+        return writer.start()
     finally:
         conf.set(key, before)
 

@@ -129,8 +129,7 @@ def test_live_views_feed_snapshots_and_rate(spark, run):
         _drop_batch(spark, f"{run}/in", i, rows)
     store = _store(spark, run)
     pipelines.run_until_done(jobs.start_live_views(
-        spark, _stream(spark, f"{run}/in"), store, f"{run}/ck", totals_trigger=None,
-        rate_trigger=None))
+        spark, _stream(spark, f"{run}/in"), store, f"{run}/ck", trigger=None))
     snaps = store.log("event_total_snapshots")
     last = snaps.orderBy(F.desc("batch_id")).first()
     assert last.event == "view" and last.event_count == 6
@@ -143,7 +142,7 @@ def test_a_new_checkpoint_on_logged_views_is_refused(spark, run):
     _drop_batch(spark, f"{run}/topic", 0, SCRIPT[0])
     store = _store(spark, run)
     start = lambda name: pipelines.run_until_done(jobs.start_live_views(
-        spark, _stream(spark, f"{run}/topic"), store, f"{run}/{name}", totals_trigger=None, rate_trigger=None))
+        spark, _stream(spark, f"{run}/topic"), store, f"{run}/{name}", trigger=None))
     start("first")
     for _ in range(2):  # before and after compaction
         with pytest.raises(jobs.CheckpointMismatch):
@@ -159,7 +158,7 @@ def test_dashboard_reads_the_live_views(spark, run):
         _drop_batch(spark, f"{run}/topic", i, rows)
     store = _store(spark, run)
     pipelines.run_until_done(jobs.start_live_views(
-        spark, _stream(spark, f"{run}/topic"), store, f"{run}/live", totals_trigger=None, rate_trigger=None))
+        spark, _stream(spark, f"{run}/topic"), store, f"{run}/live", trigger=None))
     snapshots = store.read("event_total_snapshots")
     assert [r.event_count for r in serving.total_history(snapshots).collect()] == [2, 2]
     assert [(r.event, r.event_count) for r in serving.latest_totals(snapshots).collect()] == [("view", 2)]
@@ -237,3 +236,29 @@ def test_late_rows_are_counted_over_the_whole_run(spark, run):
     finally:
         spark.conf.unset(kept)
         spark.streams.removeListener(late)
+
+
+def test_live_views_equal_a_stateful_aggregate_over_any_batches(spark, run):
+    # Jumps ahead, then late events that still count: Spark's own aggregates over the same batches are the measure.
+    batches = SCRIPT + [[("i", 285), ("j", 299), ("a", 301)], [("k", 900)], [("l", 290), ("m", 885), ("m", 885)], [("n", 872), ("o", 5000)],
+                        [("p", 873), ("q", 4990)], [("r", 4981)]]
+    for i, rows in enumerate(batches):
+        _drop_batch(spark, f"{run}/topic", i, rows)
+    store, plain = _store(spark, run), _store(spark, run, "plain")
+    pipelines.run_until_done(jobs.start_live_views(spark, _stream(spark, f"{run}/topic"), store, f"{run}/live", trigger=None))
+    pipelines.start_without_idle_batches(spark, event_rate(pipelines.clean_events(_stream(spark, f"{run}/topic"))).writeStream.outputMode("update")
+        .foreachBatch(lambda rows, i: plain.write_batch("event_rate", rows, i) and None)
+        .option("checkpointLocation", f"{run}/plain_ck").trigger(availableNow=True)).awaitTermination()
+    windows = lambda views: sorted((r.window_start, r.n_view) for r in views.read("event_rate").collect())
+    assert windows(store) == windows(plain) and len(windows(store)) > 8
+    last = store.batch("event_total_snapshots", len(batches) - 1).collect()
+    assert [(r.event, r.event_count) for r in last] == [("view", sum(n for _, n in windows(store)))]
+    assert store.batch("live_counts", len(batches) - 1).count() < 6  # closed windows are not carried along
+
+
+def test_the_live_job_reads_and_deduplicates_the_topic_once(spark, run):
+    _drop_batch(spark, f"{run}/topic", 0, SCRIPT[0])
+    queries = jobs.start_live_views(spark, _stream(spark, f"{run}/topic"), _store(spark, run), f"{run}/live", trigger=None)
+    pipelines.run_until_done(queries)
+    progress = queries[0].lastProgress
+    assert (len(queries), len(progress.sources), len(progress.stateOperators)) == (1, 1, 1)
