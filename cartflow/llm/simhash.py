@@ -86,7 +86,9 @@ def links(fps: DataFrame, bits: int = 3, block: int = BLOCK) -> DataFrame:
         F.struct(F.lit(at).cast("short").alias("bit"),
                  F.col("fp").bitwiseAND(F.lit(signed(((1 << high) - (1 << low)) & ~(1 << at)))).alias("part"))
         for low, high in cuts for at in range(low, high)))
-    index = fps.select("fp", F.explode(variants).alias("v")).select("fp", "v.bit", "v.part")
+    # Each fingerprint becomes 64 entries, so they are spread out before, however few files hold them.
+    tasks = int(fps.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    index = fps.repartition(tasks, "fp").select("fp", F.explode(variants).alias("v")).select("fp", "v.bit", "v.part")
     shared = stored(index.groupBy("bit", "part").count().where("count > 1"), "shared")
     blocks = (index.join(small(shared), ["bit", "part"])
               .withColumn("n", F.ceil(F.col("count") / block).cast("int"))
