@@ -202,11 +202,52 @@ def test_text_scores_count_exactly_and_beat_plain_counts(spark, data_dir):
     assert sum(r["score"] for r in held) > sum(r["base_score"] for r in held)
 
 
-def test_class_chances_sum_to_one():
+def test_classes_of_words():
     hashes, classes = modeling.tokens(b"One two\n\xc3\xa9 a")
     assert len(hashes) == len(classes) == 5 and classes[-1] == 0 and (classes[:-1] > 0).all()
 
 
+@pytest.fixture(scope="module")
+def phrases(spark):
+    """Made-up texts in which some words always follow each other, and a model of them."""
+    pairs = [(a, b) for a, b in zip(words(40, 40).split(), words(41, 40).split())]
+    draw = random.Random(3)
+    rows = [(i, " ".join(w for _ in range(60) for w in draw.choice(pairs))) for i in range(500)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    return pairs, docs, *modeling.train(docs.where("doc_id < 400"))
+
+
+def test_chances_of_all_next_words_sum_to_one(phrases):
+    pairs, _, model, counts = phrases
+    known = {np.uint64(r["token"] % 2**64): r["n"] for r in counts.collect()}
+    before = modeling.tokens(" ".join(pairs[0]).encode())
+    hashes, classes = before[0][:-1], before[1][:-1]
+    kind = {h: c for w in {w for p in pairs for w in p} for h, c in [tuple(x[0] for x in modeling.tokens(w.encode()))]}
+    chance = lambda h, c: 10 ** (model.context_score(np.append(hashes, h), np.append(classes, c)) - model.context_score(hashes, classes))
+    total = sum((n + 1) * chance(h, kind.get(h, 0)) for h, n in known.items())
+    total += sum(chance(np.uint64(g << 40), c) for c in range(1, modeling.WAYS) for g in range(modeling.WAYS))  # unknown words
+    # The end's group keeps room for one unknown end, which can't occur.
+    assert total == pytest.approx(1, abs=0.01)
+
+
+def test_scores_depend_on_which_words_follow_each_other(phrases, spark):
+    pairs, docs, model, counts = phrases
+    by_class = {}
+    for first, second in pairs:
+        by_class.setdefault(int(modeling.tokens(second.encode())[1][0]), []).append((first, second))
+    (a, b), (c, d) = next(v for v in by_class.values() if len(v) > 1)[:2]
+    rows = [(1, f"{a} {b} {c} {d}"), (2, f"{a} {d} {c} {b}")]
+    score = {r["doc_id"]: r for r in modeling.score(spark.createDataFrame(rows, "doc_id bigint, text string"), model, counts).collect()}
+    assert score[1]["base_score"] == pytest.approx(score[2]["base_score"])
+    assert score[1]["score"] > score[2]["score"] + 0.5
+
+
+def test_more_training_text_improves_held_out_scores(phrases):
+    _, docs, model, counts = phrases
+    total = lambda m, c: modeling.score(docs.where("doc_id >= 400"), m, c).agg(F.sum("score")).first()[0]
+    assert total(model, counts) > total(*modeling.train(docs.where("doc_id < 20"))) + 100
+
+
 def test_quality_depends_on_the_words():
     vocabulary = words(700, 120).split()
     shifted = str.maketrans("abcdefghijklmnopqrstuvwxyz", "bcdefghijklmnopqrstuvwxyza")
