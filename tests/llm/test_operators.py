@@ -203,8 +203,8 @@ def test_text_scores_count_exactly_and_beat_plain_counts(spark, data_dir):
 
 
 def test_classes_of_words():
-    hashes, classes = modeling.tokens(b"One two\n\xc3\xa9 a")
-    assert len(hashes) == len(classes) == 5 and classes[-1] == 0 and (classes[:-1] > 0).all()
+    classes = modeling.classes(modeling.tokens(b"One two\n\xc3\xa9 a"))
+    assert len(classes) == 5 and classes[-1] == 0 and (classes[:-1] > 0).all()
 
 
 @pytest.fixture(scope="module")
@@ -220,21 +220,25 @@ def phrases(spark):
 def test_chances_of_all_next_words_sum_to_one(phrases):
     pairs, _, model, counts = phrases
     known = {np.uint64(r["token"] % 2**64): r["n"] for r in counts.collect()}
-    before = modeling.tokens(" ".join(pairs[0]).encode())
-    hashes, classes = before[0][:-1], before[1][:-1]
-    kind = {h: c for w in {w for p in pairs for w in p} for h, c in [tuple(x[0] for x in modeling.tokens(w.encode()))]}
-    chance = lambda h, c: 10 ** (model.context_score(np.append(hashes, h), np.append(classes, c)) - model.context_score(hashes, classes))
-    total = sum((n + 1) * chance(h, kind.get(h, 0)) for h, n in known.items())
-    total += sum(chance(np.uint64(g << 40), c) for c in range(1, modeling.WAYS) for g in range(modeling.WAYS))  # unknown words
+    before = modeling.tokens(" ".join(pairs[0]).encode())[:-1]
+    chance = lambda token: 10 ** model.context_scores(np.append(before, np.uint64(token)))[-1]
+    total = sum((n + 1) * chance(token) for token, n in known.items())
+    total += sum(chance(g << 40 | c) for c in range(1, modeling.WAYS) for g in range(modeling.WAYS))  # unknown words
     # The end's group keeps room for one unknown end, which can't occur.
     assert total == pytest.approx(1, abs=0.01)
 
 
+def test_texts_scored_together_score_as_alone(phrases):
+    _, _, model, _ = phrases
+    texts = [modeling.tokens(t) for t in (b"", b"One", words(1, 9000).encode(), b"a b c", b"")]
+    assert np.concatenate([model.context_scores(t) for t in texts]) == pytest.approx(model.context_scores(np.concatenate(texts)), abs=1e-4)
+
+
 def test_scores_depend_on_which_words_follow_each_other(phrases, spark):
     pairs, docs, model, counts = phrases
     by_class = {}
     for first, second in pairs:
-        by_class.setdefault(int(modeling.tokens(second.encode())[1][0]), []).append((first, second))
+        by_class.setdefault(int(modeling.classes(modeling.tokens(second.encode()))[0]), []).append((first, second))
     (a, b), (c, d) = next(v for v in by_class.values() if len(v) > 1)[:2]
     rows = [(1, f"{a} {b} {c} {d}"), (2, f"{a} {d} {c} {b}")]
     score = {r["doc_id"]: r for r in modeling.score(spark.createDataFrame(rows, "doc_id bigint, text string"), model, counts).collect()}
