@@ -9,6 +9,10 @@ from cartflow.schema import KNOWN_EVENTS
 
 #: How much more an item counts once the visitor has viewed it or put it in the cart.
 VIEWED, CARTED = 2.0, 16.0
+#: Items that most visitors meet go to every task, this many at most, and are joined there.
+COMMON = 10_000
+#: Pairs of visitor and item for each task that compares them.
+PAIRS_PER_TASK = 250_000
 
 
 def from_rules(baskets: DataFrame, rules: DataFrame) -> DataFrame:
@@ -45,7 +49,7 @@ def _numbered(rows: DataFrame, *order: Column) -> DataFrame:
 
 
 def for_visitors(events: DataFrame, n: int = 10, viewed: float = VIEWED,
-                 carted: float = CARTED) -> DataFrame:
+                 carted: float = CARTED, common: int = COMMON) -> DataFrame:
     """The ``n`` items that suit each visitor best and that it has not bought.
 
     An item's score is its number of buyers plus a half, times ``viewed`` or
@@ -55,21 +59,36 @@ def for_visitors(events: DataFrame, n: int = 10, viewed: float = VIEWED,
 
     Besides its own items, a visitor with ``b`` purchases needs only the
     ``n + b`` most bought ones, so the candidates grow with the events, not
-    with visitors times items.
+    with visitors times items. Nearly all visitors share the first places and
+    a few much seen items; these are joined without a shuffle, so that no task
+    gets all visitors.
     """
     known = events.where(F.col("event").isin(*KNOWN_EVENTS) & F.col("visitor_id").isNotNull()
                          & F.col("item_id").isNotNull())
     weight = F.when(F.col("event") == "addtocart", carted).otherwise(viewed)
     pairs = known.groupBy("visitor_id", "item_id").agg(
         F.max(weight).alias("weight"), F.max(F.col("event") == "transaction").alias("bought"))
-    items = _numbered(pairs.groupBy("item_id").agg(F.count_if("bought").alias("buyers")),
+    items = _numbered(pairs.groupBy("item_id").agg(F.count_if("bought").alias("buyers"), F.count("*").alias("visitors")),
                       F.desc("buyers"), F.asc("item_id"))
+    total = items.agg(F.sum("visitors")).first()[0] or 0
+
     needed = pairs.groupBy("visitor_id").agg((F.count_if("bought") + n).alias("needed"))
-    popular = (needed.select("visitor_id", F.explode(F.sequence(F.lit(1).cast("long"), "needed")).alias("place"))
-               .join(items, "place")
+
+    def places(first: int, last: Column) -> DataFrame:
+        return needed.where(last >= first).select("visitor_id", F.explode(F.sequence(F.lit(first).cast("long"), last)).alias("place"))
+
+    top = F.col("place") <= common
+    popular = (places(1, F.least("needed", F.lit(common))).join(F.broadcast(items.where(top)), "place")
+               .unionByName(places(common + 1, F.col("needed")).join(items.where(~top), "place"))
                .select("visitor_id", "item_id", F.lit(1.0).alias("weight"), F.lit(False).alias("bought"), "buyers"))
-    own = pairs.join(items.drop("place"), "item_id").select(*popular.columns)
-    scored = (own.unionByName(popular).groupBy("visitor_id", "item_id")
+
+    often = F.col("visitors") * common > total
+    met = pairs.join(F.broadcast(items.where(often).select("item_id", "buyers")), "item_id", "left")
+    own = (met.where("buyers is not null")
+           .unionByName(met.where("buyers is null").drop("buyers").join(items.where(~often).select("item_id", "buyers"), "item_id"))
+           .select(*popular.columns))
+    scored = (own.unionByName(popular).repartition(total // PAIRS_PER_TASK + 1, "visitor_id", "item_id")
+              .groupBy("visitor_id", "item_id")
               .agg(F.max("bought").alias("bought"), ((F.max("buyers") + 0.5) * F.max("weight")).alias("score"))
               .where(~F.col("bought")))
     rank = F.row_number().over(Window.partitionBy("visitor_id").orderBy(F.desc("score"), "item_id"))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -37,6 +40,24 @@ def test_own_interest_outranks_popularity_and_bought_items_stay_out(spark):
     assert "all" not in found and "y" not in found
 
 
+def test_first_places_and_much_seen_items_are_joined_without_a_shuffle(spark):
+    draw = random.Random(5)  # made-up visits: a few items are seen by most
+    kinds = ("view", "view", "addtocart", "transaction")
+    events = _events(spark, *((f"v{draw.randrange(60)}", f"i{int(40 * draw.random() ** 3)}", draw.choice(kinds)) for _ in range(900)))
+    rows = lambda df: sorted(tuple(r) for r in df.collect())
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if every table were large
+    try:
+        found = recommend.for_visitors(events)
+        plan = found._jdf.queryExecution().sparkPlan().toString()
+        assert len(re.findall(r"BroadcastHashJoin \[place", plan)) == 1
+        assert len(re.findall(r"BroadcastHashJoin \[item_id", plan)) == 2
+        # With few common items, most come by the shuffled joins.
+        assert rows(found) == rows(recommend.for_visitors(events, common=3))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_nobody_gets_anything_from_no_events(spark):
     assert recommend.for_visitors(spark.createDataFrame([], EVENT)).collect() == []
 
