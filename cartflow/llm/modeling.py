@@ -33,8 +33,8 @@ ROW_BYTES, TABLE_BITS = 256, 19
 #: Counts of this many frequent tokens at most are held by every task, in ``SLOTS`` places;
 #: all others are joined.
 FREQUENT, SLOTS = 400_000, 1 << 20
-#: Gradient updates, and the share of the training texts that they read: one in ``TUNING``.
-ROUNDS, TUNING = 6, 32
+#: Gradient updates. Each reads another part of the training texts, and together they read all.
+ROUNDS = 6
 #: Bands of how often a row was seen, and the weight of the prior in a row's log ratios.
 BANDS, PRIOR = 16, 2.0
 #: Tokens that are worked on at once.
@@ -103,12 +103,6 @@ def blocks(found: np.ndarray, bits: int) -> Iterator[tuple[slice, np.ndarray, np
         yield slice(i, i + len(now)), kind, groups(now), of_class, of_group
 
 
-def _chances(scores: np.ndarray) -> np.ndarray:
-    """Log chances from scores, per line."""
-    scores = scores - scores.max(1, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(1, keepdims=True))
-
-
 def _slots(found: np.ndarray) -> np.ndarray:
     return (found >> np.uint64(4)).astype(np.int64) % SLOTS
 
@@ -144,7 +138,23 @@ class Model:
         return total / np.log(10)
 
 
-def corpus_counts(docs: DataFrame, bits: int) -> DataFrame:
+def token_texts(docs: DataFrame, parts: int) -> DataFrame:
+    """The tokens of each text as (part, tokens), 8 bytes a token. A text's hash gives its part."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([tokens(t).tobytes() for t in batch.column(1).to_pylist()], pa.binary())],
+                                             names=["part", "tokens"])
+
+    return docs.select(F.pmod(F.xxhash64("text"), F.lit(parts)).alias("part"), F.coalesce("text", F.lit("")).cast("binary").alias("text")).mapInArrow(
+        run, "part bigint, tokens binary")
+
+
+def _found(batch: pa.RecordBatch) -> np.ndarray:
+    """All tokens of a batch of texts, one text after the other."""
+    return np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint64)
+
+
+def corpus_counts(texts: DataFrame, bits: int) -> DataFrame:
     """What each task counts in its texts: tokens as (class, token, n), and the table's rows.
 
     A row has class -1, its number as ``token``, and in ``c0`` to ``c15`` how often each class or group followed.
@@ -156,7 +166,7 @@ def corpus_counts(docs: DataFrame, bits: int) -> DataFrame:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            found = np.concatenate([tokens(t) for t in batch.column(0).to_pylist()])
+            found = _found(batch)
             for _, kind, group, of_class, of_group in blocks(found, bits):
                 np.add.at(table, (of_class * WAYS + kind).ravel(), np.int32(1))
                 np.add.at(table, (of_group * WAYS + group).ravel(), np.int32(1))
@@ -171,54 +181,65 @@ def corpus_counts(docs: DataFrame, bits: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(some), -1, np.int16)), pa.array(some), pa.nulls(len(some), pa.int64())]
                                              + [pa.array(table[some, k]) for k in range(WAYS)], names=["class", "token", "n", *names])
 
-    texts = docs.select(F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    return texts.mapInArrow(run, "class smallint, token bigint, n bigint, " + ", ".join(f"{c} int" for c in names))
+    return texts.select("tokens").mapInArrow(run, "class smallint, token bigint, n bigint, " + ", ".join(f"{c} int" for c in names))
 
 
 def _bands(seen: np.ndarray) -> np.ndarray:
     return np.minimum(np.log2(seen + 1).astype(np.int64), BANDS - 1)
 
 
-def _trusted(docs: DataFrame, counts: np.ndarray, bits: int, class_prior: np.ndarray, group_prior: np.ndarray, rounds: int) -> np.ndarray:
+def _trusted(texts: DataFrame, ratios: np.ndarray, bands: np.ndarray, bits: int, class_prior: np.ndarray, group_prior: np.ndarray,
+             rounds: int) -> np.ndarray:
     """The weight of a row's log ratios by (for classes or groups, kind, band), after ``rounds`` gradient updates.
 
-    Each task sums the gradient over its texts; only these sums reach the driver.
-    A token is left out of the counts that predict it.
+    Each update reads another part of the texts, so that every text counts once.
+    It adds the slope and curvature of its part to those of the parts before and
+    solves for the weights, so that all parts bear on them alike. Each task sums
+    over its texts; only these sums reach the driver. A token is left out of the
+    counts that predict it: ``bands`` are those of the table's rows without it.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(counts)
-    weights = np.full((2, KINDS, BANDS), 0.3)
-    for _ in range(rounds):
-        def slope(batches: Iterator[pa.RecordBatch], now: np.ndarray = weights) -> Iterator[pa.RecordBatch]:
-            table, total = shared.value, np.zeros((2, *now.shape))
+    shared = texts.sparkSession.sparkContext.broadcast((ratios, bands))
+    size = KINDS * BANDS
+    weights = np.full((2, size), 0.3)
+    slopes, curves = weights.copy(), np.stack([np.eye(size)] * 2)
+    for i in range(rounds):
+        def slope(batches: Iterator[pa.RecordBatch], now: np.ndarray = weights.astype(np.float32)) -> Iterator[pa.RecordBatch]:
+            (table, without), total = shared.value, np.zeros((2, size + size * size))
 
             def learn(level: int, rows: np.ndarray, out: np.ndarray, prior: np.ndarray) -> None:
                 each = np.arange(len(out))
-                seen = table.take(rows, 0, mode="clip")
-                seen[:, each, out] -= 1
-                ratios = np.log1p(seen / (PRIOR * np.exp(prior)).astype(np.float32))
-                bands = _bands(seen.sum(2))
-                chance = np.exp(_chances(prior + sum(now[level, k, bands[k]][:, None] * ratios[k] for k in range(KINDS))))
-                for k in range(KINDS):
-                    mean = (chance * ratios[k]).sum(1)
-                    total[0, level, k] += np.bincount(bands[k], ratios[k][each, out] - mean, BANDS)
-                    total[1, level, k] += np.bincount(bands[k], (chance * ratios[k]**2).sum(1) - mean**2, BANDS)
+                ratio = table.take(rows, 0, mode="clip")
+                scale = PRIOR * np.exp(prior[each, out])
+                others = np.maximum(np.rint(np.expm1(ratio[:, each, out]) * scale) - 1, 0)
+                ratio[:, each, out] = own = np.log1p(others / scale)
+                at = without.take(rows) + np.arange(KINDS)[:, None] * BANDS
+                chance = np.exp(np.clip(prior + np.einsum("kn,knj->nj", now[level].take(at), ratio), -80, 80))
+                chance /= (chance @ _ONES)[:, None]
+                mean = np.einsum("nj,knj->kn", chance, ratio)
+                up = own - mean
+                total[level, :size] += np.bincount(at.ravel(), up.ravel(), size)
+                for k in range(KINDS):  # on average, the products of slopes are the curvature
+                    total[level, size:] += np.bincount((at[k] * size + at[:k + 1]).ravel(), (up[k] * up[:k + 1]).ravel(), size * size)
 
             for batch in batches:
                 if batch.num_rows:
-                    found = np.concatenate([tokens(t) for t in batch.column(0).to_pylist()])
-                    for _, kind, group, of_class, of_group in blocks(found, bits):
+                    for _, kind, group, of_class, of_group in blocks(_found(batch), bits):
                         learn(0, of_class, kind, np.broadcast_to(class_prior, (len(kind), WAYS)))
                         learn(1, of_group, group, group_prior[kind])
-            sums = np.rint(total.reshape(2, -1) * 1e4).astype(np.int64)  # whole numbers add up alike in any order
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(now.size)), pa.array(sums[0]), pa.array(sums[1])], names=["weight", "slope", "curve"])
-
-        gradient, curve = np.zeros((2, weights.size))
-        parts = docs.mapInArrow(slope, "weight bigint, slope bigint, curve bigint").groupBy("weight")
-        for at, up, bend in parts.agg(F.sum("slope"), F.sum("curve")).collect():
-            gradient[at], curve[at] = up / 1e4, bend / 1e4
-        # Half of each weight's own Newton step: several weights bear on the same token.
-        weights = np.clip(weights + 0.5 * (gradient.reshape(weights.shape) - (weights - 0.3)) / (curve.reshape(weights.shape) + 1), 0, 1.5)
-    return weights
+            used = np.flatnonzero(total)
+            sums = np.rint(total.ravel()[used] * 1e4).astype(np.int64)  # whole numbers add up alike in any order
+            yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(sums)], names=["place", "total"])
+
+        sums = np.zeros(2 * (size + size * size))
+        for at, total in texts.where(F.col("part") == i).select("tokens").mapInArrow(slope, "place bigint, total bigint").groupBy("place").agg(F.sum("total")).collect():
+            sums[at] = total / 1e4
+        for level, found in enumerate(sums.reshape(2, -1)):
+            half = found[size:].reshape(size, size)
+            curve = half + np.tril(half, -1).T
+            curves[level] += curve
+            slopes[level] += found[:size] + curve @ weights[level]
+        weights = np.clip(np.stack([np.linalg.solve(c, s) for c, s in zip(curves, slopes)]), 0, 1.5)
+    return weights.reshape(2, KINDS, BANDS)
 
 
 def train(docs: DataFrame, rounds: int = ROUNDS, table_bits: int = TABLE_BITS) -> tuple[Model, DataFrame]:
@@ -228,7 +249,8 @@ def train(docs: DataFrame, rounds: int = ROUNDS, table_bits: int = TABLE_BITS) -
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = min(max(12, (size // ROW_BYTES).bit_length()), table_bits)
-    raw = stored(corpus_counts(docs, bits), "task_counts")
+    texts = stored(token_texts(docs, max(rounds, 1)), "token_texts")
+    raw = stored(corpus_counts(texts, bits), "task_counts")
     words = stored(raw.where("class >= 0").groupBy("class", "token").agg(F.sum("n").alias("n")), "token_counts")
     sizes = np.zeros((2, WAYS, WAYS))
     group = F.shiftrightunsigned("token", 40).bitwiseAND(WAYS - 1)
@@ -245,16 +267,17 @@ def train(docs: DataFrame, rounds: int = ROUNDS, table_bits: int = TABLE_BITS) -
     for i in range(WAYS):
         counts[at, i] = followed.column(i + 1).to_numpy()
     del followed
-    some = docs.where(F.pmod(F.xxhash64("text"), F.lit(TUNING)) == 0).select(F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    weights = _trusted(stored(some, "tuning_texts"), counts, bits, class_prior, group_prior, rounds)
     region = 1 << (bits - 3)
+    seen = counts.sum(1)
     for level in range(2):
-        for kind in range(KINDS):
-            start = (level * KINDS + kind) * region
+        prior = np.tile(np.exp(group_prior), (region // WAYS, 1)) if level else np.exp(class_prior)
+        for start in range(level * KINDS * region, (level + 1) * KINDS * region, region):
             part = counts[start:start + region]
-            prior = np.tile(np.exp(group_prior), (region // WAYS, 1)) if level else np.exp(class_prior)
-            trust = weights[level, kind, _bands(part.sum(1))][:, None]
-            part[:] = trust * np.log1p(part / (PRIOR * prior))
+            part[:] = np.log1p(part / (PRIOR * prior))
+    weights = _trusted(texts, counts, _bands(np.maximum(seen - 1, 0)).astype(np.int8), bits, class_prior.astype(np.float32),
+                       group_prior.astype(np.float32), rounds)
+    for trust, part, n in zip(weights.reshape(-1, BANDS), counts.reshape(-1, region, WAYS), seen.reshape(-1, region)):
+        part *= trust[_bands(n)][:, None]
 
     bands = sorted(words.groupBy(F.floor(F.log2("n")).alias("band")).count().collect(), reverse=True)
     room, least = FREQUENT, 1 << 62

@@ -252,6 +252,23 @@ def test_more_training_text_improves_held_out_scores(phrases):
     assert total(model, counts) > total(*modeling.train(docs.where("doc_id < 20"))) + 100
 
 
+@pytest.mark.parametrize("part", range(4))
+def test_weights_are_learned_from_every_text(phrases, part):
+    _, docs, *_ = phrases
+    some = docs.where(F.pmod(F.xxhash64("text"), F.lit(32)) % 4 == part).where(F.pmod(F.xxhash64("text"), F.lit(32)) != 0).limit(1)
+    learned, start = (modeling.train(some, rounds=n)[0].table for n in (modeling.ROUNDS, 0))
+    assert np.abs(learned - start).max() > 0.01
+
+
+def test_weights_end_where_the_slope_over_all_texts_is_flat(phrases):
+    """More updates over the same texts hardly move weights that all texts have shaped."""
+    _, docs, *_ = phrases
+    held = docs.where("doc_id >= 400")
+    total = lambda rounds: modeling.score(held, *modeling.train(docs.where("doc_id < 400"), rounds=rounds)).agg(F.sum("score")).first()[0]
+    start, few, many = total(0), total(3), total(12)
+    assert few > start and few == pytest.approx(many, rel=0.01)
+
+
 def test_quality_depends_on_the_words():
     vocabulary = words(700, 120).split()
     shifted = str.maketrans("abcdefghijklmnopqrstuvwxyz", "bcdefghijklmnopqrstuvwxyza")
